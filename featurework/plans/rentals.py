@@ -7,7 +7,7 @@ tables as ``{name}.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurework.functions.hashing import h
@@ -242,3 +242,272 @@ SELECT rental_id,
   w.prcp, w.max, w.min, w.temp, w.dewp
 FROM r JOIN w ON r.d = w.obs_date
 """
+
+
+# ---------------------------------------------------------------------------------
+# Splits and drift
+
+
+def rental_chronological_split(spark: SparkSession, root: str, fraction: float = 0.5) -> DataFrame:
+    """'older' rentals up to the cut time holding ``fraction`` of rows, then 'newer'."""
+    from featurework.operators.prepare import time_split
+    r = read_table(spark, root, "rentals").select("rental_id", "start_date")
+    return time_split(r, "start_date", fraction).select("rental_id", "start_date", "part")
+
+
+def durations(spark: SparkSession, root: str) -> DataFrame:
+    """(month 'YYYY-MM', duration) of rentals with a duration."""
+    from featurework.functions.scalars import month_text
+    return read_table(spark, root, "rentals").where(F.col("duration").isNotNull()) \
+        .select(month_text("start_date").alias("month"),
+                F.col("duration").cast("double").alias("duration"))
+
+
+def _month_bounds(month: str):
+    import datetime as dt
+    y, m = int(month[:4]), int(month[5:7])
+    start = dt.datetime(y, m, 1)
+    end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
+    return start, end
+
+
+def month_rows(spark: SparkSession, root: str, month: str) -> DataFrame:
+    """Durations of rentals starting in ``month`` (a range filter Parquet can skip on)."""
+    from featurework.functions.scalars import ntz_literal
+    start, end = _month_bounds(month)
+    return read_table(spark, root, "rentals").where(
+        (F.col("start_date") >= ntz_literal(start)) & (F.col("start_date") < ntz_literal(end))
+        & F.col("duration").isNotNull()).select(F.col("duration").cast("double").alias("duration"))
+
+
+def js_between(old: DataFrame, new: DataFrame, col: str = "duration", bins: int = 10) -> float | None:
+    """Base-2 JS divergence of ``col`` on the old version's 10 bins plus under/overflow."""
+    from featurework.operators.profile import equal_width_bin, js_from_bin_counts
+    lo_hi = old.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if lo_hi["lo"] is None:
+        return None
+    lo, hi = lo_hi["lo"], lo_hi["hi"]
+    b = equal_width_bin(F.col(col), lo, hi, bins).alias("bin")
+    both = old.select(b, F.lit(1).alias("o"), F.lit(0).alias("n")) \
+        .unionByName(new.select(b, F.lit(0).alias("o"), F.lit(1).alias("n")))
+    counts = both.groupBy("bin").agg(F.sum("o").alias("n_old"), F.sum("n").alias("n_new")) \
+        .withColumn("__k", F.lit(0))
+    row = js_from_bin_counts(counts, ["__k"]).first()
+    return row["js"] if row else None
+
+
+def rental_drift_js(spark: SparkSession, root: str, old: str | None = None,
+                    new: str | None = None, threshold: float = 0.01) -> DataFrame:
+    """JS divergence of duration between two months and the drift decision.
+
+    ``old`` may be 'none' (no baseline: js is null and drift is true).  Defaults:
+    the first and the last month with rentals.
+    """
+    if old is None or new is None:
+        span = durations(spark, root).agg(F.min("month").alias("a"), F.max("month").alias("b")).first()
+        old, new = old or span["a"], new or span["b"]
+    if old == "none":
+        js = None
+    else:
+        js = js_between(month_rows(spark, root, old), month_rows(spark, root, new))
+    drift = js is None or js >= threshold
+    return spark.createDataFrame([(old, new, js, drift)],
+                                 "old string, new string, js double, drift boolean")
+
+
+def _shift_month(month: Column, k: int) -> Column:
+    d = F.add_months(F.to_date(F.concat(month, F.lit("-01"))), k)
+    return F.date_format(d, "yyyy-MM")
+
+
+def monthly_statistics(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Per month: rows, min and max duration, and counts on the month's own bins."""
+    from featurework.operators.profile import equal_width_bin_cols
+    d = durations(spark, root)
+    stats = d.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.min("duration").alias("lo"),
+                                   F.max("duration").alias("hi"))
+    # One row per month of the span.
+    j = d.join(F.broadcast(stats), "month")
+    hist = j.groupBy("month", equal_width_bin_cols(F.col("duration"), F.col("lo"), F.col("hi"), bins)
+                     .alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    return stats.join(hist.groupBy("month").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("histogram")), "month")
+
+
+def rental_monthly_drift(spark: SparkSession, root: str, bins: int = 10,
+                         threshold: float = 0.01) -> DataFrame:
+    """Every month against the previous calendar month, in one pass over the rentals.
+
+    Each duration is binned twice: on its own month's edges (as the baseline of the
+    next month) and on the previous month's edges (as the new side of its own
+    comparison).  Monthly statistics are saved for reuse as baselines.
+    """
+    from featurework.functions.scalars import month_text
+    from featurework.operators.profile import equal_width_bin_cols, js_from_bin_counts
+    stats_path = fresh_dir(spark, "rental-monthly-stats")
+    monthly_statistics(spark, root, bins).write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path).select("month", "rows", "lo", "hi")
+    months = read_table(spark, root, "rentals").select(month_text("start_date").alias("month")).distinct()
+    d = durations(spark, root).withColumn("prev", _shift_month(F.col("month"), -1)) \
+        .withColumn("next", _shift_month(F.col("month"), 1))
+    own = F.broadcast(stats.select(F.col("month"), F.col("lo").alias("lo_own"), F.col("hi").alias("hi_own")))
+    prev = F.broadcast(stats.select(F.col("month").alias("prev"), F.col("lo").alias("lo_prev"),
+                                    F.col("hi").alias("hi_prev")))
+    j = d.join(own, "month", "left").join(prev, "prev", "left")
+    sides = F.array(
+        F.struct(F.col("next").alias("pair"), F.lit("old").alias("side"),
+                 equal_width_bin_cols(F.col("duration"), F.col("lo_own"), F.col("hi_own"), bins).alias("bin")),
+        F.struct(F.col("month").alias("pair"), F.lit("new").alias("side"),
+                 F.when(F.col("lo_prev").isNotNull(),
+                        equal_width_bin_cols(F.col("duration"), F.col("lo_prev"), F.col("hi_prev"), bins))
+                 .alias("bin")))
+    tagged = j.select(F.inline(sides)).where(F.col("bin").isNotNull())
+    counts = tagged.groupBy("pair", "bin").agg(F.count_if(F.col("side") == "old").alias("n_old"),
+                                               F.count_if(F.col("side") == "new").alias("n_new"))
+    js = js_from_bin_counts(counts, ["pair"])
+    first = months.agg(F.min("month")).first()[0]
+    cur = months.where(F.col("month") != F.lit(first)) \
+        .withColumn("prev", _shift_month(F.col("month"), -1))
+    out = cur.join(stats.select(F.col("month").alias("prev"), F.lit(True).alias("has_prev")), "prev", "left") \
+        .join(stats.select("month", F.col("rows").alias("rows_new")), "month", "left") \
+        .join(js.withColumnRenamed("pair", "month"), "month", "left")
+    has_prev = F.coalesce(F.col("has_prev"), F.lit(False))
+    jsv = F.when(has_prev, F.col("js"))
+    return out.select(F.when(has_prev, F.col("prev")).otherwise(F.lit("none")).alias("old"),
+                      F.col("month").alias("new"),
+                      F.coalesce(F.col("rows_new"), F.lit(0)).cast("bigint").alias("rows_new"),
+                      jsv.alias("js"), (jsv.isNull() | (jsv >= threshold)).alias("drift"))
+
+
+# ---------------------------------------------------------------------------------
+# Models over the training table
+
+MODEL_NUMERIC = ["ts", "euclidean", "prcp", "max", "min", "temp", "dewp", "start_latitude",
+                 "start_longitude", "end_latitude", "end_longitude"]
+MODEL_CATEGORICAL = ["day_of_week_id", "start_station_num", "end_station_num"]
+
+
+def model_inputs(df: DataFrame) -> DataFrame:
+    """Numbers with missing values as 0.0 (as in the files) and integer category ids."""
+    return df.select(
+        "rental_id", "split", "duration",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_NUMERIC],
+        F.coalesce(F.col("day_of_week").try_cast("int"), F.lit(0)).alias("day_of_week_id"),
+        F.coalesce(F.col("start_station_id").try_cast("int"), F.lit(0)).alias("start_station_num"),
+        F.coalesce(F.col("end_station_id").try_cast("int"), F.lit(0)).alias("end_station_num"))
+
+
+def rental_fit_line(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares duration on distance, with train and eval loss."""
+    from featurework.operators.models import fit_line
+    return fit_line(examples(spark, root), "euclidean", "duration")
+
+
+# Stand-in linear duration model used for attributions.
+LINEAR_INTERCEPT = 240.0
+LINEAR_WEIGHTS = {"euclidean": 0.21, "temp": 4.0, "prcp": -30.0}
+
+
+def rental_explain_local(spark: SparkSession, root: str) -> DataFrame:
+    """Signed per-feature contributions of the linear model on eval rows, vs train means."""
+    from featurework.operators.explain import linear_attributions
+    ex = examples(spark, root)
+    row = ex.where(F.col("split") == "train").agg(*[F.avg(f).alias(f) for f in LINEAR_WEIGHTS]).first()
+    means = {f: row[f] for f in LINEAR_WEIGHTS}
+    return linear_attributions(ex.where(F.col("split") == "eval"), "rental_id", LINEAR_WEIGHTS, means)
+
+
+def rental_explain_global(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Mean |attribution| per feature over eval rows, top 10."""
+    from featurework.operators.explain import importance
+    return importance(rental_explain_local(spark, root), top)
+
+
+CATEGORICAL_EXAMPLE_COLUMNS = ["start_station_id", "end_station_id", "bike_id", "day_of_week"]
+
+
+def overridden_examples(spark: SparkSession, root: str) -> DataFrame:
+    from featurework.operators.prepare import override_schema
+    ex = examples(spark, root)
+    overrides = {c: "string" for c in CATEGORICAL_EXAMPLE_COLUMNS}
+    overrides["duration"] = "double"
+    return override_schema(ex, overrides, target="duration", time_col="ts",
+                           categorical=CATEGORICAL_EXAMPLE_COLUMNS)
+
+
+def rental_schema_override(spark: SparkSession, root: str) -> DataFrame:
+    """The overridden schema (type, nullable, role per column); roles saved with the data."""
+    from featurework.operators.prepare import schema_table
+    df = overridden_examples(spark, root)
+    path = fresh_dir(spark, "rental-typed")
+    df.write.mode("overwrite").parquet(path)
+    saved = spark.read.parquet(path)
+    rows = schema_table(df)
+    roles = {f.name: f.metadata.get("role") for f in saved.schema.fields}
+    rows = [(c, t, n, roles.get(c) or r) for c, t, n, r in rows]
+    return spark.createDataFrame(rows, "column string, data_type string, nullable boolean, role string")
+
+
+def rental_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each example (without split and duration) as a base64 JSON scoring request."""
+    from featurework.functions.scalars import b64_json_request
+    ex = examples(spark, root).drop("split", "duration")
+    return ex.select("rental_id", b64_json_request(F.struct(*ex.columns)).alias("request"))
+
+
+def rental_train_regressor(spark: SparkSession, root: str, epochs: int = 3,
+                           num_hidden_layers: int = 3, learning_rate: float = 0.01,
+                           hidden_size: int = 64) -> DataFrame:
+    """Train the duration regressor; per-epoch loss, RMSE and MAE on train and eval."""
+    import json
+    import time
+    from featurework.operators import models as ml
+    data = model_inputs(examples(spark, root)).cache()
+    train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "eval")
+    params = ml.RegressorParams(num_hidden_layers, learning_rate, hidden_size, epochs)
+    model = ml.fit_regressor(train, MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", params)
+    out = fresh_dir(spark, "rental-regressor")
+    model.write().overwrite().save(f"{out}/{int(time.time())}")
+    history = ml.epoch_history(model, train, val, "duration", epochs)
+    path = f"{out}/history"
+    history.write.mode("overwrite").parquet(path)
+    hist = spark.read.parquet(path)
+    as_map = {}
+    for r in hist.orderBy("metric", "epoch").collect():
+        as_map.setdefault(r["metric"], []).append(r["value"])
+    spark.createDataFrame([(json.dumps(as_map),)], "history string").coalesce(1) \
+        .write.mode("overwrite").text(f"{out}/history_json")
+    data.unpersist()
+    return hist
+
+
+def rental_random_search(spark: SparkSession, root: str, max_trials: int = 20, repeats: int = 2,
+                         seed: int = 0) -> DataFrame:
+    """Random search of the duration model; one row per trial and repeat."""
+    from featurework.operators import models as ml
+    data = model_inputs(examples(spark, root))
+    rows = ml.random_search(data.where(F.col("split") == "train"), data.where(F.col("split") == "eval"),
+                            MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", max_trials, repeats, seed)
+    return spark.createDataFrame(
+        [(r["trial"], r["repeat"], r["num_hidden_layers"], float(r["learning_rate"]), r["hidden_size"],
+          r["val_rmse"]) for r in rows],
+        "trial int, repeat int, num_hidden_layers int, learning_rate double, hidden_size int, "
+        "val_rmse double")
+
+
+def rental_auto_train(spark: SparkSession, root: str, objective: str = "mae", budget: int = 10,
+                      include=None, exclude=()) -> DataFrame:
+    """Trials of automatic model choice; the chosen model is saved."""
+    from featurework.operators import models as ml
+    data = model_inputs(examples(spark, root))
+    numeric = [c for c in MODEL_NUMERIC if (include is None or c in include) and c not in exclude]
+    cats = [c for c in MODEL_CATEGORICAL if (include is None or c in include) and c not in exclude]
+    trials, model = ml.auto_train(data.where(F.col("split") == "train"),
+                                  data.where(F.col("split") == "eval"), numeric, cats, "duration",
+                                  budget, objective)
+    model.write().overwrite().save(fresh_dir(spark, "rental-auto-model"))
+    best = min((t for t in trials if t["objective"] is not None),
+               key=lambda t: (t["objective"], t["trial"]))
+    return spark.createDataFrame(
+        [(t["trial"], t["kind"], t["objective"], t["trial"] == best["trial"]) for t in trials],
+        "trial int, kind string, objective double, chosen boolean")
