@@ -232,24 +232,31 @@ def explode_slices(df: DataFrame, slices: Sequence[Slice], width: int = 2) -> Da
         .drop("__sk")
 
 
-def sliced_metrics(df: DataFrame, slices: Sequence[Slice], label: str, score: str,
-                   by: Sequence[str] = (), width: int = 2,
-                   extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """n, mean_label, mean_score and ROC area for every slice in one job.
+def slice_keys(width: int = 2) -> list[str]:
+    return ["slice", *[f"value_{i + 1}" for i in range(width)]]
+
+
+def slice_score_counts(df: DataFrame, slices: Sequence[Slice], label: str, score: str,
+                       by: Sequence[str] = (), width: int = 2) -> DataFrame:
+    """(by..., slice, values..., __s, __pos, __neg): label counts per slice and score.
 
     Rows are first reduced to one row per group, slicing feature values and distinct
     score; slices are then expanded on that compact table, so the overall slice (every
-    row) costs one row per distinct score and not one per input row.  ``extra`` adds
-    user aggregates, computed on the raw rows of each slice.
+    row) costs one row per distinct score and not one per input row.  The result can
+    be summed across batches, which is how a stream keeps it current.
     """
     feats = sorted({c for s in slices for c in (*s.columns, *s.values.keys())})
     y = F.col(label).cast("long")
     compact = df.groupBy(*by, *feats, F.col(score).alias("__s")).agg(
         F.sum(y).alias("__pos"), F.sum(1 - y).alias("__neg"))
-    keys = ["slice", *[f"value_{i + 1}" for i in range(width)]]
-    exp = explode_slices(compact, slices, width)
-    counts = exp.groupBy(*by, *keys, "__s").agg(F.sum("__pos").alias("__pos"),
-                                                F.sum("__neg").alias("__neg"))
+    keys = slice_keys(width)
+    return explode_slices(compact, slices, width).groupBy(*by, *keys, "__s").agg(
+        F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg"))
+
+
+def metrics_from_counts(counts: DataFrame, by: Sequence[str] = (), width: int = 2) -> DataFrame:
+    """n, mean_label, mean_score and ROC area per slice from ``slice_score_counts`` rows."""
+    keys = slice_keys(width)
     basic = counts.groupBy(*by, *keys).agg(
         F.sum(F.col("__pos") + F.col("__neg")).alias("n"),
         F.sum("__pos").alias("__p"),
@@ -258,19 +265,17 @@ def sliced_metrics(df: DataFrame, slices: Sequence[Slice], label: str, score: st
                          (F.col("__p") / F.col("n")).alias("mean_label"),
                          (F.col("__ss") / F.col("n")).alias("mean_score"))
     roc = roc_from_counts(counts, [*by, *keys]).select(*by, *keys, "auc")
-    out = basic.alias("b").join(
+    return basic.alias("b").join(
         roc.alias("r"),
         on=[F.col(f"b.{k}").eqNullSafe(F.col(f"r.{k}")) for k in [*by, *keys]], how="left") \
         .select(*[F.col(f"b.{k}") for k in [*by, *keys]], "n", "mean_label", "mean_score",
                 F.col("r.auc"))
-    if extra:
-        ex = explode_slices(df, slices, width).groupBy(*by, *keys).agg(
-            *[agg.alias(name) for name, agg in extra.items()])
-        out = out.alias("o").join(
-            ex.alias("x"),
-            on=[F.col(f"o.{k}").eqNullSafe(F.col(f"x.{k}")) for k in [*by, *keys]], how="left") \
-            .select("o.*", *[F.col(f"x.{n}") for n in extra])
-    return out
+
+
+def sliced_metrics(df: DataFrame, slices: Sequence[Slice], label: str, score: str,
+                   by: Sequence[str] = (), width: int = 2) -> DataFrame:
+    """n, mean_label, mean_score and ROC area for every slice in one job."""
+    return metrics_from_counts(slice_score_counts(df, slices, label, score, by, width), by, width)
 
 
 def custom_slice_metrics(df: DataFrame, slices: Sequence[Slice], metrics: Mapping[str, Column],

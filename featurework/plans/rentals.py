@@ -103,16 +103,18 @@ NUMERIC_EXAMPLE_COLUMNS = [
     "euclidean", "prcp", "max", "min", "temp", "dewp"]
 
 
-def build_examples(rentals: DataFrame, weather: DataFrame, eval_mod: int = 10) -> DataFrame:
+def build_examples(rentals: DataFrame, weather: DataFrame, eval_mod: int = 10,
+                   require_coords: bool = True) -> DataFrame:
     """Rentals joined to the day's weather with time parts, distance and location cross.
 
-    ``split`` is 'eval' when ``h(rental_id) mod eval_mod = 0``, else 'train'.
+    ``split`` is 'eval' when ``h(rental_id) mod eval_mod = 0``, else 'train'.  With
+    ``require_coords`` rentals missing a coordinate are left out.
     """
-    r = rentals.where(
-        F.col("duration").isNotNull() & F.col("start_latitude").isNotNull()
-        & F.col("start_longitude").isNotNull() & F.col("end_latitude").isNotNull()
-        & F.col("end_longitude").isNotNull()) \
-        .withColumn("obs_date", F.to_date("start_date"))
+    cond = F.col("duration").isNotNull()
+    if require_coords:
+        cond = cond & F.col("start_latitude").isNotNull() & F.col("start_longitude").isNotNull() \
+            & F.col("end_latitude").isNotNull() & F.col("end_longitude").isNotNull()
+    r = rentals.where(cond).withColumn("obs_date", F.to_date("start_date"))
     j = r.join(checked_broadcast(weather, WEATHER_BROADCAST_ROWS), on="obs_date", how="inner")
     return j.select(
         "rental_id",
@@ -387,10 +389,10 @@ MODEL_NUMERIC = ["ts", "euclidean", "prcp", "max", "min", "temp", "dewp", "start
 MODEL_CATEGORICAL = ["day_of_week_id", "start_station_num", "end_station_num"]
 
 
-def model_inputs(df: DataFrame) -> DataFrame:
+def model_inputs(df: DataFrame, keep=()) -> DataFrame:
     """Numbers with missing values as 0.0 (as in the files) and integer category ids."""
     return df.select(
-        "rental_id", "split", "duration",
+        "rental_id", "split", "duration", *keep,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_NUMERIC],
         F.coalesce(F.col("day_of_week").try_cast("int"), F.lit(0)).alias("day_of_week_id"),
         F.coalesce(F.col("start_station_id").try_cast("int"), F.lit(0)).alias("start_station_num"),
@@ -511,3 +513,88 @@ def rental_auto_train(spark: SparkSession, root: str, objective: str = "mae", bu
     return spark.createDataFrame(
         [(t["trial"], t["kind"], t["objective"], t["trial"] == best["trial"]) for t in trials],
         "trial int, kind string, objective double, chosen boolean")
+
+
+def duration_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals with a duration joined to the day's weather (coordinates may be missing)."""
+    return build_examples(read_table(spark, root, "rentals"), daily_weather(spark, root),
+                          require_coords=False)
+
+
+def bike_tune_refit_gate(spark: SparkSession, root: str, max_trials: int = 10, repeats: int = 2,
+                         seed: int = 0, refit_epochs: int = 5, rmse_limit: float = 2000.0) -> DataFrame:
+    """Random search, refit of the two best parameter sets, and a last-epoch RMSE gate."""
+    from featurework.operators import models as ml
+    out = fresh_dir(spark, "bike-tune")
+    data = model_inputs(duration_examples(spark, root)).cache()
+    train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "eval")
+    runs = ml.random_search(train, val, MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", max_trials,
+                            repeats, seed, staged=True)
+    trials = spark.createDataFrame(
+        [(r["trial"], r["repeat"], r["num_hidden_layers"], float(r["learning_rate"]),
+          r["hidden_size"], r["best_val_mae"]) for r in runs],
+        "trial int, repeat int, num_hidden_layers int, learning_rate double, hidden_size int, "
+        "objective double")
+    trials.write.mode("overwrite").parquet(f"{out}/trials")
+    ranked = trials.groupBy("trial", "num_hidden_layers", "learning_rate", "hidden_size") \
+        .agg(F.avg("objective").alias("score")).orderBy("score", "trial").limit(2).collect()
+    rows = []
+    for rank, t in enumerate(ranked, start=1):
+        params = ml.RegressorParams(t["num_hidden_layers"], t["learning_rate"], t["hidden_size"],
+                                    refit_epochs)
+        model = ml.fit_regressor(data, MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", params, seed)
+        model.write().overwrite().save(f"{out}/refit_{rank}")
+        hist = ml.epoch_history(model, data, val, "duration", refit_epochs)
+        hist.write.mode("overwrite").parquet(f"{out}/history_{rank}")
+        last = {r["metric"]: r["value"] for r in
+                spark.read.parquet(f"{out}/history_{rank}").where(F.col("epoch") == refit_epochs).collect()}
+        rmse, mae = last.get("root_mean_squared_error"), last.get("mae")
+        deploy = rmse is not None and rmse == rmse and rmse <= rmse_limit
+        rows.append((rank, t["num_hidden_layers"], t["learning_rate"], t["hidden_size"], rmse, mae, deploy))
+    data.unpersist()
+    return spark.createDataFrame(rows, "rank int, num_hidden_layers int, learning_rate double, "
+                                       "hidden_size int, final_rmse double, final_mae double, "
+                                       "deploy boolean")
+
+
+def tabular_auto_train_explain(spark: SparkSession, root: str, budget: int = 10,
+                               mae_limit: float = 480.0, top: int = 10,
+                               samples: int = 4) -> DataFrame:
+    """Typed import, automatic model choice, test metrics, MAE gate and top importances.
+
+    The newest 20% of examples by start time are the test set.  Importances are mean
+    absolute sampled Shapley attributions over the test rows.
+    """
+    from featurework.operators import models as ml
+    from featurework.operators.evaluate import regression_metrics
+    from featurework.operators.explain import baseline_example, importance, sampled_shapley
+    from featurework.operators.prepare import override_schema, time_split
+    out = fresh_dir(spark, "tabular-auto")
+    overrides = {c: "string" for c in CATEGORICAL_EXAMPLE_COLUMNS}
+    overrides["duration"] = "double"
+    typed = override_schema(duration_examples(spark, root), overrides, target="duration",
+                            time_col="ts", categorical=CATEGORICAL_EXAMPLE_COLUMNS)
+    typed.write.mode("overwrite").parquet(f"{out}/typed")
+    typed = spark.read.parquet(f"{out}/typed")
+    parts = time_split(typed, "ts", 0.8)
+    data = model_inputs(parts, keep=["part"]).cache()
+    older = data.where(F.col("part") == "older")
+    test = data.where(F.col("part") == "newer")
+    trials, model = ml.auto_train(older.where(F.col("split") == "train"),
+                                  older.where(F.col("split") == "eval"),
+                                  MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", budget)
+    model.write().overwrite().save(f"{out}/model")
+    scored = model.transform(test)
+    metrics = regression_metrics(scored, "duration", "prediction")
+    metrics.write.mode("overwrite").parquet(f"{out}/test_metrics")
+    mae = spark.read.parquet(f"{out}/test_metrics").first()["mae"]
+    spark.createDataFrame([(mae, mae is not None and mae <= mae_limit)], "mae double, deploy boolean") \
+        .write.mode("overwrite").parquet(f"{out}/decision")
+    feats = MODEL_NUMERIC + MODEL_CATEGORICAL
+    base = baseline_example(older, MODEL_NUMERIC, MODEL_CATEGORICAL)
+    attributions = sampled_shapley(model, test.select("rental_id", *feats), "rental_id", feats,
+                                   base, samples=samples)
+    result = importance(attributions, top)
+    result.write.mode("overwrite").parquet(f"{out}/importance")
+    data.unpersist()
+    return spark.read.parquet(f"{out}/importance")

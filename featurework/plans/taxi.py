@@ -371,3 +371,34 @@ def _save_json(spark: SparkSession, path: str, payload: dict) -> None:
     import json
     spark.createDataFrame([(json.dumps(payload),)], "meta string").coalesce(1) \
         .write.mode("overwrite").text(path)
+
+
+# ---------------------------------------------------------------------------------
+# Tip classifier
+
+TIP_NUMERIC = [f"{c}_xf" for c in ZSCORE_COLUMNS]
+TIP_CATEGORICAL = [f"{c}_xf" for c in VOCAB_COLUMNS + BUCKET_COLUMNS] + \
+    ["trip_start_hour", "trip_start_day", "trip_start_month"]
+
+
+def taxi_tip_train_evaluate(spark: SparkSession, root: str) -> DataFrame:
+    """Train the big-tipper classifier on transformed train trips; sliced eval quality."""
+    from featurework.operators import models as ml
+    examples, fitted, out = preprocess(spark, root)
+    # A NaN fare makes the fitted fare statistics NaN; the model reads NaN as 0.
+    inputs = examples.select("split", "unique_key", "tips_xf",
+                             *[F.nanvl(F.col(c), F.lit(0.0)).alias(c) for c in TIP_NUMERIC],
+                             *[F.col(c).cast("int").alias(c) for c in TIP_CATEGORICAL])
+    model = ml.train_classifier(inputs.where(F.col("split") == "train"), TIP_NUMERIC,
+                                TIP_CATEGORICAL, "tips_xf", max_iter=50)
+    model.write().overwrite().save(f"{out}/model")
+    scored = model.transform(inputs.where(F.col("split") == "eval")).select(
+        "unique_key", "trip_start_hour", F.col("tips_xf").alias("label"),
+        ml.probability_of_one().alias("probability"))
+    scored.write.mode("overwrite").parquet(f"{out}/eval_scores")
+    scored = spark.read.parquet(f"{out}/eval_scores")
+    slices = [ev.Slice(), ev.Slice(("trip_start_hour",))]
+    m = ev.sliced_metrics(scored, slices, "label", "probability", width=1) \
+        .select("slice", F.col("value_1").alias("slice_value"), "n", "mean_label", "auc")
+    m.write.mode("overwrite").parquet(f"{out}/sliced_metrics")
+    return spark.read.parquet(f"{out}/sliced_metrics")
