@@ -324,3 +324,57 @@ def census_train_binary(spark: SparkSession, root: str) -> DataFrame:
     data = [("rows", float(row["rows"])), ("accuracy", a), ("auc", row["auc"]),
             ("log_loss", row["log_loss"])]
     return spark.createDataFrame(data, "metric string, value double")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+_PARSED_SQL = """
+WITH f AS (SELECT file, line_no, string_split(line, ',') AS p FROM census_lines),
+ok AS (
+  SELECT * FROM f WHERE len(p) = 15
+    AND list_bool_and([trim(p[i]) = '' OR (regexp_full_match(trim(p[i]), '-?[0-9]+')
+         AND TRY_CAST(trim(p[i]) AS HUGEINT) BETWEEN -2147483648 AND 2147483647)
+         for i in [1, 3, 5, 11, 12, 13]])),
+c AS (
+  SELECT file, line_no,
+    CAST(CASE WHEN trim(p[1]) = '' THEN 0 ELSE CAST(trim(p[1]) AS INTEGER) END AS INTEGER) AS age,
+    p[2] AS workclass, p[4] AS education,
+    CAST(CASE WHEN trim(p[5]) = '' THEN 0 ELSE CAST(trim(p[5]) AS INTEGER) END AS INTEGER) AS education_num,
+    p[6] AS marital_status, p[7] AS occupation, p[8] AS relationship, p[9] AS race, p[10] AS gender,
+    CAST(CASE WHEN trim(p[13]) = '' THEN 0 ELSE CAST(trim(p[13]) AS INTEGER) END AS INTEGER) AS hours_per_week,
+    p[14] AS native_country, p[15] AS income_bracket
+  FROM ok)
+"""
+
+CENSUS_AGE_BUCKETS_SQL = _PARSED_SQL + """
+SELECT file, line_no, age,
+  CAST(len(list_filter([18, 25, 30, 35, 40, 45, 50, 55, 60, 65], b -> b <= age)) AS INTEGER) AS bucket
+FROM c
+""".replace("b -> b <= age", "lambda b: b <= age")
+
+CENSUS_HASH_BUCKETS_SQL = _PARSED_SQL + """
+SELECT file, line_no,
+  CAST(('0x' || substr(md5(occupation), 1, 15))::BIGINT % 100 AS INTEGER) AS occupation_bucket,
+  CAST(('0x' || substr(md5(native_country), 1, 15))::BIGINT % 100 AS INTEGER) AS country_bucket
+FROM c
+"""
+
+CENSUS_FEATURE_CROSS_SQL = _PARSED_SQL + """,
+a AS (SELECT *, CAST(len(list_filter([18, 25, 30, 35, 40, 45, 50, 55, 60, 65], lambda b: b <= age)) AS VARCHAR) AS ab FROM c)
+SELECT file, line_no,
+  CAST(('0x' || substr(md5(length(education) || ':' || education || length(occupation) || ':' || occupation), 1, 15))::BIGINT % 10000 AS INTEGER) AS cross_edu_occ,
+  CAST(('0x' || substr(md5(length(ab) || ':' || ab || length(race) || ':' || race || length(occupation) || ':' || occupation), 1, 15))::BIGINT % 1000000 AS INTEGER) AS cross_age_race_occ,
+  CAST(('0x' || substr(md5(length(native_country) || ':' || native_country || length(occupation) || ':' || occupation), 1, 15))::BIGINT % 10000 AS INTEGER) AS cross_country_occ
+FROM a
+"""
+
+CENSUS_VOCAB_INDEX_SQL = _PARSED_SQL + """
+SELECT file, line_no,
+  CAST(coalesce(list_position([' Female', ' Male'], gender), 0) - 1 AS INTEGER) AS gender_id,
+  CAST(coalesce(list_position([' Group-A', ' Group-B', ' Group-C', ' Group-D', ' Other'], race), 0) - 1 AS INTEGER) AS race_id,
+  CAST(coalesce(list_position([' Wife', ' Own-child', ' Husband', ' Not-in-family', ' Other-relative', ' Unmarried'], relationship), 0) - 1 AS INTEGER) AS relationship_id,
+  CAST(coalesce(list_position([' Private', ' Self-emp-own', ' Self-emp-corp', ' Gov-federal', ' Gov-state', ' Gov-local', ' ?', ' Unpaid', ' Never-worked'], workclass), 0) - 1 AS INTEGER) AS workclass_id,
+  CAST(coalesce(list_position([' <=50K', ' >50K'], regexp_replace(income_bracket, '\\.$', '')), 0) - 1 AS INTEGER) AS label_id
+FROM c
+"""

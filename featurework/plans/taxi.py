@@ -402,3 +402,91 @@ def taxi_tip_train_evaluate(spark: SparkSession, root: str) -> DataFrame:
         .select("slice", F.col("value_1").alias("slice_value"), "n", "mean_label", "auc")
     m.write.mode("overwrite").parquet(f"{out}/sliced_metrics")
     return spark.read.parquet(f"{out}/sliced_metrics")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+_H = "('0x' || substr(md5({x}), 1, 15))::BIGINT"
+
+TRIP_EXTRACT_SQL = f"""
+SELECT CAST(pickup_community_area AS VARCHAR) AS pickup_community_area,
+  CAST(dropoff_community_area AS VARCHAR) AS dropoff_community_area,
+  CAST(pickup_census_tract AS VARCHAR) AS pickup_census_tract,
+  CAST(dropoff_census_tract AS VARCHAR) AS dropoff_census_tract, fare,
+  CAST(month(trip_start_timestamp) AS BIGINT) AS trip_start_month,
+  CAST(hour(trip_start_timestamp) AS BIGINT) AS trip_start_hour,
+  CAST(dayofweek(trip_start_timestamp) + 1 AS BIGINT) AS trip_start_day,
+  CAST(floor(epoch(trip_start_timestamp)) AS BIGINT) AS trip_start_timestamp,
+  pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, trip_miles,
+  payment_type, company, trip_seconds, tips
+FROM trips WHERE pickup_latitude IS NOT NULL AND {_H.format(x='unique_key')} % 3 <> 0
+"""
+
+TRIP_HASH_SPLIT_SQL = f"""
+SELECT unique_key, CAST({_H.format(x='unique_key')} % 3 AS INTEGER) AS bucket,
+  CASE WHEN {_H.format(x='unique_key')} % 3 = 0 THEN 'eval' ELSE 'train' END AS split FROM trips
+"""
+
+TRIP_TIP_LABEL_SQL = """
+SELECT unique_key,
+  CAST(CASE WHEN isnan(coalesce(fare, 0)) OR isnan(coalesce(tips, 0)) THEN 0
+            WHEN coalesce(tips, 0) > 0.2 * coalesce(fare, 0) THEN 1 ELSE 0 END AS INTEGER) AS label_20,
+  CAST(CASE WHEN isnan(coalesce(fare, 0)) OR isnan(coalesce(tips, 0)) THEN 0
+            WHEN coalesce(tips, 0) > 0.05 * coalesce(fare, 0) THEN 1 ELSE 0 END AS INTEGER) AS label_05
+FROM trips
+"""
+
+TRIP_IDENTITY_BUCKETS_SQL = """
+SELECT unique_key,
+  CAST(CASE WHEN hour(trip_start_timestamp) BETWEEN 0 AND 23 THEN hour(trip_start_timestamp) ELSE 0 END AS INTEGER) AS hour_id,
+  CAST(CASE WHEN dayofweek(trip_start_timestamp) + 1 BETWEEN 0 AND 30 THEN dayofweek(trip_start_timestamp) + 1 ELSE 0 END AS INTEGER) AS day_id,
+  CAST(CASE WHEN month(trip_start_timestamp) BETWEEN 0 AND 12 THEN month(trip_start_timestamp) ELSE 0 END AS INTEGER) AS month_id
+FROM trips
+"""
+
+TRIP_FILL_MISSING_SQL = """
+SELECT unique_key, coalesce(payment_type, '') AS payment_type, coalesce(company, '') AS company,
+  coalesce(fare, 0) AS fare, coalesce(tips, 0) AS tips, coalesce(trip_miles, 0) AS trip_miles,
+  coalesce(trip_seconds, 0) AS trip_seconds, coalesce(pickup_latitude, 0) AS pickup_latitude,
+  coalesce(dropoff_latitude, 0) AS dropoff_latitude FROM trips
+"""
+
+TRIP_SAMPLE_SQL = f"""
+SELECT unique_key, trip_start_timestamp, fare, company FROM trips
+ORDER BY {_H.format(x="'0:' || unique_key")}, unique_key LIMIT 10000
+"""
+
+_SCORED_TRIPS_SQL = """
+WITH t AS (SELECT DISTINCT ON (unique_key) * FROM trips),
+s AS (
+  SELECT s.model_version, s.score,
+    CASE WHEN isnan(coalesce(t.fare, 0)) OR isnan(coalesce(t.tips, 0)) THEN 0
+         WHEN coalesce(t.tips, 0) > 0.2 * coalesce(t.fare, 0) THEN 1 ELSE 0 END AS label
+  FROM trip_scores s JOIN t USING (unique_key))
+"""
+
+TRIP_CALIBRATION_SQL = _SCORED_TRIPS_SQL + """
+SELECT model_version, CAST(least(floor(score * 10), 9) + 1 AS INTEGER) AS bucket,
+  (least(floor(score * 10), 9)) / 10.0 AS lower, (least(floor(score * 10), 9) + 1) / 10.0 AS upper,
+  count(*) AS count, avg(score) AS mean_score, avg(label) AS mean_label
+FROM s GROUP BY 1, 2, 3, 4
+"""
+
+TRIP_THRESHOLD_CURVE_SQL = _SCORED_TRIPS_SQL + """,
+g AS (SELECT DISTINCT model_version, i FROM s, range(0, 101) r(i)),
+c AS (
+  SELECT g.model_version, g.i / 100 AS threshold,
+    count(*) FILTER (WHERE s.score >= g.i / 100 AND s.label = 1) AS tp,
+    count(*) FILTER (WHERE s.score >= g.i / 100 AND s.label = 0) AS fp,
+    count(*) FILTER (WHERE s.score < g.i / 100 AND s.label = 0) AS tn,
+    count(*) FILTER (WHERE s.score < g.i / 100 AND s.label = 1) AS fn
+  FROM g JOIN s USING (model_version) GROUP BY 1, 2)
+SELECT model_version, threshold, tp, fp, tn, fn,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+  CASE WHEN tp + fp > 0 AND tp + fn > 0 AND tp > 0
+       THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn))) END AS f1,
+  threshold = 0.5 AS chosen
+FROM c
+"""
