@@ -51,31 +51,31 @@ def sampled_shapley(model, df: DataFrame, key: str, features: Sequence[str],
     For sample m and feature j, features ordered before j (by hash) take the row's
     values and the rest the baseline's; the attribution is the mean over samples of
     f(with j) - f(without j).  Attributions of one row sum, in expectation, to its
-    prediction minus the baseline prediction.
+    prediction minus the baseline prediction.  Each row expands to
+    ``samples * 2 * len(features)`` perturbed rows, built with one expression per
+    feature.
     """
     feats = list(features)
     others = [c for c in df.columns if c not in feats and c != key]
+    k = F.col(key)
+    pairs = F.array(*[F.struct(F.lit(i).alias("j"), F.lit(s).alias("sign"))
+                      for i in range(len(feats)) for s in (1.0, -1.0)])
     rows = df.select(key, *feats, *others,
                      F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("__m"))
-    k, m = F.col(key), F.col("__m")
-    u = {j: _u(seed, k, m, i) for i, j in enumerate(feats)}
-    variants = []
-    for j in feats:
-        for with_j in (True, False):
-            vals = []
-            for c in feats:
-                if c == j:
-                    use = F.lit(with_j)
-                else:
-                    use = u[c] < u[j]
-                base = F.lit(baseline[c]).cast(df.schema[c].dataType)
-                vals.append(F.when(use, F.col(c)).otherwise(base).alias(c))
-            variants.append(F.struct(F.lit(j).alias("__feature"),
-                                     F.lit(1.0 if with_j else -1.0).alias("__sign"), *vals))
-    perturbed = rows.select(key, "__m", *others, F.inline(F.array(*variants)))
+    rows = rows.select("*", *[_u(seed, k, F.col("__m"), i).alias(f"__u{i}") for i in range(len(feats))])
+    rows = rows.select("*", F.inline(pairs))
+    uj = F.element_at(F.array(*[F.col(f"__u{i}") for i in range(len(feats))]), F.col("j") + 1)
+    vals = []
+    for i, c in enumerate(feats):
+        base = F.lit(baseline[c]).cast(df.schema[c].dataType)
+        use = F.when(F.col("j") == i, F.col("sign") > 0).otherwise(F.col(f"__u{i}") < uj)
+        vals.append(F.when(use, F.col(c)).otherwise(base).alias(c))
+    names = F.array(*[F.lit(c) for c in feats])
+    perturbed = rows.select(key, "__m", "sign", *others, *vals,
+                            F.element_at(names, F.col("j") + 1).alias("__feature"))
     scored = model.transform(perturbed)
     return scored.groupBy(key, F.col("__feature").alias("feature")).agg(
-        (F.sum(F.col("__sign") * F.col(prediction)) / samples).alias("attribution"))
+        (F.sum(F.col("sign") * F.col(prediction)) / samples).alias("attribution"))
 
 
 def baseline_example(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict:
