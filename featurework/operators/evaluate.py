@@ -75,19 +75,22 @@ def roc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cum = counts.withColumn("__tp", F.sum("__pos").over(w)) \
         .withColumn("__fp", F.sum("__neg").over(w))
     steps = cum.select(
-        *by, "__pos", "__neg",
+        *by, "__pos", "__neg", (F.col("__s") * (F.col("__pos") + F.col("__neg"))).alias("__sw"),
         ((F.col("__fp") - (F.col("__fp") - F.col("__neg")))
          * (F.col("__tp") + (F.col("__tp") - F.col("__pos"))) / 2.0).alias("__area"),
         F.when(F.col("__pos") > 0,
                F.col("__pos") * F.col("__tp") / (F.col("__tp") + F.col("__fp"))).alias("__ap"))
     agg = steps.groupBy(*by).agg(
         F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"),
-        F.sum("__area").alias("__area"), F.sum("__ap").alias("__ap"))
+        F.sum("__area").alias("__area"), F.sum("__ap").alias("__ap"), F.sum("__sw").alias("__sw"))
     ok = (F.col("__P") > 0) & (F.col("__N") > 0)
+    n = F.col("__P") + F.col("__N")
     return agg.select(
         *by,
         F.when(ok, F.col("__area") / (F.col("__P") * F.col("__N"))).alias("auc"),
-        F.when(ok, F.coalesce(F.col("__ap"), F.lit(0.0)) / F.col("__P")).alias("pr_auc"))
+        F.when(ok, F.coalesce(F.col("__ap"), F.lit(0.0)) / F.col("__P")).alias("pr_auc"),
+        n.cast("long").alias("n"), (F.col("__P") / n).alias("mean_label"),
+        (F.col("__sw") / n).alias("mean_score"))
 
 
 def log_loss_col(label: str, score: str) -> Column:
@@ -255,21 +258,13 @@ def slice_score_counts(df: DataFrame, slices: Sequence[Slice], label: str, score
 
 
 def metrics_from_counts(counts: DataFrame, by: Sequence[str] = (), width: int = 2) -> DataFrame:
-    """n, mean_label, mean_score and ROC area per slice from ``slice_score_counts`` rows."""
+    """n, mean_label, mean_score and ROC area per slice from ``slice_score_counts`` rows.
+
+    One ordered pass over the distinct scores of each slice yields all four.
+    """
     keys = slice_keys(width)
-    basic = counts.groupBy(*by, *keys).agg(
-        F.sum(F.col("__pos") + F.col("__neg")).alias("n"),
-        F.sum("__pos").alias("__p"),
-        F.sum(F.col("__s") * (F.col("__pos") + F.col("__neg"))).alias("__ss"))
-    basic = basic.select(*by, *keys, F.col("n").cast("long").alias("n"),
-                         (F.col("__p") / F.col("n")).alias("mean_label"),
-                         (F.col("__ss") / F.col("n")).alias("mean_score"))
-    roc = roc_from_counts(counts, [*by, *keys]).select(*by, *keys, "auc")
-    return basic.alias("b").join(
-        roc.alias("r"),
-        on=[F.col(f"b.{k}").eqNullSafe(F.col(f"r.{k}")) for k in [*by, *keys]], how="left") \
-        .select(*[F.col(f"b.{k}") for k in [*by, *keys]], "n", "mean_label", "mean_score",
-                F.col("r.auc"))
+    return roc_from_counts(counts, [*by, *keys]) \
+        .select(*by, *keys, "n", "mean_label", "mean_score", "auc")
 
 
 def sliced_metrics(df: DataFrame, slices: Sequence[Slice], label: str, score: str,
