@@ -64,13 +64,14 @@ def rental_pred_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_pred_by_extreme_temp(spark: SparkSession, root: str) -> DataFrame:
-    """Mean predicted and actual duration per daily maximum above 70 F or below 40 F."""
+    """Mean predicted and actual duration per daily maximum above 70 F or below 40 F,
+    over rides that moved."""
     weather = daily_weather(spark, root).where(F.col("max").isNotNull()) \
         .select("obs_date", "max")
     df = scored_rentals(spark, root).withColumn("obs_date", F.to_date("start_date"))
     df = df.join(checked_broadcast(weather, WEATHER_BROADCAST_ROWS), on="obs_date", how="inner")
     out = prediction_means(df, ["max"], "pred", "duration", per=["model"], limit=10000,
-                           where=(F.col("max") > 70) | (F.col("max") < 40))
+                           where=(F.col("distance") > 0) & ((F.col("max") > 70) | (F.col("max") < 40)))
     return out.select("model", "max", "ad", "adur") \
         .orderBy("model", F.col("adur").desc_nulls_last(), "max")
 
@@ -195,7 +196,7 @@ w AS (SELECT DISTINCT obs_date, max FROM weather WHERE station_id = '900101' AND
 SELECT model, max, ad, adur FROM (
   SELECT model, w.max, avg(pred) AS ad, avg(duration) AS adur
   FROM s JOIN w ON CAST(s.start_date AS DATE) = w.obs_date
-  WHERE w.max > 70 OR w.max < 40 GROUP BY 1, 2)
+  WHERE s.distance > 0 AND (w.max > 70 OR w.max < 40) GROUP BY 1, 2)
 QUALIFY row_number() OVER (PARTITION BY model ORDER BY adur DESC NULLS LAST, max) <= 10000
 """
 
