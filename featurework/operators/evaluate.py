@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurework.operators.ordering import cumulative_sums
+
 PROB_CLIP = 1e-15
 
 
@@ -65,21 +67,22 @@ def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
 
 
 def roc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """ROC area (trapezoid over distinct scores) and average precision per group.
+    """ROC area (trapezoid over distinct scores), average precision, n, mean label and
+    mean score per group, from one row per group and distinct score.
 
     Scores are taken as thresholds in descending order (score >= t is positive), so
-    tied scores form one step.  Both are null when a class is absent.
+    tied scores form one step.  The running counts come from range-cut cumulative sums
+    (``operators.ordering.cumulative_sums``), so a slice with many distinct scores is
+    never ordered by a single task.  The areas are null when a class is absent.
     """
-    w = Window.partitionBy(*by).orderBy(F.col("__s").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("__tp", F.sum("__pos").over(w)) \
-        .withColumn("__fp", F.sum("__neg").over(w))
+    cum = cumulative_sums(counts, by, "__s", ["__pos", "__neg"])
+    # Rows scoring at or above this threshold: everything not strictly below it.
+    tp = F.col("__total___pos") - F.col("__cum___pos") + F.col("__pos")
+    fp = F.col("__total___neg") - F.col("__cum___neg") + F.col("__neg")
     steps = cum.select(
         *by, "__pos", "__neg", (F.col("__s") * (F.col("__pos") + F.col("__neg"))).alias("__sw"),
-        ((F.col("__fp") - (F.col("__fp") - F.col("__neg")))
-         * (F.col("__tp") + (F.col("__tp") - F.col("__pos"))) / 2.0).alias("__area"),
-        F.when(F.col("__pos") > 0,
-               F.col("__pos") * F.col("__tp") / (F.col("__tp") + F.col("__fp"))).alias("__ap"))
+        (F.col("__neg") * (tp + (tp - F.col("__pos"))) / 2.0).alias("__area"),
+        F.when(F.col("__pos") > 0, F.col("__pos") * tp / (tp + fp)).alias("__ap"))
     agg = steps.groupBy(*by).agg(
         F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"),
         F.sum("__area").alias("__area"), F.sum("__ap").alias("__ap"), F.sum("__sw").alias("__sw"))

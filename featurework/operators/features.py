@@ -122,8 +122,11 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str], top_k: int = 1000,
     """
     counts = value_counts(df, cols).where(F.col("value").isNotNull())
     w = Window.partitionBy("feature").orderBy(F.col("train_count").desc(), F.col("value"))
-    vocab = counts.withColumn("id", (F.row_number().over(w) - 1).cast("bigint")) \
-        .where(F.col("id") < top_k).select("feature", "value", "id", "train_count")
+    # Filtering on the bare rank lets Spark keep only top_k rows per task before the
+    # shuffle (a partial window group limit), so a high-cardinality column never
+    # sends all its values to one task.
+    vocab = counts.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= top_k) \
+        .select("feature", "value", (F.col("__rn") - 1).cast("bigint").alias("id"), "train_count")
     # Bounded by top_k rows per feature; cached because sizes and joins both read it.
     vocab = vocab.cache()
     sizes = {r["feature"]: int(r["n"]) for r in

@@ -18,6 +18,17 @@ from featurework.functions.hashing import range_bucket
 DEFAULT_RANGE_BITS = 10  # 1024 ranges per group
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where a null key matches a null key (group keys may be null)."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+
+
 def ordered_index(df: DataFrame, hash_col: str, tiebreak: Sequence[str] = (),
                   partition_by: Sequence[str] = (), out: str = "index",
                   bits: int = DEFAULT_RANGE_BITS) -> DataFrame:
@@ -40,7 +51,7 @@ def ordered_index(df: DataFrame, hash_col: str, tiebreak: Sequence[str] = (),
                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("__n")
     # One row per group and range: at most 2**bits rows per group.
-    joined = numbered.join(offsets, on=[*parts, rb], how="inner")
+    joined = _join_keys(numbered, offsets, [*parts, rb])
     return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("bigint")) \
         .drop(rb, "__local", "__offset")
 
@@ -53,34 +64,49 @@ def _value_ranges(counts: DataFrame, group_cols: Sequence[str], value: str,
         F.percentile_approx(F.col(value), probs, 10000).alias("__cuts"))
 
 
-def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], value: str,
-                      count: str, n_ranges: int = 64) -> DataFrame:
-    """Add ``__cum``: rows with a value <= this one in the group, and ``__total``.
+def cumulative_sums(rows: DataFrame, group_cols: Sequence[str], value: str,
+                    sums: Sequence[str], n_ranges: int = 64) -> DataFrame:
+    """Add ``__cum_<c>`` (sum of ``c`` over rows with a value <= this one in the group)
+    and ``__total_<c>`` for each column ``c`` in ``sums``.
 
-    ``counts`` holds one row per group and distinct value with its row count.  Values
-    are cut into ``n_ranges`` ranges by a quantile sketch, running sums are taken per
-    range in parallel, and each range adds the total of the ranges before it.
+    ``rows`` holds one row per group and distinct value.  Values are cut into
+    ``n_ranges`` ranges by a quantile sketch, running sums are taken per range in
+    parallel, and each range adds the totals of the ranges before it, so no group,
+    however large or skewed, is ordered by one task.
     """
     g = list(group_cols)
-    if not g:
-        counts, g = counts.withColumn("__g", F.lit(0)), ["__g"]
-    cuts = _value_ranges(counts, g, value, n_ranges)
+    added = not g
+    if added:
+        rows, g = rows.withColumn("__one", F.lit(0)), ["__one"]
+    cuts = _value_ranges(rows, g, value, n_ranges)
     # One row of cut points per group; Spark broadcasts it when the group count is small.
-    ranged = counts.join(cuts, on=g, how="inner")
+    ranged = _join_keys(rows, cuts, g)
     ranged = ranged.withColumn(
         "__rng", F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(value)))).drop("__cuts")
-    local = F.sum(count).over(Window.partitionBy(*g, "__rng").orderBy(value)
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranged = ranged.withColumn("__local", local)
-    totals = ranged.groupBy(*g, "__rng").agg(F.sum(count).alias("__rn"))
-    w = Window.partitionBy(*g).orderBy("__rng")
-    totals = totals.withColumn(
-        "__off", F.coalesce(F.sum("__rn").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                            F.lit(0))) \
-        .withColumn("__total", F.sum("__rn").over(Window.partitionBy(*g))).drop("__rn")
-    out = ranged.join(totals, on=[*g, "__rng"], how="inner")
-    return out.withColumn("__cum", F.col("__off") + F.col("__local")) \
-        .drop("__rng", "__local", "__off", "__g")
+    frame = Window.partitionBy(*g, "__rng").orderBy(value) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for c in sums:
+        ranged = ranged.withColumn(f"__local_{c}", F.sum(c).over(frame))
+    totals = ranged.groupBy(*g, "__rng").agg(*[F.sum(c).alias(f"__rs_{c}") for c in sums])
+    before = Window.partitionBy(*g).orderBy("__rng").rowsBetween(Window.unboundedPreceding, -1)
+    for c in sums:
+        totals = totals.withColumn(f"__off_{c}", F.coalesce(F.sum(f"__rs_{c}").over(before), F.lit(0))) \
+            .withColumn(f"__total_{c}", F.sum(f"__rs_{c}").over(Window.partitionBy(*g)))
+    totals = totals.drop(*[f"__rs_{c}" for c in sums])
+    out = _join_keys(ranged, totals, [*g, "__rng"])
+    for c in sums:
+        out = out.withColumn(f"__cum_{c}", F.col(f"__off_{c}") + F.col(f"__local_{c}")) \
+            .drop(f"__off_{c}", f"__local_{c}")
+    out = out.drop("__rng")
+    return out.drop("__one") if added else out
+
+
+def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], value: str,
+                      count: str, n_ranges: int = 64) -> DataFrame:
+    """Add ``__cum`` (rows with a value <= this one in the group) and ``__total``."""
+    out = cumulative_sums(counts, group_cols, value, [count], n_ranges)
+    return out.withColumnRenamed(f"__cum_{count}", "__cum") \
+        .withColumnRenamed(f"__total_{count}", "__total")
 
 
 def exact_quantiles(values: DataFrame, group_cols: Sequence[str], value: str, q: int,

@@ -490,3 +490,57 @@ SELECT model_version, threshold, tp, fp, tn, fn,
   threshold = 0.5 AS chosen
 FROM c
 """
+
+_SLICED_SQL = _SCORED_TRIPS_SQL.replace(
+    "SELECT s.model_version, s.score,",
+    "SELECT s.model_version, s.score, t.company, hour(t.trip_start_timestamp) AS hr, "
+    "dayofweek(t.trip_start_timestamp) + 1 AS dy, month(t.trip_start_timestamp) AS mo,") + """,
+k AS (
+  SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, score, label FROM s
+  UNION ALL SELECT model_version, 'trip_start_hour', CAST(hr AS VARCHAR), NULL, score, label FROM s
+  UNION ALL SELECT model_version, 'company', company, NULL, score, label FROM s
+  UNION ALL SELECT model_version, 'trip_start_day,trip_start_month', CAST(dy AS VARCHAR), CAST(mo AS VARCHAR), score, label FROM s
+  UNION ALL SELECT model_version, 'trip_start_hour=12', '12', NULL, score, label FROM s WHERE hr = 12
+  UNION ALL SELECT model_version, 'trip_start_day|trip_start_hour=12', CAST(dy AS VARCHAR), '12', score, label FROM s WHERE hr = 12),
+c AS (
+  SELECT model_version, slice, value_1, value_2, score,
+         sum(label) AS pos, sum(1 - label) AS neg FROM k GROUP BY ALL),
+r AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_version, slice, value_1, value_2 ORDER BY score
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM c)
+SELECT model_version, slice, value_1, value_2, CAST(sum(pos + neg) AS BIGINT) AS n,
+  sum(pos) / sum(pos + neg) AS mean_label, sum(score * (pos + neg)) / sum(pos + neg) AS mean_score,
+  CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+       THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM r GROUP BY model_version, slice, value_1, value_2
+"""
+
+TAXI_MODEL_ANALYSIS_SQL = _SLICED_SQL
+
+TRIP_BINARY_METRICS_SQL = _SCORED_TRIPS_SQL.replace(
+    "SELECT s.model_version, s.score,", "SELECT s.model_version, s.score, t.fare,") + """,
+c AS (SELECT model_version, score, sum(label) AS pos, sum(1 - label) AS neg FROM s GROUP BY ALL),
+r AS (
+  SELECT *,
+    coalesce(sum(neg) OVER (PARTITION BY model_version ORDER BY score
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below,
+    sum(pos) OVER (PARTITION BY model_version ORDER BY score DESC
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+    sum(neg) OVER (PARTITION BY model_version ORDER BY score DESC
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp
+  FROM c),
+a AS (
+  SELECT model_version,
+    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc,
+    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(CASE WHEN pos > 0 THEN pos * tp / (tp + fp) ELSE 0 END) / sum(pos) END AS pr_auc
+  FROM r GROUP BY model_version),
+l AS (
+  SELECT model_version, count(*) AS rows,
+    avg(-(label * ln(least(greatest(score, 1e-15), 1 - 1e-15))
+          + (1 - label) * ln(1 - least(greatest(score, 1e-15), 1 - 1e-15)))) AS log_loss
+  FROM s GROUP BY model_version)
+SELECT l.model_version, l.rows, a.auc, a.pr_auc, l.log_loss FROM l JOIN a USING (model_version)
+"""
