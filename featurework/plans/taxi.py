@@ -544,3 +544,133 @@ l AS (
   FROM s GROUP BY model_version)
 SELECT l.model_version, l.rows, a.auc, a.pr_auc, l.log_loss FROM l JOIN a USING (model_version)
 """
+
+TRIP_CONFORM_MISSING_SQL = """
+SELECT unique_key, CASE WHEN length(payment_type) > 0 THEN payment_type END AS payment_type,
+  CASE WHEN length(company) > 0 THEN company END AS company, fare, tips, trip_miles, trip_seconds
+FROM trips
+"""
+
+TRIP_TIME_WINDOW_SQL = "SELECT unique_key, trip_start_timestamp FROM trips"
+
+TRIP_RECENT_WINDOW_SQL = """
+WITH m AS (SELECT max(trip_start_timestamp) AS a FROM trips)
+SELECT unique_key, trip_start_timestamp FROM trips, m
+WHERE trip_start_timestamp > a - INTERVAL 30 DAY AND trip_start_timestamp <= a
+"""
+
+_FILLED_SPLIT_SQL = f"""
+WITH r AS (
+  SELECT unique_key, {_H.format(x='unique_key')} % 3 AS b,
+    coalesce(fare, 0) AS fare, coalesce(trip_miles, 0) AS trip_miles,
+    coalesce(trip_seconds, 0) AS trip_seconds, coalesce(payment_type, '') AS payment_type,
+    coalesce(company, '') AS company, coalesce(pickup_latitude, 0) AS pickup_latitude,
+    coalesce(pickup_longitude, 0) AS pickup_longitude, coalesce(dropoff_latitude, 0) AS dropoff_latitude,
+    coalesce(dropoff_longitude, 0) AS dropoff_longitude
+  FROM trips WHERE pickup_latitude IS NOT NULL)
+"""
+
+TRIP_ZSCORE_SQL = _FILLED_SPLIT_SQL + """,
+st AS (
+  SELECT avg(fare) AS mf, stddev_pop(fare) AS sf, avg(trip_miles) AS mm, stddev_pop(trip_miles) AS sm,
+         avg(trip_seconds) AS ms, stddev_pop(trip_seconds) AS ss
+  FROM r WHERE b <> 0)
+SELECT unique_key, CASE WHEN b = 0 THEN 'eval' ELSE 'train' END AS split,
+  CASE WHEN sf = 0 THEN fare - mf ELSE (fare - mf) / sf END AS fare_z,
+  CASE WHEN sm = 0 THEN trip_miles - mm ELSE (trip_miles - mm) / sm END AS trip_miles_z,
+  CASE WHEN ss = 0 THEN trip_seconds - ms ELSE (trip_seconds - ms) / ss END AS trip_seconds_z
+FROM r, st
+"""
+
+TRIP_VOCAB_TOPK_SQL = _FILLED_SPLIT_SQL + f""",
+l AS (SELECT b, 'payment_type' AS feature, payment_type AS value FROM r
+      UNION ALL SELECT b, 'company', company FROM r),
+tc AS (SELECT feature, value, count(*) AS c FROM l WHERE b <> 0 GROUP BY ALL),
+v AS (SELECT feature, value, c, row_number() OVER (PARTITION BY feature ORDER BY c DESC, value) - 1 AS id
+      FROM tc QUALIFY id < 1000),
+sz AS (SELECT feature, count(*) AS n FROM v GROUP BY feature),
+d AS (SELECT DISTINCT feature, value FROM l)
+SELECT d.feature, d.value,
+  coalesce(v.id, sz.n + {_H.format(x='d.value')} % 10) AS id, coalesce(v.c, 0) AS train_count
+FROM d LEFT JOIN v USING (feature, value) LEFT JOIN sz USING (feature)
+"""
+
+TRIP_QUANTILE_BUCKETS_SQL = _FILLED_SPLIT_SQL + """,
+l AS (SELECT 'pickup_latitude' AS feature, pickup_latitude AS value FROM r WHERE b <> 0
+      UNION ALL SELECT 'pickup_longitude', pickup_longitude FROM r WHERE b <> 0
+      UNION ALL SELECT 'dropoff_latitude', dropoff_latitude FROM r WHERE b <> 0
+      UNION ALL SELECT 'dropoff_longitude', dropoff_longitude FROM r WHERE b <> 0),
+c AS (SELECT feature, value, count(*) AS cnt FROM l GROUP BY ALL),
+cum AS (SELECT *, sum(cnt) OVER (PARTITION BY feature ORDER BY value) AS cu,
+               sum(cnt) OVER (PARTITION BY feature) AS tot FROM c),
+ks AS (SELECT unnest(range(1, 10)) AS k),
+cand AS (SELECT feature, k, min(value) AS b FROM cum, ks WHERE cu * 10 >= k * tot GROUP BY feature, k),
+dist AS (SELECT DISTINCT feature, b FROM cand)
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY b) AS INTEGER) AS k, b AS boundary
+FROM dist
+"""
+
+# Columns of the trips table with their types, for the generated reference SQL below.
+TRIP_COLUMN_TYPES = [
+    ("unique_key", "string"), ("taxi_id", "string"), ("trip_start_timestamp", "timestamp_ntz"),
+    ("trip_end_timestamp", "timestamp_ntz"), ("trip_seconds", "bigint"), ("trip_miles", "double"),
+    ("pickup_census_tract", "bigint"), ("dropoff_census_tract", "bigint"),
+    ("pickup_community_area", "bigint"), ("dropoff_community_area", "bigint"), ("fare", "double"),
+    ("tips", "double"), ("tolls", "double"), ("extras", "double"), ("trip_total", "double"),
+    ("payment_type", "string"), ("company", "string"), ("pickup_latitude", "double"),
+    ("pickup_longitude", "double"), ("dropoff_latitude", "double"), ("dropoff_longitude", "double")]
+
+
+def _present_sql(c: str, t: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END" if t == "double" else c
+
+
+def _profile_sql() -> str:
+    null = "CAST(NULL AS DOUBLE)"
+    parts = []
+    for c, t in TRIP_COLUMN_TYPES:
+        if t == "timestamp_ntz":
+            continue
+        v = _present_sql(c, t)
+        missing = f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if t == "double" \
+            else f"count(*) FILTER (WHERE {c} IS NULL)"
+        if t == "string":
+            zeros = f"CASE WHEN count({v}) > 0 THEN 0 END"
+            mean = std = mn = mx = median = null
+            length = f"avg(length({v}))"
+        else:
+            d = f"CAST({v} AS DOUBLE)"
+            zeros = f"CASE WHEN count({v}) > 0 THEN count(*) FILTER (WHERE {d} = 0) END"
+            mean, std, mn, mx = f"avg({d})", f"stddev_pop({d})", f"min({d})", f"max({d})"
+            median = (f"(SELECT min(x) FROM (SELECT x, sum(n) OVER (ORDER BY x) AS cu, "
+                      f"sum(n) OVER () AS tot FROM (SELECT {d} AS x, count(*) AS n FROM trips "
+                      f"WHERE {v} IS NOT NULL GROUP BY 1)) WHERE cu * 2 >= tot)")
+            length = null
+        parts.append(
+            f"SELECT '{c}' AS feature, count(*) AS rows, {missing} AS missing, {zeros} AS zeros, "
+            f"{mean} AS mean, {std} AS std, {mn} AS min, {median} AS median, {mx} AS max, "
+            f"CASE WHEN count({v}) > 0 THEN count(DISTINCT {v}) END AS distinct, "
+            f"{length} AS mean_length FROM trips")
+    return "\nUNION ALL\n".join(parts)
+
+
+TRIP_PROFILE_SQL = _profile_sql()
+
+TRIP_INFER_CONTRACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, '{t}' AS data_type, "
+    + (f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) = 0" if t == "double"
+       else f"count(*) FILTER (WHERE {c} IS NULL) = 0")
+    + " AS required, "
+    + (f"CASE WHEN count(DISTINCT {c}) <= 100 THEN list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL)) END"
+       if t == "string" else "CAST(NULL AS VARCHAR[])")
+    + " AS domain FROM trips"
+    for c, t in TRIP_COLUMN_TYPES)
+
+TRIP_VALIDATE_CONTRACT_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS feature, 'missing' AS anomaly, "
+     + (f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if dict(TRIP_COLUMN_TYPES)[c] == "double"
+        else f"count(*) FILTER (WHERE {c} IS NULL)")
+     + " AS n_rows FROM trips" for c in REQUIRED_COLUMNS]
+    + ["SELECT 'payment_type', 'out_of_domain', count(*) FILTER (WHERE payment_type IS NOT NULL AND "
+       "payment_type NOT IN (" + ", ".join(f"'{v}'" for v in PAYMENT_TYPES) + ")) FROM trips"]) \
+    + "\n) WHERE n_rows > 0"
