@@ -1,3 +1,4 @@
+import math
 import os
 
 import duckdb
@@ -13,19 +14,23 @@ def _duck(root, sql):
     return con.execute(sql).fetchall()
 
 
-def _rounded(rows):
-    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+def _same(got, want):
+    key = lambda r: repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in r))
+    a, b = sorted(map(tuple, got), key=key), sorted(map(tuple, want), key=key)
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float)
+        else x == y for ra, rb in zip(a, b) for x, y in zip(ra, rb))
 
 
 def test_residual_by_station_matches_reference_sql(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = rentals.rental_residual_by_station(spark, root).collect()
     want = _duck(root, rentals.RENTAL_RESIDUAL_BY_STATION_SQL)
-    assert _rounded(got) == _rounded(want)
+    assert _same(got, want)
 
 
 def test_regression_metrics_match_reference_sql(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = rentals.rental_regression_metrics(spark, root).collect()
     want = _duck(root, rentals.RENTAL_REGRESSION_METRICS_SQL)
-    assert _rounded(got) == _rounded(want)
+    assert _same(got, want)
