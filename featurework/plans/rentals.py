@@ -220,7 +220,13 @@ SELECT model, count(*) AS rows, avg(err * err) AS mse, sqrt(avg(err * err)) AS r
 FROM e GROUP BY model
 """
 
-RENTAL_WEATHER_EXAMPLES_SQL = """
+def _short_sql(x: str) -> str:
+    """DuckDB text of a value rounded to 2 places without trailing zeros or a bare point."""
+    s = f"CAST(round({x}, 2) + 0.0 AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({s}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+
+
+RENTAL_WEATHER_EXAMPLES_SQL = f"""
 WITH w AS (
   SELECT obs_date, any_value(temp) AS temp, any_value(dewp) AS dewp,
          any_value(CASE WHEN max <> 9999.9 THEN max END) AS max,
@@ -235,13 +241,15 @@ SELECT rental_id,
   CASE WHEN ('0x' || substr(md5(CAST(rental_id AS VARCHAR)), 1, 15))::BIGINT % 10 = 0
        THEN 'eval' ELSE 'train' END AS split,
   CAST(duration AS DOUBLE) AS duration, CAST(end_station_id AS VARCHAR) AS end_station_id,
-  CAST(bike_id AS VARCHAR) AS bike_id, CAST(epoch(start_date) AS DOUBLE) AS ts,
+  CAST(bike_id AS VARCHAR) AS bike_id, CAST(floor(epoch(start_date)) AS DOUBLE) AS ts,
   CAST(dayofweek(start_date) + 1 AS VARCHAR) AS day_of_week,
   CAST(start_station_id AS VARCHAR) AS start_station_id,
   start_latitude, start_longitude, end_latitude, end_longitude,
   2 * 6371010 * asin(sqrt(pow(sin((radians(end_latitude) - radians(start_latitude)) / 2), 2)
     + cos(radians(start_latitude)) * cos(radians(end_latitude))
       * pow(sin((radians(end_longitude) - radians(start_longitude)) / 2), 2))) AS euclidean,
+  'POINT(' || {_short_sql('start_longitude')} || ' ' || {_short_sql('start_latitude')} || ')POINT('
+    || {_short_sql('end_longitude')} || ' ' || {_short_sql('end_latitude')} || ')' AS loc_cross,
   w.prcp, w.max, w.min, w.temp, w.dewp
 FROM r JOIN w ON r.d = w.obs_date
 """
@@ -599,3 +607,85 @@ def tabular_auto_train_explain(spark: SparkSession, root: str, budget: int = 10,
     result.write.mode("overwrite").parquet(f"{out}/importance")
     data.unpersist()
     return spark.read.parquet(f"{out}/importance")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL for splits, drift, the line fit and attributions.
+
+RENTAL_CHRONOLOGICAL_SPLIT_SQL = """
+WITH c AS (SELECT start_date, count(*) AS n FROM rentals GROUP BY 1),
+cu AS (SELECT start_date, sum(n) OVER (ORDER BY start_date) AS cum, sum(n) OVER () AS tot FROM c),
+cut AS (SELECT min(start_date) AS cut FROM cu WHERE cum >= ceil(0.5 * tot))
+SELECT rental_id, start_date, CASE WHEN start_date <= cut THEN 'older' ELSE 'newer' END AS part
+FROM rentals, cut
+"""
+
+_BIN_SQL = ("CASE WHEN d < lo THEN 0 WHEN d > hi THEN 11 WHEN hi = lo THEN 1 "
+            "ELSE least(floor((d - lo) / ((hi - lo) / 10)) + 1, 10) END")
+_JS_TERM_SQL = ("(CASE WHEN p > 0 THEN p * log2(p / ((p + q) / 2)) ELSE 0 END"
+                " + CASE WHEN q > 0 THEN q * log2(q / ((p + q) / 2)) ELSE 0 END) / 2")
+
+RENTAL_DRIFT_JS_SQL = f"""
+WITH r AS (SELECT strftime(start_date, '%Y-%m') AS m, CAST(duration AS DOUBLE) AS d
+           FROM rentals WHERE duration IS NOT NULL),
+mm AS (SELECT min(m) AS o, max(m) AS nw FROM r),
+e AS (SELECT min(d) AS lo, max(d) AS hi FROM r, mm WHERE m = o),
+b AS (SELECT 'o' AS side, {_BIN_SQL} AS bin FROM r, mm, e WHERE m = o
+      UNION ALL SELECT 'n', {_BIN_SQL} FROM r, mm, e WHERE m = nw),
+c AS (SELECT bin, count(*) FILTER (WHERE side = 'o') AS no, count(*) FILTER (WHERE side = 'n') AS nn
+      FROM b GROUP BY bin),
+pq AS (SELECT no / sum(no) OVER () AS p, nn / sum(nn) OVER () AS q FROM c),
+j AS (SELECT sum({_JS_TERM_SQL}) AS js FROM pq)
+SELECT o AS old, nw AS new, js, js >= 0.01 AS drift FROM mm, j
+"""
+
+RENTAL_MONTHLY_DRIFT_SQL = f"""
+WITH r AS (SELECT strftime(start_date, '%Y-%m') AS m, CAST(duration AS DOUBLE) AS d
+           FROM rentals WHERE duration IS NOT NULL),
+months AS (SELECT DISTINCT strftime(start_date, '%Y-%m') AS m FROM rentals),
+st AS (SELECT m, min(d) AS lo, max(d) AS hi, count(*) AS n FROM r GROUP BY m),
+pairs AS (SELECT m AS new, strftime(CAST(m || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS old
+          FROM months WHERE m > (SELECT min(m) FROM months)),
+b AS (
+  SELECT p.new, 'o' AS side, {_BIN_SQL} AS bin
+  FROM pairs p JOIN st s ON s.m = p.old JOIN r ON r.m = p.old
+  UNION ALL
+  SELECT p.new, 'n', {_BIN_SQL}
+  FROM pairs p JOIN st s ON s.m = p.old JOIN r ON r.m = p.new),
+c AS (SELECT new, bin, count(*) FILTER (WHERE side = 'o') AS no, count(*) FILTER (WHERE side = 'n') AS nn
+      FROM b GROUP BY ALL),
+pq AS (SELECT new, no / sum(no) OVER (PARTITION BY new) AS p, nn / sum(nn) OVER (PARTITION BY new) AS q
+       FROM c),
+j AS (SELECT new, sum({_JS_TERM_SQL}) AS js FROM pq GROUP BY new)
+SELECT CASE WHEN s.m IS NULL THEN 'none' ELSE p.old END AS old, p.new,
+  coalesce(sn.n, 0) AS rows_new, CASE WHEN s.m IS NOT NULL THEN j.js END AS js,
+  s.m IS NULL OR j.js >= 0.01 AS drift
+FROM pairs p LEFT JOIN st s ON s.m = p.old LEFT JOIN st sn ON sn.m = p.new LEFT JOIN j ON j.new = p.new
+"""
+
+RENTAL_FIT_LINE_SQL = f"""
+WITH ex AS ({RENTAL_WEATHER_EXAMPLES_SQL}),
+c AS (SELECT regr_slope(duration, euclidean) AS s, regr_intercept(duration, euclidean) AS i,
+             count(*) AS n FROM ex WHERE split = 'train')
+SELECT s AS slope, i AS intercept,
+  avg(CASE WHEN split = 'train' THEN pow(duration - (s * euclidean + i), 2) END) AS train_loss,
+  avg(CASE WHEN split = 'eval' THEN pow(duration - (s * euclidean + i), 2) END) AS eval_loss,
+  n AS train_rows
+FROM ex, c GROUP BY s, i, n
+"""
+
+RENTAL_EXPLAIN_LOCAL_SQL = f"""
+WITH ex AS ({RENTAL_WEATHER_EXAMPLES_SQL}),
+m AS (SELECT avg(euclidean) AS me, avg(temp) AS mt, avg(prcp) AS mp FROM ex WHERE split = 'train')
+SELECT rental_id, 'euclidean' AS feature, coalesce(0.21 * (euclidean - me), 0) AS attribution
+FROM ex, m WHERE split = 'eval'
+UNION ALL SELECT rental_id, 'temp', coalesce(4.0 * (temp - mt), 0) FROM ex, m WHERE split = 'eval'
+UNION ALL SELECT rental_id, 'prcp', coalesce(-30.0 * (prcp - mp), 0) FROM ex, m WHERE split = 'eval'
+"""
+
+RENTAL_EXPLAIN_GLOBAL_SQL = f"""
+WITH a AS ({RENTAL_EXPLAIN_LOCAL_SQL})
+SELECT CAST(row_number() OVER (ORDER BY avg(abs(attribution)) DESC, feature DESC) AS INTEGER) AS rank,
+  feature, avg(abs(attribution)) AS importance
+FROM a GROUP BY feature ORDER BY rank LIMIT 10
+"""
