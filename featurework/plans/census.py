@@ -329,21 +329,27 @@ def census_train_binary(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 
-_PARSED_SQL = """
-WITH f AS (SELECT file, line_no, string_split(line, ',') AS p FROM census_lines),
-ok AS (
-  SELECT * FROM f WHERE len(p) = 15
-    AND list_bool_and([trim(p[i]) = '' OR (regexp_full_match(trim(p[i]), '-?[0-9]+')
-         AND TRY_CAST(trim(p[i]) AS HUGEINT) BETWEEN -2147483648 AND 2147483647)
-         for i in [1, 3, 5, 11, 12, 13]])),
+_NUMBER_FIELDS = [1, 3, 5, 11, 12, 13]  # 1-based positions of the numeric fields
+
+
+def _num_sql(i: int) -> str:
+    return f"CAST(CASE WHEN trim(p[{i}]) = '' THEN 0 ELSE CAST(trim(p[{i}]) AS INTEGER) END AS INTEGER)"
+
+
+_NUMBERS_OK_SQL = " AND ".join(
+    f"(trim(p[{i}]) = '' OR (regexp_full_match(trim(p[{i}]), '-?[0-9]+') "
+    f"AND TRY_CAST(trim(p[{i}]) AS HUGEINT) BETWEEN -2147483648 AND 2147483647))"
+    for i in _NUMBER_FIELDS)
+
+_PARSED_SQL = f"""
+WITH f AS (SELECT file, line_no, line, string_split(line, ',') AS p FROM census_lines),
+ok AS (SELECT * FROM f WHERE len(p) = 15 AND {_NUMBERS_OK_SQL}),
 c AS (
-  SELECT file, line_no,
-    CAST(CASE WHEN trim(p[1]) = '' THEN 0 ELSE CAST(trim(p[1]) AS INTEGER) END AS INTEGER) AS age,
-    p[2] AS workclass, p[4] AS education,
-    CAST(CASE WHEN trim(p[5]) = '' THEN 0 ELSE CAST(trim(p[5]) AS INTEGER) END AS INTEGER) AS education_num,
-    p[6] AS marital_status, p[7] AS occupation, p[8] AS relationship, p[9] AS race, p[10] AS gender,
-    CAST(CASE WHEN trim(p[13]) = '' THEN 0 ELSE CAST(trim(p[13]) AS INTEGER) END AS INTEGER) AS hours_per_week,
-    p[14] AS native_country, p[15] AS income_bracket
+  SELECT file, line_no, {_num_sql(1)} AS age, p[2] AS workclass, {_num_sql(3)} AS fnlwgt,
+    p[4] AS education, {_num_sql(5)} AS education_num, p[6] AS marital_status,
+    p[7] AS occupation, p[8] AS relationship, p[9] AS race, p[10] AS gender,
+    {_num_sql(11)} AS capital_gain, {_num_sql(12)} AS capital_loss,
+    {_num_sql(13)} AS hours_per_week, p[14] AS native_country, p[15] AS income_bracket
   FROM ok)
 """
 
@@ -378,3 +384,47 @@ SELECT file, line_no,
   CAST(coalesce(list_position([' <=50K', ' >50K'], regexp_replace(income_bracket, '\\.$', '')), 0) - 1 AS INTEGER) AS label_id
 FROM c
 """
+
+CENSUS_PARSE_DEFAULTS_SQL = _PARSED_SQL + "SELECT * FROM c"
+
+CENSUS_QUARANTINE_SQL = f"""
+WITH f AS (SELECT file, line_no, line, string_split(line, ',') AS p FROM census_lines)
+SELECT file, line_no, line,
+  CASE WHEN len(p) <> 15 THEN 'field_count' ELSE 'bad_number' END AS reason
+FROM f WHERE len(p) <> 15 OR NOT ({_NUMBERS_OK_SQL})
+"""
+
+CENSUS_ONE_HOT_SQL = f"""
+WITH ids AS ({CENSUS_VOCAB_INDEX_SQL})
+SELECT file, line_no,
+  list_transform(range(0, 2), lambda i: CASE WHEN i = gender_id THEN 1.0 ELSE 0.0 END) AS gender_vec,
+  list_transform(range(0, 5), lambda i: CASE WHEN i = race_id THEN 1.0 ELSE 0.0 END) AS race_vec,
+  list_transform(range(0, 6), lambda i: CASE WHEN i = relationship_id THEN 1.0 ELSE 0.0 END) AS relationship_vec,
+  list_transform(range(0, 9), lambda i: CASE WHEN i = workclass_id THEN 1.0 ELSE 0.0 END) AS workclass_vec
+FROM ids
+"""
+
+CENSUS_SELECT_FEATURES_SQL = _PARSED_SQL + """
+SELECT file, line_no, age, workclass, education, education_num, marital_status, occupation,
+  relationship, race, gender, capital_gain, capital_loss, hours_per_week, native_country,
+  CAST(trim(regexp_replace(trim(income_bracket), '\\.$', '')) = '>50K' AS INTEGER) AS label
+FROM c
+"""
+
+CENSUS_BATCH_SCORE_SQL = _PARSED_SQL + """,
+s AS (SELECT file, line_no, -8.5::DOUBLE + 0.33::DOUBLE * education_num
+             + 0.03::DOUBLE * hours_per_week + 0.0004::DOUBLE * capital_gain AS logit FROM c)
+SELECT file, line_no, CAST(CASE WHEN 1 / (1 + exp(-logit)) > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS class_id,
+  logit, [1 - 1 / (1 + exp(-logit)), 1 / (1 + exp(-logit))] AS probabilities
+FROM s
+"""
+
+CENSUS_EPOCH_BATCHES_SQL = _PARSED_SQL + """,
+t AS (SELECT line_no FROM c WHERE suffix(file, 'income.data')),
+n AS (SELECT count(*) AS n FROM t),
+o AS (SELECT line_no, row_number() OVER (
+        ORDER BY ('0x' || substr(md5('0:0:' || CAST(line_no AS VARCHAR)), 1, 15))::BIGINT, line_no) - 1 AS i
+      FROM t)
+SELECT 0 AS epoch, CAST((0 * n + i) // 200 AS BIGINT) AS batch, CAST(0 * n + i AS BIGINT) AS position, line_no
+FROM o, n
+"""
