@@ -114,3 +114,8 @@ SELECT issue_url, CASE WHEN bucket < 90 THEN 'train' ELSE 'eval' END AS split,
        replace(coalesce(body, ''), chr(0), '') AS inputs,
        replace(coalesce(title, ''), chr(0), '') AS targets FROM b
 """
+
+ISSUE_API_URLS_SQL = """
+SELECT issue_url, regexp_replace(issue_url, '^.*code\\.example\\.org/', 'https://api.example.org/repos/') AS api_url
+FROM issues
+"""

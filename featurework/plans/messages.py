@@ -66,3 +66,33 @@ SELECT message_sid,
        THEN media[1].url END AS media_url
 FROM m
 """
+
+_DEDUP_SQL = "WITH m AS (SELECT DISTINCT ON (message_sid) * FROM messages)"
+
+_FACE_FIELD_SQL = ("CASE e.emotion WHEN 'joy' THEN f.joy_likelihood WHEN 'anger' THEN f.anger_likelihood "
+                   "WHEN 'sorrow' THEN f.sorrow_likelihood ELSE f.surprise_likelihood END")
+
+MESSAGE_LIKELIHOOD_COUNTS_SQL = _DEDUP_SQL + f""",
+e AS (SELECT unnest(['joy', 'anger', 'sorrow', 'surprise']) AS emotion),
+l AS (SELECT unnest(['VERY_LIKELY', 'LIKELY', 'POSSIBLE']) AS likelihood)
+SELECT m.message_sid, e.emotion, l.likelihood,
+  CAST(len(list_filter(m.faces[1:10], lambda f: {_FACE_FIELD_SQL} = l.likelihood)) AS BIGINT) AS faces
+FROM m, e, l WHERE m.faces IS NOT NULL
+"""
+
+MESSAGE_TOP_ANNOTATIONS_SQL = _DEDUP_SQL + """,
+lab AS (SELECT message_sid, unnest(labels) AS x, generate_subscripts(labels, 1) AS pos
+        FROM m WHERE labels IS NOT NULL),
+logo AS (SELECT message_sid, unnest(logos) AS x, generate_subscripts(logos, 1) AS pos
+         FROM m WHERE logos IS NOT NULL),
+face AS (SELECT message_sid, generate_subscripts(faces, 1) AS pos FROM m WHERE faces IS NOT NULL),
+rl AS (SELECT message_sid, 'label' AS kind,
+         row_number() OVER (PARTITION BY message_sid ORDER BY x.score DESC NULLS LAST, x.description, pos) AS rank,
+         x.description AS description, x.score AS score FROM lab),
+rg AS (SELECT message_sid, 'logo' AS kind,
+         row_number() OVER (PARTITION BY message_sid ORDER BY x.score DESC NULLS LAST, x.description, pos) AS rank,
+         x.description AS description, x.score AS score FROM logo)
+SELECT message_sid, kind, CAST(rank AS INTEGER) AS rank, description, score FROM rl WHERE rank <= 3
+UNION ALL SELECT message_sid, kind, CAST(rank AS INTEGER), description, score FROM rg WHERE rank <= 1
+UNION ALL SELECT message_sid, 'face', CAST(pos AS INTEGER), NULL, NULL FROM face WHERE pos <= 10
+"""
