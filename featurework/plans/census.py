@@ -428,3 +428,7 @@ o AS (SELECT line_no, row_number() OVER (
 SELECT 0 AS epoch, CAST((0 * n + i) // 200 AS BIGINT) AS batch, CAST(0 * n + i AS BIGINT) AS position, line_no
 FROM o, n
 """
+
+CENSUS_CSV_ROUND_TRIP_SQL = _PARSED_SQL + """
+SELECT file, line_no, age, workclass, education, occupation, hours_per_week, income_bracket FROM c
+"""

@@ -689,3 +689,13 @@ SELECT CAST(row_number() OVER (ORDER BY avg(abs(attribution)) DESC, feature DESC
   feature, avg(abs(attribution)) AS importance
 FROM a GROUP BY feature ORDER BY rank LIMIT 10
 """
+
+RENTAL_SPLIT_FILES_SQL = f"""
+SELECT split AS file_set, rental_id, duration FROM ({RENTAL_WEATHER_EXAMPLES_SQL})
+"""
+
+RENTAL_JSON_INSTANCES_SQL = f"""
+WITH ex AS ({RENTAL_WEATHER_EXAMPLES_SQL})
+SELECT f.form, rental_id, start_station_id, day_of_week, euclidean, loc_cross, max
+FROM ex, (VALUES ('lines'), ('instances')) f(form)
+"""

@@ -674,3 +674,42 @@ TRIP_VALIDATE_CONTRACT_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     + ["SELECT 'payment_type', 'out_of_domain', count(*) FILTER (WHERE payment_type IS NOT NULL AND "
        "payment_type NOT IN (" + ", ".join(f"'{v}'" for v in PAYMENT_TYPES) + ")) FROM trips"]) \
     + "\n) WHERE n_rows > 0"
+
+TRIP_CSV_ROUND_TRIP_SQL = TRIP_EXTRACT_SQL.replace(
+    "payment_type, company, trip_seconds, tips",
+    "nullif(payment_type, '') AS payment_type, nullif(company, '') AS company, trip_seconds, tips")
+
+TRIP_SHUFFLE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_H.format(x="'0:' || unique_key")}, unique_key) - 1 AS BIGINT)
+  AS position, unique_key FROM trips
+"""
+
+TRIP_SOURCE_UNION_SQL = """
+SELECT unique_key, taxi_id, trip_start_timestamp, trip_seconds, trip_miles, fare, tips, payment_type,
+  company, pickup_latitude FROM trips
+"""
+
+COMPARE_MODEL_RUNS_SQL = f"""
+WITH m AS ({TAXI_MODEL_ANALYSIS_SQL}),
+v AS (SELECT min(model_version) AS a, max(model_version) AS b FROM trip_scores),
+x AS (SELECT slice, value_1, value_2, n, auc FROM m, v WHERE model_version = a),
+y AS (SELECT slice, value_1, value_2, n, auc FROM m, v WHERE model_version = b)
+SELECT coalesce(x.slice, y.slice) AS slice, coalesce(x.value_1, y.value_1) AS value_1,
+  coalesce(x.value_2, y.value_2) AS value_2, x.n AS n_a, x.auc AS auc_a, y.n AS n_b, y.auc AS auc_b,
+  y.auc - x.auc AS auc_diff
+FROM x FULL OUTER JOIN y ON x.slice = y.slice AND x.value_1 IS NOT DISTINCT FROM y.value_1
+  AND x.value_2 IS NOT DISTINCT FROM y.value_2
+"""
+
+TRIP_CUSTOM_METRICS_SQL = _SLICED_SQL.split(",\nc AS (")[0].replace(
+    "SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, score, label FROM s",
+    "SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, score, label, fare FROM s"
+).replace(", score, label FROM s", ", score, label, fare FROM s").replace(
+    "SELECT s.model_version, s.score, t.company,", "SELECT s.model_version, s.score, t.fare, t.company,") + """,
+g AS (SELECT model_version, slice, value_1, value_2,
+        avg(CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END) AS share_above_half,
+        avg(CASE WHEN fare IS NOT NULL AND NOT isnan(fare) THEN fare END) AS mean_fare
+      FROM k GROUP BY ALL)
+SELECT model_version, slice, value_1, value_2, 'share_above_half' AS metric, share_above_half AS value FROM g
+UNION ALL SELECT model_version, slice, value_1, value_2, 'mean_fare', mean_fare FROM g
+"""
