@@ -491,17 +491,27 @@ SELECT model_version, threshold, tp, fp, tn, fn,
 FROM c
 """
 
-_SLICED_SQL = _SCORED_TRIPS_SQL.replace(
-    "SELECT s.model_version, s.score,",
-    "SELECT s.model_version, s.score, t.company, hour(t.trip_start_timestamp) AS hr, "
-    "dayofweek(t.trip_start_timestamp) + 1 AS dy, month(t.trip_start_timestamp) AS mo,") + """,
+def _slice_rows_sql(extra: str = "") -> str:
+    """Scored trips (CTE ``s``) expanded to one row per standard slice (CTE ``k``)."""
+    scored = _SCORED_TRIPS_SQL.replace(
+        "SELECT s.model_version, s.score,",
+        "SELECT s.model_version, s.score, t.fare, t.company, hour(t.trip_start_timestamp) AS hr, "
+        "dayofweek(t.trip_start_timestamp) + 1 AS dy, month(t.trip_start_timestamp) AS mo,")
+    cols = f"score, label{extra}"
+    return scored + f""",
 k AS (
-  SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, score, label FROM s
-  UNION ALL SELECT model_version, 'trip_start_hour', CAST(hr AS VARCHAR), NULL, score, label FROM s
-  UNION ALL SELECT model_version, 'company', company, NULL, score, label FROM s
-  UNION ALL SELECT model_version, 'trip_start_day,trip_start_month', CAST(dy AS VARCHAR), CAST(mo AS VARCHAR), score, label FROM s
-  UNION ALL SELECT model_version, 'trip_start_hour=12', '12', NULL, score, label FROM s WHERE hr = 12
-  UNION ALL SELECT model_version, 'trip_start_day|trip_start_hour=12', CAST(dy AS VARCHAR), '12', score, label FROM s WHERE hr = 12),
+  SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, {cols} FROM s
+  UNION ALL SELECT model_version, 'trip_start_hour', CAST(hr AS VARCHAR), NULL, {cols} FROM s
+  UNION ALL SELECT model_version, 'company', company, NULL, {cols} FROM s
+  UNION ALL SELECT model_version, 'trip_start_day,trip_start_month', CAST(dy AS VARCHAR),
+    CAST(mo AS VARCHAR), {cols} FROM s
+  UNION ALL SELECT model_version, 'trip_start_hour=12', '12', NULL, {cols} FROM s WHERE hr = 12
+  UNION ALL SELECT model_version, 'trip_start_day|trip_start_hour=12', CAST(dy AS VARCHAR), '12',
+    {cols} FROM s WHERE hr = 12)
+"""
+
+
+_SLICED_SQL = _slice_rows_sql() + """,
 c AS (
   SELECT model_version, slice, value_1, value_2, score,
          sum(label) AS pos, sum(1 - label) AS neg FROM k GROUP BY ALL),
@@ -701,11 +711,7 @@ FROM x FULL OUTER JOIN y ON x.slice = y.slice AND x.value_1 IS NOT DISTINCT FROM
   AND x.value_2 IS NOT DISTINCT FROM y.value_2
 """
 
-TRIP_CUSTOM_METRICS_SQL = _SLICED_SQL.split(",\nc AS (")[0].replace(
-    "SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, score, label FROM s",
-    "SELECT model_version, 'overall' AS slice, NULL::VARCHAR AS value_1, NULL::VARCHAR AS value_2, score, label, fare FROM s"
-).replace(", score, label FROM s", ", score, label, fare FROM s").replace(
-    "SELECT s.model_version, s.score, t.company,", "SELECT s.model_version, s.score, t.fare, t.company,") + """,
+TRIP_CUSTOM_METRICS_SQL = _slice_rows_sql(", fare") + """,
 g AS (SELECT model_version, slice, value_1, value_2,
         avg(CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END) AS share_above_half,
         avg(CASE WHEN fare IS NOT NULL AND NOT isnan(fare) THEN fare END) AS mean_fare
