@@ -96,3 +96,36 @@ SELECT message_sid, kind, CAST(rank AS INTEGER) AS rank, description, score FROM
 UNION ALL SELECT message_sid, kind, CAST(rank AS INTEGER), description, score FROM rg WHERE rank <= 1
 UNION ALL SELECT message_sid, 'face', CAST(pos AS INTEGER), NULL, NULL FROM face WHERE pos <= 10
 """
+
+
+def _ranked_sql(col: str, n: int, prefix: str) -> str:
+    keyed = (f"list_transform(coalesce({col}, []), lambda x, i: {{'k': coalesce(-x.score, 'inf'::DOUBLE), "
+             f"'d': x.description, 'i': i, 'score': x.score, 'description': x.description}})")
+    return (f"array_to_string(list_transform(list_sort({keyed})[1:{n}], lambda x: "
+            f"chr(10) || '{prefix}' || CAST(x.score AS VARCHAR) || ' for ' || x.description), '')")
+
+
+def _faces_sql() -> str:
+    words = {"VERY_LIKELY": "very likely", "LIKELY": "likely", "POSSIBLE": "possibly"}
+    parts = []
+    for level in ("VERY_LIKELY", "LIKELY", "POSSIBLE"):
+        for emotion in ("joy", "anger", "sorrow", "surprise"):
+            n = f"len(list_filter(coalesce(faces, [])[1:10], lambda f: f.{emotion}_likelihood = '{level}'))"
+            parts.append(f"CASE WHEN {n} > 0 THEN chr(10) || 'We found ' || CAST({n} AS VARCHAR) || "
+                         f"' people who are {words[level]} experiencing {emotion}' ELSE '' END")
+    return " || ".join(parts)
+
+
+MESSAGE_REPLY_TEXTS_SQL = _DEDUP_SQL + f""",
+t AS (SELECT *, {_ranked_sql('labels', 3, 'Score is ')} || {_ranked_sql('logos', 1, 'Logo score is ')}
+          || {_faces_sql()} AS body FROM m)
+SELECT message_sid,
+  CASE WHEN num_media = 0 OR media IS NULL OR len(media) = 0 THEN 'No media attachments found.'
+       WHEN coalesce(media[1].content_type IN ('image/jpeg', 'image/png', 'image/jpg'), false) = false
+         THEN 'We are not able to process this type of attachment.'
+       WHEN body = '' THEN ' No labels found.' ELSE body END AS reply
+FROM t
+"""
+
+MESSAGE_REPLY_STREAM_SQL = MESSAGE_REPLY_TEXTS_SQL.replace(
+    "SELECT message_sid,\n  CASE WHEN num_media", "SELECT message_sid, received_at,\n  CASE WHEN num_media")
