@@ -719,3 +719,81 @@ g AS (SELECT model_version, slice, value_1, value_2,
 SELECT model_version, slice, value_1, value_2, 'share_above_half' AS metric, share_above_half AS value FROM g
 UNION ALL SELECT model_version, slice, value_1, value_2, 'mean_fare', mean_fare FROM g
 """
+
+TAXI_TIP_PREPROCESS_SQL = f"""
+WITH r AS (
+  SELECT unique_key, {_H.format(x='unique_key')} % 3 AS b, company AS raw_company,
+    CAST(hour(trip_start_timestamp) AS BIGINT) AS trip_start_hour,
+    CAST(dayofweek(trip_start_timestamp) + 1 AS BIGINT) AS trip_start_day,
+    CAST(month(trip_start_timestamp) AS BIGINT) AS trip_start_month,
+    CAST(floor(epoch(trip_start_timestamp)) AS BIGINT) AS trip_start_timestamp,
+    coalesce(fare, 0) AS fare, coalesce(tips, 0) AS tips, coalesce(trip_miles, 0) AS trip_miles,
+    coalesce(trip_seconds, 0) AS trip_seconds, coalesce(payment_type, '') AS payment_type,
+    coalesce(company, '') AS company, coalesce(pickup_latitude, 0) AS pickup_latitude,
+    coalesce(pickup_longitude, 0) AS pickup_longitude, coalesce(dropoff_latitude, 0) AS dropoff_latitude,
+    coalesce(dropoff_longitude, 0) AS dropoff_longitude
+  FROM trips WHERE pickup_latitude IS NOT NULL),
+st AS (
+  SELECT avg(fare) AS mf, stddev_pop(fare) AS sf, avg(trip_miles) AS mm, stddev_pop(trip_miles) AS sm,
+         avg(trip_seconds) AS ms, stddev_pop(trip_seconds) AS ss FROM r WHERE b <> 0),
+l AS (SELECT 'payment_type' AS feature, payment_type AS value FROM r WHERE b <> 0
+      UNION ALL SELECT 'company', company FROM r WHERE b <> 0),
+lc AS (SELECT feature, value, count(*) AS c FROM l GROUP BY feature, value),
+v AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY c DESC, value) - 1 AS id
+      FROM lc QUALIFY id < 1000),
+sz AS (SELECT feature, count(*) AS n FROM v GROUP BY feature),
+q AS (SELECT 'pickup_latitude' AS feature, pickup_latitude AS value FROM r WHERE b <> 0
+      UNION ALL SELECT 'pickup_longitude', pickup_longitude FROM r WHERE b <> 0
+      UNION ALL SELECT 'dropoff_latitude', dropoff_latitude FROM r WHERE b <> 0
+      UNION ALL SELECT 'dropoff_longitude', dropoff_longitude FROM r WHERE b <> 0),
+qc AS (SELECT feature, value, count(*) AS cnt FROM q GROUP BY ALL),
+cum AS (SELECT *, sum(cnt) OVER (PARTITION BY feature ORDER BY value) AS cu,
+               sum(cnt) OVER (PARTITION BY feature) AS tot FROM qc),
+cand AS (SELECT feature, k, min(value) AS bd FROM cum, (SELECT unnest(range(1, 10)) AS k) ks
+         WHERE cu * 10 >= k * tot GROUP BY feature, k),
+bounds AS (SELECT feature, list_sort(list(DISTINCT bd)) AS bs FROM cand GROUP BY feature),
+bm AS (SELECT map_from_entries(list((feature, bs))) AS m FROM bounds)
+SELECT CASE WHEN r.b = 0 THEN 'eval' ELSE 'train' END AS split, r.unique_key, r.raw_company AS company,
+  r.trip_start_hour, r.trip_start_day, r.trip_start_month, r.trip_start_timestamp,
+  CASE WHEN sf = 0 THEN fare - mf ELSE (fare - mf) / sf END AS fare_xf,
+  CASE WHEN sm = 0 THEN trip_miles - mm ELSE (trip_miles - mm) / sm END AS trip_miles_xf,
+  CASE WHEN ss = 0 THEN trip_seconds - ms ELSE (trip_seconds - ms) / ss END AS trip_seconds_xf,
+  CAST(coalesce(vp.id, (SELECT n FROM sz WHERE feature = 'payment_type')
+                + {_H.format(x='r.payment_type')} % 10) AS BIGINT) AS payment_type_xf,
+  CAST(coalesce(vc.id, (SELECT n FROM sz WHERE feature = 'company')
+                + {_H.format(x='r.company')} % 10) AS BIGINT) AS company_xf,
+  CAST(len(list_filter(bm.m['pickup_latitude'], lambda x: x <= r.pickup_latitude)) AS BIGINT) AS pickup_latitude_xf,
+  CAST(len(list_filter(bm.m['pickup_longitude'], lambda x: x <= r.pickup_longitude)) AS BIGINT) AS pickup_longitude_xf,
+  CAST(len(list_filter(bm.m['dropoff_latitude'], lambda x: x <= r.dropoff_latitude)) AS BIGINT) AS dropoff_latitude_xf,
+  CAST(len(list_filter(bm.m['dropoff_longitude'], lambda x: x <= r.dropoff_longitude)) AS BIGINT) AS dropoff_longitude_xf,
+  CAST(CASE WHEN isnan(r.fare) OR isnan(r.tips) THEN 0 WHEN r.tips > 0.2 * r.fare THEN 1 ELSE 0 END AS BIGINT) AS tips_xf
+FROM r, st, bm
+LEFT JOIN v vp ON vp.feature = 'payment_type' AND vp.value = r.payment_type
+LEFT JOIN v vc ON vc.feature = 'company' AND vc.value = r.company
+"""
+
+
+def _distributions_sql() -> str:
+    numeric = ["fare", "tips", "trip_miles", "trip_seconds", "pickup_latitude", "pickup_longitude"]
+    parts = []
+    for c in numeric:
+        x = f"CAST({_present_sql(c, dict(TRIP_COLUMN_TYPES)[c])} AS DOUBLE)"
+        parts.append(f"""SELECT '{c}' AS feature, CAST(CASE WHEN hi = lo THEN 1
+            ELSE least(floor((x - lo) / ((hi - lo) / 10)) + 1, 10) END AS INTEGER) AS bin,
+          lo, hi FROM (SELECT {x} AS x FROM trips) t,
+          (SELECT min({x}) AS lo, max({x}) AS hi FROM trips) e WHERE x IS NOT NULL""")
+    numeric_sql = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH nb AS ({numeric_sql}),
+n AS (SELECT feature, bin, lo + (bin - 1) * ((hi - lo) / 10) AS lower, lo + bin * ((hi - lo) / 10) AS upper,
+             NULL::VARCHAR AS value, count(*) AS count FROM nb GROUP BY feature, bin, lo, hi),
+sv AS (SELECT 'payment_type' AS feature, payment_type AS value FROM trips WHERE payment_type IS NOT NULL
+       UNION ALL SELECT 'company', company FROM trips WHERE company IS NOT NULL),
+s AS (SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value) AS INTEGER) AS bin,
+             NULL::DOUBLE AS lower, NULL::DOUBLE AS upper, value, count(*) AS count
+      FROM sv GROUP BY feature, value QUALIFY bin <= 20)
+SELECT * FROM n UNION ALL SELECT * FROM s
+"""
+
+
+TRIP_DISTRIBUTIONS_SQL = _distributions_sql()
