@@ -49,3 +49,12 @@ def test_confusion_drops_predictions_outside_targets(spark):
     df = spark.createDataFrame([(0, 0), (0, 2), (1, 1)], "t int, p int")
     rows = {(r["target"], r["predicted"]): r["count"] for r in ev.confusion(df, "t", "p").collect()}
     assert rows == {(0, 0): 1, (0, 1): 0, (1, 0): 0, (1, 1): 1}
+
+
+def test_sliced_metrics_keep_a_null_slice_value(spark):
+    rows = [(None, 0.9, 1), (None, 0.1, 0), ("x", 0.4, 1), ("x", 0.6, 0)]
+    df = spark.createDataFrame(rows, "company string, score double, label int")
+    slices = [ev.Slice(), ev.Slice(("company",))]
+    got = {(r["slice"], r["value_1"]): (r["n"], r["auc"]) for r in
+           ev.sliced_metrics(df, slices, "label", "score").collect()}
+    assert got == {("overall", None): (4, 0.75), ("company", None): (2, 1.0), ("company", "x"): (2, 0.0)}

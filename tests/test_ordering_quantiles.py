@@ -27,3 +27,25 @@ def test_exact_quantiles_match_brute_force(spark):
     for k in range(1, 10):
         expect = next(x for x in xs if (xs <= x).sum() * 10 >= k * n)
         assert got[k] == expect
+
+
+def test_ordered_index_with_one_hot_group(spark):
+    # Most rows share one group: numbering must still be gapless inside every group.
+    rows = [("hot" if i % 10 else f"g{i % 3}", str(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k string").withColumn("hv", h_seeded(0, "k"))
+    got = ordered_index(df, "hv", ["k"], partition_by=["g"], out="pos", bits=3).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["pos"], r["hv"], r["k"]))
+    for g, items in by_group.items():
+        items.sort()
+        assert [p for p, _, _ in items] == list(range(len(items)))
+        assert [(hv, k) for _, hv, k in items] == sorted((hv, k) for _, hv, k in items)
+
+
+def test_cumulative_sums_keep_null_groups(spark):
+    from featurework.operators.ordering import cumulative_sums
+    rows = [(None, 1.0, 1), (None, 2.0, 2), ("a", 1.0, 5)]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    got = {(r["g"], r["v"]): r["__cum_c"] for r in cumulative_sums(df, ["g"], "v", ["c"]).collect()}
+    assert got == {(None, 1.0): 1, (None, 2.0): 3, ("a", 1.0): 5}
