@@ -29,15 +29,26 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
 
 
+def range_bits(df: DataFrame) -> int:
+    """Hash-range bits for a session: at least 1024 ranges, and at least twice as many
+    ranges as shuffle partitions, so every task of a large cluster gets several."""
+    try:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 0
+    return max(DEFAULT_RANGE_BITS, min(20, (2 * n).bit_length()))
+
+
 def ordered_index(df: DataFrame, hash_col: str, tiebreak: Sequence[str] = (),
                   partition_by: Sequence[str] = (), out: str = "index",
-                  bits: int = DEFAULT_RANGE_BITS) -> DataFrame:
+                  bits: int | None = None) -> DataFrame:
     """Number rows from 0 within each ``partition_by`` group in (hash, tiebreak) order.
 
     ``hash_col`` must hold a uniform 60-bit hash (see ``featurework.functions.hashing``):
     its top ``bits`` bits cut each group into equal ranges, so even a group holding a
     third of all rows is numbered by many tasks.  Rows with equal hashes share a range.
     """
+    bits = range_bits(df) if bits is None else bits
     parts = list(partition_by)
     rb = "__range"
     with_range = df.withColumn(rb, range_bucket(F.col(hash_col), bits))
