@@ -314,14 +314,15 @@ def census_wide_deep_train_score(spark: SparkSession, root: str) -> DataFrame:
 
 def census_train_binary(spark: SparkSession, root: str) -> DataFrame:
     """Eval quality of the income classifier: rows, accuracy, auc, log_loss."""
-    scored, _ = _train_eval(spark, root)
-    s = scored.select(F.col("label").cast("int").alias("label"), "probability")
-    m = ev.binary_metrics(s, "label", "probability")
-    acc = s.agg(F.avg(((F.col("probability") >= 0.5).cast("int") == F.col("label")).cast("double"))
-                .alias("accuracy"))
-    row = m.first()
-    a = acc.first()["accuracy"]
-    data = [("rows", float(row["rows"])), ("accuracy", a), ("auc", row["auc"]),
+    scored, out = _train_eval(spark, root)
+    # Score the eval rows once; every metric reads the written scores.
+    scored.select(F.col("label").cast("int").alias("label"), "probability") \
+        .write.mode("overwrite").parquet(f"{out}/scores")
+    s = spark.read.parquet(f"{out}/scores") \
+        .withColumn("hit", ((F.col("probability") >= 0.5).cast("int") == F.col("label")).cast("double"))
+    row = ev.binary_metrics(s, "label", "probability").first()
+    accuracy = s.agg(F.avg("hit")).first()[0]
+    data = [("rows", float(row["rows"])), ("accuracy", accuracy), ("auc", row["auc"]),
             ("log_loss", row["log_loss"])]
     return spark.createDataFrame(data, "metric string, value double")
 
