@@ -547,19 +547,23 @@ def bike_tune_refit_gate(spark: SparkSession, root: str, max_trials: int = 10, r
     trials.write.mode("overwrite").parquet(f"{out}/trials")
     ranked = trials.groupBy("trial", "num_hidden_layers", "learning_rate", "hidden_size") \
         .agg(F.avg("objective").alias("score")).orderBy("score", "trial").limit(2).collect()
-    rows = []
-    for rank, t in enumerate(ranked, start=1):
-        params = ml.RegressorParams(t["num_hidden_layers"], t["learning_rate"], t["hidden_size"],
-                                    refit_epochs)
-        model = ml.fit_regressor(data, MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", params, seed)
-        model.write().overwrite().save(f"{out}/refit_{rank}")
-        hist = ml.epoch_history(model, data, val, "duration", refit_epochs)
-        hist.write.mode("overwrite").parquet(f"{out}/history_{rank}")
-        last = {r["metric"]: r["value"] for r in
-                spark.read.parquet(f"{out}/history_{rank}").where(F.col("epoch") == refit_epochs).collect()}
-        rmse, mae = last.get("root_mean_squared_error"), last.get("mae")
-        deploy = rmse is not None and rmse == rmse and rmse <= rmse_limit
-        rows.append((rank, t["num_hidden_layers"], t["learning_rate"], t["hidden_size"], rmse, mae, deploy))
+    def refit(rank, t):
+        def task():
+            params = ml.RegressorParams(t["num_hidden_layers"], t["learning_rate"], t["hidden_size"],
+                                        refit_epochs)
+            model = ml.fit_regressor(data, MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", params, seed)
+            model.write().overwrite().save(f"{out}/refit_{rank}")
+            hist = ml.epoch_history(model, data, val, "duration", refit_epochs)
+            hist.write.mode("overwrite").parquet(f"{out}/history_{rank}")
+            last = {r["metric"]: r["value"] for r in spark.read.parquet(f"{out}/history_{rank}")
+                    .where(F.col("epoch") == refit_epochs).collect()}
+            rmse, mae = last.get("root_mean_squared_error"), last.get("mae")
+            deploy = rmse is not None and rmse == rmse and rmse <= rmse_limit
+            return (rank, t["num_hidden_layers"], t["learning_rate"], t["hidden_size"], rmse, mae, deploy)
+        return task
+
+    # The refits are independent: train them at the same time.
+    rows = ml._parallel([refit(rank, t) for rank, t in enumerate(ranked, start=1)], len(ranked) or 1)
     data.unpersist()
     return spark.createDataFrame(rows, "rank int, num_hidden_layers int, learning_rate double, "
                                        "hidden_size int, final_rmse double, final_mae double, "
