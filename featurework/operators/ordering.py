@@ -75,8 +75,17 @@ def _value_ranges(counts: DataFrame, group_cols: Sequence[str], value: str,
         F.percentile_approx(F.col(value), probs, 10000).alias("__cuts"))
 
 
+def value_ranges(df: DataFrame) -> int:
+    """Sketch-cut ranges per group: at least 64, and twice the shuffle partitions."""
+    try:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 0
+    return max(64, min(1 << 14, 2 * n))
+
+
 def cumulative_sums(rows: DataFrame, group_cols: Sequence[str], value: str,
-                    sums: Sequence[str], n_ranges: int = 64) -> DataFrame:
+                    sums: Sequence[str], n_ranges: int | None = None) -> DataFrame:
     """Add ``__cum_<c>`` (sum of ``c`` over rows with a value <= this one in the group)
     and ``__total_<c>`` for each column ``c`` in ``sums``.
 
@@ -85,6 +94,7 @@ def cumulative_sums(rows: DataFrame, group_cols: Sequence[str], value: str,
     parallel, and each range adds the totals of the ranges before it, so no group,
     however large or skewed, is ordered by one task.
     """
+    n_ranges = value_ranges(rows) if n_ranges is None else n_ranges
     g = list(group_cols)
     added = not g
     if added:
@@ -113,7 +123,7 @@ def cumulative_sums(rows: DataFrame, group_cols: Sequence[str], value: str,
 
 
 def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], value: str,
-                      count: str, n_ranges: int = 64) -> DataFrame:
+                      count: str, n_ranges: int | None = None) -> DataFrame:
     """Add ``__cum`` (rows with a value <= this one in the group) and ``__total``."""
     out = cumulative_sums(counts, group_cols, value, [count], n_ranges)
     return out.withColumnRenamed(f"__cum_{count}", "__cum") \
