@@ -433,3 +433,58 @@ FROM o, n
 CENSUS_CSV_ROUND_TRIP_SQL = _PARSED_SQL + """
 SELECT file, line_no, age, workclass, education, occupation, hours_per_week, income_bracket FROM c
 """
+
+_OCC_BUCKET_SQL = "CAST(('0x' || substr(md5(occupation), 1, 15))::BIGINT % 100 AS INTEGER)"
+
+
+def _embedding_sql(id_sql: str, width: int = 8, seed: int = 0) -> str:
+    return (f"list_transform(range(0, {width}), lambda j: "
+            f"(('0x' || substr(md5('{seed}:' || CAST({id_sql} AS VARCHAR) || ':' || CAST(j AS VARCHAR)), 1, 15))"
+            f"::BIGINT % 2000001) / 1000000.0 - 1.0)")
+
+
+CENSUS_EMBEDDING_LOOKUP_SQL = _PARSED_SQL + f"""
+SELECT file, line_no, {_OCC_BUCKET_SQL} AS occupation_bucket,
+  {_embedding_sql(_OCC_BUCKET_SQL)} AS embedding
+FROM c
+"""
+
+
+def _assemble_sql() -> str:
+    def h100(col):
+        return f"CAST(('0x' || substr(md5({col}), 1, 15))::BIGINT % 100 AS INTEGER)"
+
+    def pos(col, values):
+        lst = "[" + ", ".join(f"'{v}'" for v in values) + "]"
+        return f"coalesce(list_position({lst}, {col}), 0)"
+
+    def crossed(parts, n):
+        text = " || ".join(f"length({p}) || ':' || {p}" for p in parts)
+        return f"(('0x' || substr(md5({text}), 1, 15))::BIGINT % {n})"
+
+    ab = f"CAST(len(list_filter({AGE_BOUNDARIES}, lambda b: b <= age)) AS VARCHAR)"
+    ids = {
+        "gender_id": pos("gender", GENDERS), "race_id": pos("race", RACES),
+        "relationship_id": pos("relationship", RELATIONSHIPS),
+        "workclass_id": pos("workclass", WORKCLASSES),
+        "occupation_bucket": h100("occupation"), "country_bucket": h100("native_country"),
+        "education_bucket": h100("education"), "marital_bucket": h100("marital_status"),
+        "age_bucket": f"len(list_filter({AGE_BOUNDARIES}, lambda b: b <= age))",
+        "cross_edu_occ": crossed(["education", "occupation"], CROSS_SIZES["cross_edu_occ"]),
+        "cross_age_race_occ": crossed([ab, "race", "occupation"], CROSS_SIZES["cross_age_race_occ"]),
+        "cross_country_occ": crossed(["native_country", "occupation"], CROSS_SIZES["cross_country_occ"]),
+    }
+    offset, idx = 0, []
+    for c in CATEGORICAL_INPUTS:
+        idx.append(f"CAST({offset} + {ids[c]} AS INTEGER)")
+        offset += WIDE_SIZES[c]
+    numbers = ", ".join(f"CAST({c} AS DOUBLE)" for c in NUMERIC)
+    return _PARSED_SQL + f"""
+SELECT file, line_no,
+  {{'size': {offset}, 'indices': [{", ".join(idx)}], 'values': [{", ".join(["1.0::DOUBLE"] * len(idx))}]}} AS wide,
+  list_concat([{numbers}], {_embedding_sql(_OCC_BUCKET_SQL)}) AS deep
+FROM c
+"""
+
+
+CENSUS_ASSEMBLE_FEATURES_SQL = _assemble_sql()
