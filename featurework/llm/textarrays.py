@@ -78,12 +78,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, the same wherever the span stands."""
-    up, down = _powers(len(text) + 1)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[: len(text)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+class SpanHashes:
+    """Sums over a byte array that give the 64-bit hash of any span of it at once."""
+
+    def __init__(self, text: np.ndarray) -> None:
+        up, self._down = _powers(len(text) + 1)
+        self._sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[: len(text)], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each span, the same wherever the span stands."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
 def shingles(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,3 +107,18 @@ def shingles(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, n
         part[left <= k] = 0
         total = total * np.uint64(_BASE) + part
     return mix(total[keep]), rows[keep]
+
+
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all items of several stretches, one after the other, and where each begins."""
+    bounds = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1]), bounds
+
+
+def distinct_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct strings among byte spans of a text, and the number of each span's string."""
+    _, first, number = np.unique(SpanHashes(text).of(starts, ends), return_index=True, return_inverse=True)
+    index, bounds = stretches(starts[first], ends[first] - starts[first])
+    strings = pa.StringArray.from_buffers(
+        len(first), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text[index]))
+    return strings, number
