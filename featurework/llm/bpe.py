@@ -269,8 +269,13 @@ class WordEncoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Names of the tokens of each row, joined by spaces, as the library does for such files."""
-        names = pc.take(self.names, ids.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), names), " ")
+        return joined(self.names, ids)
+
+
+def joined(names: pa.Array, ids: pa.Array) -> pa.Array:
+    """The names of each row's ids, joined by spaces."""
+    bounds = pc.subtract(ids.offsets, ids.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, pc.take(names, ids.flatten())), " ")
 
 
 @lru_cache(maxsize=2)
@@ -291,7 +296,8 @@ def encode(text: Column, path: str | None = None) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         return word_encoder(path).encode(texts)
 
-    return compute(text)
+    # Otherwise Spark would encode anew for each later use of the ids.
+    return compute.asNondeterministic()(text)
 
 
 def decode(ids: Column, path: str | None = None) -> Column:
@@ -305,9 +311,20 @@ def decode(ids: Column, path: str | None = None) -> Column:
     return compute(ids)
 
 
+def id_text(ids: Column) -> Column:
+    """Token ids in decimal digits, joined by spaces."""
+
+    @F.arrow_udf("string")
+    def compute(rows: pa.Array) -> pa.Array:
+        most = pc.max(rows.flatten()).as_py() or 0
+        return joined(pa.array(map(str, range(most + 1))), rows)
+
+    return compute(ids)
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the decoded text, per document."""
     docs = read_table(spark, root, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2(id_text(F.col("ids")), 256).alias("ids_sha256"),
                        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
