@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the shared folder, and samples for training."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from featurework.session import fresh_dir
 
@@ -16,3 +17,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = f"{fresh_dir(df.sparkSession, label)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, never more, chosen by the hash of their key; all rows if there are fewer.
+
+    Meant for the training rows of a classifier, which the driver then fits.  The same keys give
+    the same sample, however the rows are stored.
+    """
+    share = min(most / max(rows.select(key).count(), 1), 1.0)
+    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).limit(most)
+
+
+def fold(key: str, folds: int) -> Column:
+    """The fold of a row, 0 to ``folds`` - 1, by the CRC-32 of its key written as text; null keys are in fold 0."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))
