@@ -169,7 +169,8 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, key: str, text: str, w
                 both = np.bincount(x_row[at], np.minimum(x_weight[at], y_weight[other]), size)
                 total = np.bincount(x_row, x_weight, size) + np.bincount(y_row, y_weight, size) - both
                 likeness = both / np.maximum(total, 1e-9)
-                kept = pa.array(likeness >= least)
+                # Sums of equal parts may fall short by a rounding error.
+                kept = pa.array(likeness >= least - 1e-9)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(likeness)],
                                                  names=["a", "b", "similarity"]).filter(kept)
 
@@ -199,6 +200,16 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         key, F.when(F.col(key).isNotNull(), F.col("class_id")).alias("class_id"))
 
 
+def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each class, that with the smallest key; rows with a null key all stay.
+
+    Rows that share a key count as one document.
+    """
+    classes = near_duplicate_classes(documents, key, text)
+    first = classes.where(F.col(key) == F.col("class_id")).select(key).distinct()
+    return documents.join(first, key, "left_semi").dropDuplicates([key]).unionByName(documents.where(F.col(key).isNull()))
+
+
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every row of ``documents``."""
     return near_duplicate_classes(read_table(spark, root, "documents"))

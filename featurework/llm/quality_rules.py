@@ -68,9 +68,15 @@ def measure(text: Column) -> Column:
                 lambda words: F.struct(*[f(words).cast("long").alias(name) for name, f in values.items()]))
 
 
-def base_failed() -> Column:
-    """Too few words, or more than half of them in repeated windows."""
-    return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+def base_failed(measures: str = "") -> Column:
+    """Too few words, or more than half of them in repeated windows; ``measures`` is a prefix such as ``m.``."""
+    words = F.col(f"{measures}n_words")
+    return (words < MIN_WORDS) | (F.col(f"{measures}n_repeat_words") > MAX_REPEATED * words)
+
+
+def failed(measures: str = "") -> Column:
+    """Failure of the base rules or too many symbols for the number of words."""
+    return base_failed(measures) | (F.col(f"{measures}n_symbols") > MAX_SYMBOLS * F.col(f"{measures}n_words"))
 
 
 def host_verdicts(documents: DataFrame, host: str, failed: str) -> DataFrame:
@@ -103,8 +109,7 @@ def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", host: s
     alike.  The measures are written once, as both the host rates and the result need them.
     """
     measured = documents.select(F.col(key), F.col(host).alias("_host"), measure(F.col(text)).alias("_m"))
-    measured = measured.select(key, "_host", "_m.*").withColumn("base_failed", base_failed()).withColumn(
-        "_failed", F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words")))
+    measured = measured.select(key, "_host", "_m.*").select("*", base_failed().alias("base_failed"), failed().alias("_failed"))
     measured = written(measured, "quality-measures")
     hosts = host_verdicts(measured, "_host", "_failed").select(
         F.col("host").alias("_name"), "host_failures", "host_rejected")
@@ -112,6 +117,19 @@ def judge(documents: DataFrame, key: str = "doc_id", text: str = "text", host: s
         key, *MEASURES, "base_failed", (~F.col("_failed") & ~F.col("host_rejected")).alias("kept"), "host_failures")
 
 
+def keep_good(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The rows that ``judge`` keeps, with their own columns.
+
+    Texts are measured once for the host rates and once more for the rows, which is less work
+    than joining the texts to their verdicts.
+    """
+    measured = documents.withColumn("_m", measure(F.col(text)))
+    rejected = host_verdicts(measured.select(F.col(host).alias("_host"), failed("_m.").alias("_failed")), "_host", "_failed")
+    rejected = written(rejected.where("host_rejected").select(F.col("host").alias("_name")), "rejected-hosts")
+    kept = measured.where(~failed("_m.")).drop("_m")
+    return kept.join(rejected, F.col(host).eqNullSafe(F.col("_name")), "left_anti")
+
+
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict for every row of ``documents``."""
     return judge(read_table(spark, root, "documents"))

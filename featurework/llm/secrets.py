@@ -140,6 +140,11 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
 
 
+def masked(text: Column) -> Column:
+    """The text with all its secrets replaced."""
+    return bind(secret_spans(text), lambda spans: redact(text, spans))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts of known secrets, a digest of their places, and all secrets found, per document."""
     found = read_table(spark, root, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
