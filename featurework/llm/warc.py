@@ -38,23 +38,20 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
            "payload binary")
 
 
-def first_copies(pages: DataFrame, key: str, body: str) -> DataFrame:
-    """Adds ``first_id``: the smallest key with the same payload, for payloads of some length that repeat.
+def references(pages: DataFrame) -> DataFrame:
+    """(page_id, first_id) of pages whose payload, if not short, is also that of a smaller key.
 
-    Only digests are compared and counted; a payload that fills much of the table is reduced to
-    one row before the join.
+    Only digests are compared, so no payload moves; one that fills much of the table is reduced to
+    a row before the join.
     """
-    digest = F.sha2(F.col(body), 256)
-    long = F.octet_length(body) >= MIN_SHARED
-    repeated = (pages.where(long).groupBy(digest.alias("_digest")).agg(
-        F.min(key).alias("first_id"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    return (pages.withColumn("_key", F.when(long, digest))
-            .join(repeated, F.col("_key") == F.col("_digest"), "left").drop("_key", "_digest"))
+    digests = pages.where(F.octet_length("body") >= MIN_SHARED).select("page_id", F.sha2("body", 256).alias("digest"))
+    repeated = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    return digests.join(repeated, "digest").where("page_id != first_id").select("page_id", "first_id").distinct()
 
 
 def _record(page_id: int | None, url: str | None, body: bytes, first: int | None) -> bytes:
     """One WARC record; a reference has the payload's digest and length but not the payload."""
-    revisit = first is not None and first != page_id
+    revisit = first is not None
     block = b"" if revisit else body
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
@@ -107,20 +104,29 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """
     rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"),
                         F.coalesce(F.encode(F.col(body), "UTF-8"), F.lit(b"")).alias("body"))
-    rows = first_copies(rows, "page_id", "body")
     shards = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(shards, "page_id").sortWithinPartitions("page_id", "url", "body")
+    # A reference travels as a row of its own and stands before its page, so payloads move once.
+    notes = references(rows).select("page_id", F.lit(None).cast("string").alias("url"),
+                                    F.lit(None).cast("binary").alias("body"), "first_id")
+    rows = rows.withColumn("first_id", F.lit(None).cast("long")).unionByName(notes)
+    rows = rows.repartitionByRange(shards, "page_id").sortWithinPartitions(
+        "page_id", F.col("first_id").desc_nulls_last(), "url", "body")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, number, file, done = TaskContext.get().partitionId(), 0, None, []
+        noted, first = None, None
         for batch in batches:
-            for page_id, address, payload, first in zip(
+            for page_id, address, payload, reference in zip(
                     batch.page_id.astype("Int64"), batch.url, batch.body, batch.first_id.astype("Int64")):
+                if reference is not pd.NA:
+                    noted, first = page_id, reference
+                    continue
                 if file is None:
                     file = _File(folder, f"pages-{shard:06d}-{number:04d}.warc.gz")
                     number += 1
-                file.add(_record(None if page_id is pd.NA else page_id, address, bytes(payload),
-                                 None if first is pd.NA else first))
+                known = page_id is not pd.NA
+                file.add(_record(page_id if known else None, address, bytes(payload),
+                                 first if known and page_id == noted else None))
                 if file.size >= file_bytes:
                     done.append(file.commit())
                     file = None
@@ -179,7 +185,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         rows, size = [], 0
             yield _frame(rows)
 
-    files = manifest.select("file").repartition("file")
+    # A number keeps Spark from gathering the short list of names in one task.
+    files = manifest.select("file").repartition(max(manifest.count(), 1), "file")
     return files.mapInPandas(read, RECORDS)
 
 
