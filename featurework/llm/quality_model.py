@@ -24,7 +24,7 @@ from featurework.session import read_table
 
 BUCKETS, FACTORS = 1 << 16, 8
 #: Most labelled rows that the model is fitted on.
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 3000
 #: Score from which a document counts as good.
 GOOD = 0.3
 
@@ -64,7 +64,15 @@ def features(texts: pa.Array) -> Batch:
     repeated = per_text(same, bounds) / np.maximum(counts, 1)
     length = per_text(ends - starts, bounds) / np.maximum(counts, 1)
     numbers = np.column_stack([*shares, repeated, length, np.log1p(counts), np.log1p(sizes)])
-    return Batch((hashes >> np.uint64(48)).astype(np.int64), bounds[:-1], counts, numbers)
+    return Batch((hashes >> np.uint64(48)).astype(np.uint16), bounds[:-1], counts, numbers)
+
+
+def joined_features(texts: pa.Array) -> Batch:
+    """Features of many texts, computed a few at a time to keep memory low."""
+    parts = [features(texts.slice(a, b - a)) for a, b in row_slices(texts, 1 << 20)]
+    counts = np.concatenate([x.counts for x in parts])
+    return Batch(np.concatenate([x.words for x in parts]), np.cumsum(counts) - counts, counts,
+                 np.vstack([x.numbers for x in parts]))
 
 
 class FactorisationMachine:
@@ -99,8 +107,8 @@ class FactorisationMachine:
         total = self.parts["bias"] + weight + 0.5 * (vectors ** 2 - squares).sum(axis=1)
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 6, rows: int = 64, rate: float = 0.02) -> None:
-        whole = features(texts)
+    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 4, rows: int = 64, rate: float = 0.02) -> None:
+        whole = joined_features(texts)
         self.middle, self.spread = whole.numbers.mean(axis=0), whole.numbers.std(axis=0) + 1e-6
         width = whole.numbers.shape[1]
         self.parts["numbers"] = np.hstack([np.zeros((width, 1)), self.random.normal(0, 0.05, (width, FACTORS))])
