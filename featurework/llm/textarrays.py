@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def row_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def row_slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column whose texts hold about ``max_bytes`` together.
 
     A longer text is a range of its own, so memory follows the longest text.
