@@ -57,8 +57,10 @@ def ranked(arr: Column, n: int) -> Column:
 
 def number_text(c: Column) -> Column:
     """Shortest decimal text of a double that reads back as the same value."""
-    s = c.cast("string")
-    return s
+    text = c.cast("string")
+    # Very small and very large numbers come with an exponent; their digits are written out.
+    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def reply_text(labels: str = "labels", logos: str = "logos", faces: str = "faces") -> Column:

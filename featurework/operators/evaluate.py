@@ -91,7 +91,7 @@ def roc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.select(
         *by,
         F.when(ok, F.col("__area") / (F.col("__P") * F.col("__N"))).alias("auc"),
-        F.when(ok, F.coalesce(F.col("__ap"), F.lit(0.0)) / F.col("__P")).alias("pr_auc"),
+        F.when(F.col("__P") > 0, F.coalesce(F.col("__ap"), F.lit(0.0)) / F.col("__P")).alias("pr_auc"),
         n.cast("long").alias("n"), (F.col("__P") / n).alias("mean_label"),
         (F.col("__sw") / n).alias("mean_score"))
 

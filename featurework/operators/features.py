@@ -256,7 +256,7 @@ class FittedTransform:
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"zscore": self.zscore.to_json() if self.zscore else None,
                 "quantiles": self.quantiles.to_json() if self.quantiles else None,
-                "extra": self.extra}
+                "vocabulary": self.vocabulary is not None, "extra": self.extra}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/transform")
         if self.vocabulary:
@@ -265,11 +265,7 @@ class FittedTransform:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedTransform":
         meta = json.loads(spark.read.text(f"{path}/transform").first()[0])
-        vocab = None
-        try:
-            vocab = VocabularyModel.load(spark, f"{path}/vocabulary")
-        except Exception:  # no vocabulary was fitted
-            vocab = None
+        vocab = VocabularyModel.load(spark, f"{path}/vocabulary") if meta["vocabulary"] else None
         return cls(ZScoreModel.from_json(meta["zscore"]) if meta["zscore"] else None, vocab,
                    QuantileModel.from_json(meta["quantiles"]) if meta["quantiles"] else None,
                    meta.get("extra") or {})

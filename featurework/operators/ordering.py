@@ -9,6 +9,7 @@ of one row per range.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,7 +160,8 @@ def fraction_cut(values: DataFrame, group_cols: Sequence[str], value: str,
     counts = values.where(F.col(value).isNotNull()).groupBy(*g, value) \
         .agg(F.count(F.lit(1)).alias("__c"))
     cum = cumulative_counts(counts, g, value, "__c")
-    target = F.greatest(F.ceil(F.col("__total") * F.lit(float(fraction))), F.lit(1))
+    # In decimal digits, as 100 * 0.55 is a little more than 55 in binary ones.
+    target = F.greatest(F.ceil(F.col("__total").cast("decimal(19,0)") * F.lit(Decimal(str(fraction)))), F.lit(1))
     return cum.where((F.col("__cum") >= target) & (F.col("__cum") - F.col("__c") < target)) \
         .select(*g, F.col(value).alias("cut"))
 

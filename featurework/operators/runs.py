@@ -23,6 +23,12 @@ def parse_history(c) -> Column:
     return F.from_json(x, HISTORY_TYPE, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
 
 
+def param_rows(df: DataFrame, key: str, params: str) -> DataFrame:
+    """(key, param, value): one row per number in a JSON parameter set; none if it does not parse."""
+    parsed = F.from_json(F.col(params), "map<string,double>", {"allowNonNumericNumbers": "true"})
+    return df.select(key, F.explode(parsed).alias("param", "value"))
+
+
 def metric(history: Column, name: str) -> Column:
     """The per-epoch array of one metric, null when absent."""
     return F.try_element_at(history, F.lit(name))

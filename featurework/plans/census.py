@@ -77,6 +77,12 @@ def census_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def census_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each file could not be decoded, by reason."""
+    _, bad = decoded(spark, root)
+    return bad.groupBy("file", "reason").agg(F.count("*").alias("lines"))
+
+
 # ---------------------------------------------------------------------------------
 # Encodings
 
@@ -306,8 +312,9 @@ def census_wide_deep_train_score(spark: SparkSession, root: str) -> DataFrame:
                            (F.col("probability") >= 0.5).cast("int").alias("predicted_class"))
     result.write.mode("overwrite").parquet(f"{out}/scores")
     result = spark.read.parquet(f"{out}/scores")
+    accuracy = result.agg(F.avg((F.col("predicted_class") == F.col("label")).cast("double"))).first()[0]
     quality = ev.binary_metrics(result, "label", "probability").select(
-        "rows", "auc", F.lit(None).cast("double").alias("accuracy"))
+        "rows", "auc", F.lit(accuracy).cast("double").alias("accuracy"))
     quality.write.mode("overwrite").parquet(f"{out}/quality")
     return result
 
@@ -395,6 +402,8 @@ SELECT file, line_no, line,
 FROM f WHERE len(p) <> 15 OR NOT ({_NUMBERS_OK_SQL})
 """
 
+CENSUS_QUARANTINE_COUNTS_SQL = f"SELECT file, reason, count(*) AS lines FROM ({CENSUS_QUARANTINE_SQL}) GROUP BY ALL"
+
 CENSUS_ONE_HOT_SQL = f"""
 WITH ids AS ({CENSUS_VOCAB_INDEX_SQL})
 SELECT file, line_no,

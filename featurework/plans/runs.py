@@ -30,6 +30,11 @@ def run_history_rows(spark: SparkSession, root: str) -> DataFrame:
     return rn.history_rows(df, "run_id", "history")
 
 
+def run_param_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Long rows (run, param, value) of the parameters each run was trained with."""
+    return rn.param_rows(runs(spark, root), "run_id", "params")
+
+
 def run_best_checkpoint(spark: SparkSession, root: str, patience: int = 5) -> DataFrame:
     """Per run, the epoch of least validation loss and the early-stopping epoch."""
     h = rn.parse_history("history")
@@ -129,6 +134,12 @@ SELECT b.run_id, CAST(min(i.ep) FILTER (WHERE i.x = b.best) AS INTEGER) AS best_
 FROM b JOIN i USING (run_id) WHERE b.best IS NOT NULL GROUP BY b.run_id, b.best, b.n
 """
 
+RUN_PARAM_ROWS_SQL = """
+WITH p AS (SELECT run_id, CAST(params AS JSON) AS j FROM runs WHERE json_valid(params)),
+k AS (SELECT run_id, j, unnest(json_keys(j)) AS param FROM p)
+SELECT run_id, param, CAST(json_extract(j, '$."' || param || '"') AS DOUBLE) AS value FROM k
+"""
+
 RUN_HISTORY_ROWS_SQL = _RUNS_JSON_SQL + """,
 k AS (SELECT run_id, hj, unnest(json_keys(hj)) AS metric FROM j WHERE hj IS NOT NULL),
 a AS (SELECT run_id, metric, CAST(json_extract(hj, '$."' || metric || '"') AS DOUBLE[]) AS v FROM k),

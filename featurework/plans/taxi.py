@@ -61,6 +61,12 @@ def trip_extract(spark: SparkSession, root: str, stage: str = "train", ts1=None,
     return pp.extract_trips(trips(spark, root), stage, ts1, ts2)
 
 
+def trip_extract_eval_bounds(spark: SparkSession, root: str, ts1: str = "2024-02-01 00:00:00",
+                             ts2: str = "2024-03-01 00:00:00") -> DataFrame:
+    """The evaluation extract of one month: split, required latitude and both time bounds together."""
+    return trip_extract(spark, root, "eval", ts1, ts2)
+
+
 def trip_time_window(spark: SparkSession, root: str, ts1=None, ts2=None) -> DataFrame:
     """Trips starting strictly between ts1 and ts2 in whole seconds (both needed)."""
     return pp.between_times(trips(spark, root), "trip_start_timestamp", ts1, ts2) \
@@ -423,6 +429,10 @@ SELECT CAST(pickup_community_area AS VARCHAR) AS pickup_community_area,
 FROM trips WHERE pickup_latitude IS NOT NULL AND {_H.format(x='unique_key')} % 3 <> 0
 """
 
+TRIP_EXTRACT_EVAL_BOUNDS_SQL = TRIP_EXTRACT_SQL.replace("% 3 <> 0", """% 3 = 0
+  AND floor(epoch(trip_start_timestamp)) > epoch(TIMESTAMP '2024-02-01')
+  AND floor(epoch(trip_start_timestamp)) < epoch(TIMESTAMP '2024-03-01')""")
+
 TRIP_HASH_SPLIT_SQL = f"""
 SELECT unique_key, CAST({_H.format(x='unique_key')} % 3 AS INTEGER) AS bucket,
   CASE WHEN {_H.format(x='unique_key')} % 3 = 0 THEN 'eval' ELSE 'train' END AS split FROM trips
@@ -544,7 +554,7 @@ a AS (
   SELECT model_version,
     CASE WHEN sum(pos) > 0 AND sum(neg) > 0
          THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc,
-    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+    CASE WHEN sum(pos) > 0
          THEN sum(CASE WHEN pos > 0 THEN pos * tp / (tp + fp) ELSE 0 END) / sum(pos) END AS pr_auc
   FROM r GROUP BY model_version),
 l AS (
