@@ -223,9 +223,9 @@ def one_hot(c, n: int) -> Column:
 def embed(df: DataFrame, id_col: str, table: DataFrame, out: str, width: int) -> DataFrame:
     """Attach the vector of ``table`` (id, vector) for each id; zeros when absent.
 
-    ``table`` has one row per id of a bounded id space, so it is broadcast.
+    Spark broadcasts ``table`` if it is small enough, and shuffles both sides otherwise.
     """
-    t = F.broadcast(table.select(F.col("id").alias("__eid"), F.col("vector").alias("__vec")))
+    t = table.select(F.col("id").alias("__eid"), F.col("vector").alias("__vec"))
     zeros = F.array_repeat(F.lit(0.0), width)
     return df.join(t, df[id_col] == t["__eid"], "left") \
         .withColumn(out, F.coalesce(F.col("__vec"), zeros)).drop("__eid", "__vec")

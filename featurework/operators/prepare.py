@@ -108,14 +108,6 @@ def ratio_label(num, den, ratio: float = 0.2) -> Column:
         .otherwise((n > d * F.lit(ratio)).cast("int")).cast("int")
 
 
-def select_features(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
-                    include: Sequence[str] | None = None,
-                    exclude: Sequence[str] = ()) -> DataFrame:
-    """Keep ``keep`` columns, then ``columns`` that are included and not excluded."""
-    feats = [c for c in columns if (include is None or c in include) and c not in exclude]
-    return df.select(*keep, *feats)
-
-
 ROLE_META = "role"
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from featurework.operators.reports import top_per_group
 
 HISTORY_TYPE = "map<string,array<double>>"
-PARAMS_TYPE = "struct<num_hidden_layers:int,learning_rate:double,hidden_size:int>"
 
 
 def parse_history(c) -> Column:

@@ -398,6 +398,25 @@ MODEL_NUMERIC = ["ts", "euclidean", "prcp", "max", "min", "temp", "dewp", "start
 MODEL_CATEGORICAL = ["day_of_week_id", "start_station_num", "end_station_num"]
 
 
+#: Columns of the examples whose ids the models read under another name.
+MODEL_NAMES = {"day_of_week": "day_of_week_id", "start_station_id": "start_station_num",
+               "end_station_id": "end_station_num"}
+
+
+def chosen_inputs(include=None, exclude=()) -> tuple[list[str], list[str]]:
+    """Numeric and categorical model inputs left by lists of example columns.
+
+    Names that are not feature columns of the examples are an error, as a misspelt one would
+    otherwise change nothing.
+    """
+    known = [*MODEL_NUMERIC, *MODEL_NAMES]
+    unknown = sorted({*(include or ()), *exclude} - {*known})
+    if unknown:
+        raise ValueError(f"no such feature columns: {', '.join(unknown)}; there are {', '.join(known)}")
+    left = {MODEL_NAMES.get(c, c) for c in known if (include is None or c in include) and c not in exclude}
+    return [c for c in MODEL_NUMERIC if c in left], [c for c in MODEL_CATEGORICAL if c in left]
+
+
 def model_inputs(df: DataFrame, keep=()) -> DataFrame:
     """Numbers with missing values as 0.0 (as in the files) and integer category ids."""
     return df.select(
@@ -508,11 +527,13 @@ def rental_random_search(spark: SparkSession, root: str, max_trials: int = 20, r
 
 def rental_auto_train(spark: SparkSession, root: str, objective: str = "mae", budget: int = 10,
                       include=None, exclude=()) -> DataFrame:
-    """Trials of automatic model choice; the chosen model is saved."""
+    """Trials of automatic model choice; the chosen model is saved.
+
+    ``include`` and ``exclude`` take feature columns by their names in the examples.
+    """
     from featurework.operators import models as ml
     data = model_inputs(examples(spark, root))
-    numeric = [c for c in MODEL_NUMERIC if (include is None or c in include) and c not in exclude]
-    cats = [c for c in MODEL_CATEGORICAL if (include is None or c in include) and c not in exclude]
+    numeric, cats = chosen_inputs(include, exclude)
     trials, model = ml.auto_train(data.where(F.col("split") == "train"),
                                   data.where(F.col("split") == "eval"), numeric, cats, "duration",
                                   budget, objective)

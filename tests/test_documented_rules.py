@@ -1,8 +1,10 @@
 """Results that the documented rules fix, on small made-up rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from featurework.operators import annotations, evaluate, features, ordering, profile, runs, tensors
+from featurework.plans import rentals
 
 
 def test_fraction_cut_counts_exactly(spark):
@@ -53,3 +55,18 @@ def test_parameter_sets_become_rows(spark):
     rows = spark.createDataFrame([("a", '{"hidden_size": 8, "rate": 0.5}'), ("b", None), ("c", '{"hidden'), ("d", "{}")],
                                  "run_id string, params string")
     assert sorted(map(tuple, runs.param_rows(rows, "run_id", "params").collect())) == [("a", "hidden_size", 8.0), ("a", "rate", 0.5)]
+
+
+def test_feature_lists_take_example_columns():
+    numeric, categorical = rentals.chosen_inputs(exclude=["day_of_week", "temp"])
+    assert "temp" not in numeric and categorical == ["start_station_num", "end_station_num"]
+    assert rentals.chosen_inputs(include=["euclidean", "end_station_id"]) == (["euclidean"], ["end_station_num"])
+    with pytest.raises(ValueError, match="wekday"):
+        rentals.chosen_inputs(exclude=["wekday"])
+
+
+def test_embedding_of_unknown_ids_is_zero(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])], "id int, vector array<double>")
+    rows = spark.createDataFrame([(1,), (7,), (None,)], "k int")
+    got = features.embed(rows, "k", table, "v", 2).collect()
+    assert {x.k: x.v for x in got} == {1: [3.0, 4.0], 7: [0.0, 0.0], None: [0.0, 0.0]}
