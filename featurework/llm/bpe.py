@@ -16,6 +16,7 @@ import json
 import os
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurework.llm.textarrays import SpanHashes, distinct_spans, flat, mix, row_slices, stretches, word_spans
 from featurework.session import read_table
@@ -322,9 +324,30 @@ def id_text(ids: Column) -> Column:
     return compute(ids)
 
 
+def round_trip(documents: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
+    """(key, ids, digits, decoded): token ids of each text, as numbers and in digits, and the text made from them.
+
+    All of it comes from one pass over a few texts at a time, which keeps the workers small.
+    """
+    path = vocabulary_path(path)
+    schema = T.StructType([T.StructField(key, documents.schema[key].dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("digits", T.StringType()), T.StructField("decoded", T.StringType())])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(path)
+        numbers = pa.array(map(str, range(len(encoder.names))))
+        for batch in batches:
+            for begin, end in row_slices(batch.column(1)):
+                part = batch.slice(begin, end - begin)
+                ids = encoder.encode(part.column(1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), ids, joined(numbers, ids), encoder.decode(ids)], names=schema.names)
+
+    return documents.select(key, text).mapInArrow(compute, schema)
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the decoded text, per document."""
-    docs = read_table(spark, root, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(id_text(F.col("ids")), 256).alias("ids_sha256"),
-                       F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    tokens = round_trip(read_table(spark, root, "documents"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("digits", 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
