@@ -112,6 +112,9 @@ def test_tokens_equal_those_of_the_library(spark, library):
         want = library.encode([*TEXTS, ""][x.doc_id], add_special_tokens=False).ids
         assert x.ids == want and x.back == library.decode(want, skip_special_tokens=False)
         assert x.digits == " ".join(map(str, want))
+    whole = bpe.round_trip(frame(spark, [*TEXTS, None]).withColumn("ids", F.lit("own")))
+    assert sorted(map(tuple, whole.collect())) == sorted(
+        map(tuple, table.select("doc_id", "ids", bpe.id_text(F.col("ids")), bpe.decode(F.col("ids"))).collect()))
 
 
 def test_every_token_is_packed_once(spark, library):
