@@ -15,21 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurework.functions.hashing import range_bucket
+from featurework.session import written
 
 DEFAULT_RANGE_BITS = 10  # 1024 ranges per group
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where a null key matches a null key (group keys may be null)."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
-
-
 def range_bits(df: DataFrame) -> int:
     """Hash-range bits for a session: at least 1024 ranges, and at least twice as many
     ranges as shuffle partitions, so every task of a large cluster gets several."""
@@ -51,82 +41,57 @@ def ordered_index(df: DataFrame, hash_col: str, tiebreak: Sequence[str] = (),
     """
     bits = range_bits(df) if bits is None else bits
     parts = list(partition_by)
-    rb = "__range"
-    with_range = df.withColumn(rb, range_bucket(F.col(hash_col), bits))
+    # One key for group and range.  It is never null, so null groups join as others do, and
+    # the join reuses the window's partitioning: rows are shuffled once.
+    keyed = df.withColumn("__key", F.struct(*parts, range_bucket(F.col(hash_col), bits).alias("__range")))
     local = F.row_number().over(
-        Window.partitionBy(*parts, rb).orderBy(F.col(hash_col), *[F.col(c) for c in tiebreak])) - 1
-    numbered = with_range.withColumn("__local", local)
-    sizes = with_range.groupBy(*parts, rb).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.partitionBy(*parts).orderBy(rb)
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("__n")
-    # One row per group and range: at most 2**bits rows per group.
-    joined = _join_keys(numbered, offsets, [*parts, rb])
-    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("bigint")) \
-        .drop(rb, "__local", "__offset")
-
-
-def _value_ranges(counts: DataFrame, group_cols: Sequence[str], value: str,
-                  n_ranges: int) -> DataFrame:
-    """Per group, approximate cut points of the distinct values (a quantile sketch)."""
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    return counts.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(value), probs, 10000).alias("__cuts"))
-
-
-def value_ranges(df: DataFrame) -> int:
-    """Sketch-cut ranges per group: at least 64, and twice the shuffle partitions."""
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = 0
-    return max(64, min(1 << 14, 2 * n))
+        Window.partitionBy("__key").orderBy(F.col(hash_col), *[F.col(c) for c in tiebreak])) - 1
+    # At most 2**bits rows per group.
+    offsets = keyed.groupBy("__key").agg(F.count(F.lit(1)).alias("__n")) \
+        .select("__key", _before(F.col("__n"), "__key", parts).alias("__offset"))
+    return keyed.withColumn("__local", local).join(offsets, "__key") \
+        .withColumn(out, (F.col("__offset") + F.col("__local")).cast("bigint")) \
+        .drop("__key", "__local", "__offset")
+
+
+def _before(amount: Column, key: str, parts: Sequence[str]) -> Column:
+    """Sum of ``amount`` over the earlier ranges of a group; ``key`` holds the group's columns and ``__range``."""
+    earlier = Window.partitionBy(*[F.col(key)[p] for p in parts]).orderBy(F.col(key)["__range"]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
 def cumulative_sums(rows: DataFrame, group_cols: Sequence[str], value: str,
-                    sums: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+                    sums: Sequence[str]) -> DataFrame:
     """Add ``__cum_<c>`` (sum of ``c`` over rows with a value <= this one in the group)
     and ``__total_<c>`` for each column ``c`` in ``sums``.
 
-    ``rows`` holds one row per group and distinct value.  Values are cut into
-    ``n_ranges`` ranges by a quantile sketch, running sums are taken per range in
-    parallel, and each range adds the totals of the ranges before it, so no group,
-    however large or skewed, is ordered by one task.
+    ``rows`` holds one row per group and distinct value.  They are sorted into ranges of
+    (group, value) and written once to the shared folder, so what made them runs once.
+    Running sums are taken per range in parallel, and each range adds the totals of its
+    group's earlier ranges, so no group, however large, is ordered by one task.
     """
-    n_ranges = value_ranges(rows) if n_ranges is None else n_ranges
     g = list(group_cols)
-    added = not g
-    if added:
-        rows, g = rows.withColumn("__one", F.lit(0)), ["__one"]
-    cuts = _value_ranges(rows, g, value, n_ranges)
-    # One row of cut points per group; Spark broadcasts it when the group count is small.
-    ranged = _join_keys(rows, cuts, g)
-    ranged = ranged.withColumn(
-        "__rng", F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(value)))).drop("__cuts")
-    frame = Window.partitionBy(*g, "__rng").orderBy(value) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for c in sums:
-        ranged = ranged.withColumn(f"__local_{c}", F.sum(c).over(frame))
-    totals = ranged.groupBy(*g, "__rng").agg(*[F.sum(c).alias(f"__rs_{c}") for c in sums])
-    before = Window.partitionBy(*g).orderBy("__rng").rowsBetween(Window.unboundedPreceding, -1)
-    for c in sums:
-        totals = totals.withColumn(f"__off_{c}", F.coalesce(F.sum(f"__rs_{c}").over(before), F.lit(0))) \
-            .withColumn(f"__total_{c}", F.sum(f"__rs_{c}").over(Window.partitionBy(*g)))
-    totals = totals.drop(*[f"__rs_{c}" for c in sums])
-    out = _join_keys(ranged, totals, [*g, "__rng"])
-    for c in sums:
-        out = out.withColumn(f"__cum_{c}", F.col(f"__off_{c}") + F.col(f"__local_{c}")) \
-            .drop(f"__off_{c}", f"__local_{c}")
-    out = out.drop("__rng")
-    return out.drop("__one") if added else out
+    ranged = written(rows.repartitionByRange(*g, value).withColumn("__range", F.spark_partition_id()),
+                     "running-sums")
+    keyed = ranged.withColumn("__key", F.struct(*g, "__range")).drop("__range")
+    # At most one row per group and one per range.
+    totals = keyed.groupBy("__key").agg(*[F.sum(c).alias(c) for c in sums])
+    group = Window.partitionBy(*[F.col("__key")[c] for c in g])
+    totals = totals.select(
+        "__key", *[_before(F.col(c), "__key", g).alias(f"__off_{c}") for c in sums],
+        *[F.sum(c).over(group).alias(f"__total_{c}") for c in sums])
+    so_far = Window.partitionBy("__key").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed.select("*", *[F.sum(c).over(so_far).alias(f"__local_{c}") for c in sums])
+    return local.join(totals, "__key").select(
+        *rows.columns, *[(F.col(f"__off_{c}") + F.col(f"__local_{c}")).alias(f"__cum_{c}") for c in sums],
+        *[f"__total_{c}" for c in sums])
 
 
 def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], value: str,
-                      count: str, n_ranges: int | None = None) -> DataFrame:
+                      count: str) -> DataFrame:
     """Add ``__cum`` (rows with a value <= this one in the group) and ``__total``."""
-    out = cumulative_sums(counts, group_cols, value, [count], n_ranges)
+    out = cumulative_sums(counts, group_cols, value, [count])
     return out.withColumnRenamed(f"__cum_{count}", "__cum") \
         .withColumnRenamed(f"__total_{count}", "__total")
 

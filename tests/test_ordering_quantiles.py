@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from featurework.functions.hashing import h_seeded
-from featurework.operators.ordering import exact_quantiles, ordered_index
+from featurework.operators.ordering import cumulative_sums, exact_quantiles, ordered_index
 
 
 def test_ordered_index_is_a_gapless_global_order(spark):
@@ -44,8 +44,26 @@ def test_ordered_index_with_one_hot_group(spark):
 
 
 def test_cumulative_sums_keep_null_groups(spark):
-    from featurework.operators.ordering import cumulative_sums
     rows = [(None, 1.0, 1), (None, 2.0, 2), ("a", 1.0, 5)]
     df = spark.createDataFrame(rows, "g string, v double, c long")
     got = {(r["g"], r["v"]): r["__cum_c"] for r in cumulative_sums(df, ["g"], "v", ["c"]).collect()}
     assert got == {(None, 1.0): 1, (None, 2.0): 3, ("a", 1.0): 5}
+
+
+def test_cumulative_sums_with_one_dominant_group(spark):
+    rows = [("hot" if i % 20 else None, float(i * 7919 % 5003), i % 5) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    got = {(r["g"], r["v"]): (r["__cum_c"], r["__total_c"]) for r in cumulative_sums(df, ["g"], "v", ["c"]).collect()}
+    sums, expected = {}, {}
+    for g, v, c in sorted(rows, key=lambda r: r[1]):
+        sums[g] = sums.get(g, 0) + c
+        expected[g, v] = sums[g]
+    assert got == {(g, v): (cum, sums[g]) for (g, v), cum in expected.items()}
+
+
+def test_row_numbers_shuffle_whole_rows_once(spark):
+    df = spark.range(1000).select("id", F.lit("payload").alias("payload"), h_seeded(3, "id").alias("hv"))
+    indexed = ordered_index(df, "hv", ["id"])
+    plan = indexed._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(__key" in line]
+    assert len(exchanges) <= 3  # the rows; the sizes of the ranges, and their offsets unless broadcast
