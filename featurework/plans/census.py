@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +22,7 @@ from featurework.operators import evaluate as ev
 from featurework.operators import features as fx
 from featurework.operators import models as ml
 from featurework.operators.ordering import ordered_index
-from featurework.session import fresh_dir, read_table
+from featurework.session import fresh_dir, read_table, written
 from featurework.sources.csv import decode_lines, read_csv, write_csv
 
 # Fields of a census line in order, with their types.
@@ -172,21 +175,19 @@ def encoded(df: DataFrame) -> DataFrame:
         hash_bucket("native_country", HASH_BUCKETS).alias("country_bucket"),
         hash_bucket("education", HASH_BUCKETS).alias("education_bucket"),
         hash_bucket("marital_status", HASH_BUCKETS).alias("marital_bucket"),
-        age_bucket().alias("age_bucket"), *crosses(df),
-        *[cross(parts, MODEL_CROSS_BUCKETS).alias(f"m_{name}") for name, parts in
-          (("cross_edu_occ", [F.col("education"), F.col("occupation")]),
-           ("cross_age_race_occ", [age_bucket().cast("string"), F.col("race"), F.col("occupation")]),
-           ("cross_country_occ", [F.col("native_country"), F.col("occupation")]))])
+        age_bucket().alias("age_bucket"), *crosses(df))
 
 
-CATEGORICAL_INPUTS = ["gender_id", "race_id", "relationship_id", "workclass_id",
-                      "occupation_bucket", "country_bucket", "education_bucket", "marital_bucket",
-                      "age_bucket", "cross_edu_occ", "cross_age_race_occ", "cross_country_occ"]
-# The classifier reads the crosses hashed into this many buckets: every optimiser step
-# aggregates a dense gradient as wide as the feature space, so a 10**6-wide cross would
-# cost a million doubles per task per iteration.
-MODEL_CROSS_BUCKETS = 4096
-MODEL_INPUTS = [c if not c.startswith("cross_") else f"m_{c}" for c in CATEGORICAL_INPUTS]
+class CensusEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Model inputs from parsed census rows, as the first stage of a saved model."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return encoded(dataset)
+
+
+ID_INPUTS = ["gender_id", "race_id", "relationship_id", "workclass_id", "occupation_bucket",
+             "country_bucket", "education_bucket", "marital_bucket", "age_bucket"]
+CATEGORICAL_INPUTS = [*ID_INPUTS, *CROSS_SIZES]
 
 
 # Width of each categorical input in the wide vector (ids are shifted by one).
@@ -268,41 +269,42 @@ def census_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_fixed_model(spark: SparkSession, path: str) -> None:
+    """The fixed weights, and the transform from parsed rows to the vector they apply to."""
+    inputs = [c for c in FIXED_WEIGHTS if c != "intercept"]
+    PipelineModel([VectorAssembler(inputCols=inputs, outputCol="features")]).write().save(f"{path}/transform")
     spark.createDataFrame([(json.dumps(FIXED_WEIGHTS),)], "weights string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.text(f"{path}/weights")
 
 
-def load_fixed_model(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()[0])
+def load_fixed_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+    return PipelineModel.load(f"{path}/transform"), json.loads(spark.read.text(f"{path}/weights").first()[0])
 
 
 def census_batch_score(spark: SparkSession, root: str) -> DataFrame:
-    """Class id, logit and probabilities from a saved logistic model with fixed weights."""
+    """Class id, logit and probabilities from a saved transform and logistic model."""
     path = fresh_dir(spark, "census-fixed-model")
     save_fixed_model(spark, path)
-    w = load_fixed_model(spark, path)
-    df = parsed(spark, root)
-    logit = F.lit(w["intercept"])
-    for c, v in w.items():
-        if c != "intercept":
-            logit = logit + F.lit(v) * F.col(c).cast("double")
+    transform, weights = load_fixed_model(spark, path)
+    df = transform.transform(parsed(spark, root)).withColumn("features", vector_to_array("features"))
+    logit = F.lit(weights["intercept"])
+    for i, c in enumerate(transform.stages[-1].getInputCols()):
+        logit = logit + F.lit(weights[c]) * F.col("features")[i]
     p = 1 / (1 + F.exp(-logit))
     return df.select("file", "line_no", F.when(p > 0.5, 1).otherwise(0).alias("class_id"),
                      logit.alias("logit"), F.array(1 - p, p).alias("probabilities"))
 
 
 def _train_eval(spark: SparkSession, root: str):
-    quarantine_dir = fresh_dir(spark, "census-train")
+    out = fresh_dir(spark, "census-train")
     good, bad = decoded(spark, root)
-    bad.write.mode("overwrite").parquet(f"{quarantine_dir}/quarantine")
-    enc = encoded(good)
-    train = enc.where(F.col("file").endswith(TRAIN_SUFFIX))
-    evals = enc.where(F.col("file").endswith(EVAL_SUFFIX))
-    model = ml.train_classifier(train, NUMERIC, MODEL_INPUTS, "label", max_iter=50)
-    model.write().overwrite().save(f"{quarantine_dir}/model")
-    scored = PipelineModel.load(f"{quarantine_dir}/model").transform(evals) \
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    good = written(good, "census-rows")
+    model = ml.train_wide_deep(good.where(F.col("file").endswith(TRAIN_SUFFIX)), NUMERIC, ID_INPUTS,
+                               list(CROSS_SIZES), "label", encoder=CensusEncoder())
+    model.write().overwrite().save(f"{out}/model")
+    scored = PipelineModel.load(f"{out}/model").transform(good.where(F.col("file").endswith(EVAL_SUFFIX))) \
         .withColumn("probability", ml.probability_of_one("probability"))
-    return scored, quarantine_dir
+    return scored, out
 
 
 def census_wide_deep_train_score(spark: SparkSession, root: str) -> DataFrame:
