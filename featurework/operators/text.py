@@ -2,14 +2,15 @@
 
 The vocabulary is counted per distinct word (a word repeated a million times is one
 row carrying its count), pieces are exploded from distinct words only, and the top
-pieces are a bounded top-k.  Encoding runs greedy longest-match once per distinct
-word in an Arrow-batched UDF with the bounded vocabulary broadcast to executors, and
-the per-word ids are joined back onto each text's word positions.
+pieces are a bounded top-k.  Encoding runs greedy longest-match over whole texts in an
+Arrow-batched UDF, with the bounded vocabulary broadcast to executors, so no word is
+shuffled however common it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -81,28 +82,17 @@ def greedy_encoder(vocab: dict[str, int], max_len: int):
     return encode
 
 
-def encode_words(distinct_words: DataFrame, vocab: DataFrame, max_len: int = 4) -> DataFrame:
-    """(word, ids) for each distinct word, with the vocabulary broadcast once."""
-    spark = distinct_words.sparkSession
+def encode_texts(texts: DataFrame, keys: Sequence[str], text_col: str, vocab: DataFrame,
+                 max_len: int = 4) -> DataFrame:
+    """(keys..., ids): each text's words encoded and concatenated in text order; none for a null text."""
     table = {r["piece"]: int(r["id"]) for r in vocab.select("piece", "id").collect()}
-    shared = spark.sparkContext.broadcast(table)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def enc(ws: pd.Series) -> pd.Series:
-        fn = greedy_encoder(shared.value, max_len)
-        return ws.map(fn)
-
-    return distinct_words.select("word", enc("word").alias("ids"))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode_word = lru_cache(maxsize=1 << 16)(greedy_encoder(shared.value, max_len))
+        for batch in batches:
+            yield batch.map(lambda ws: [i for w in ws for i in encode_word(w)])
 
-
-def encode_texts(texts: DataFrame, keys: Sequence[str], text_col: str, vocab: DataFrame,
-                 max_len: int = 4) -> DataFrame:
-    """(keys..., ids): each text's words encoded and concatenated in text order."""
-    pos = texts.select(*keys, F.posexplode(words(text_col)).alias("wpos", "word"))
-    enc = encode_words(pos.select("word").distinct(), vocab, max_len)
-    j = pos.join(enc, "word", "inner")
-    per_text = j.groupBy(*keys).agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("wpos", "ids"))),
-                              lambda x: x["ids"])).alias("ids"))
-    return texts.select(*keys).join(per_text, list(keys), "left") \
-        .select(*keys, F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    found = F.coalesce(words(text_col), F.array().cast("array<string>"))
+    return texts.select(*keys, encode(found).alias("ids"))

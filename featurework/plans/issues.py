@@ -50,7 +50,10 @@ def issue_summary_prepare(spark: SparkSession, root: str) -> DataFrame:
     """Pairs spread over 90 train and 10 eval shards, with vocabulary and id sequences."""
     out = fresh_dir(spark, "issue-summary")
     s = sharded(pairs(issues(spark, root)))
-    s.repartition("split", "shard").write.mode("overwrite").partitionBy("split", "shard") \
+    # Each shard is written by as many tasks as the cluster's shuffles allow for.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("issue_url"), F.lit(-(-tasks // (TRAIN_SHARDS + EVAL_SHARDS))))
+    s.repartition("split", "shard", part).write.mode("overwrite").partitionBy("split", "shard") \
         .parquet(f"{out}/pairs")
     written = spark.read.parquet(f"{out}/pairs")
     vocab = build_vocab(written)
@@ -80,11 +83,8 @@ def issue_subword_vocab(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_fields(p: DataFrame, vocab: DataFrame) -> DataFrame:
-    """ids per row and field; repeated issues (exact copies) are encoded once."""
-    f = fields(p.dropDuplicates(["issue_url"]))
-    enc = tx.encode_texts(f, ["issue_url", "field"], "text", vocab, MAX_PIECE)
-    rows = p.select("issue_url").join(enc, "issue_url", "inner")
-    return rows.select("issue_url", "field", "ids")
+    """ids per row and field."""
+    return tx.encode_texts(fields(p), ["issue_url", "field"], "text", vocab, MAX_PIECE)
 
 
 def issue_subword_encode(spark: SparkSession, root: str) -> DataFrame:
