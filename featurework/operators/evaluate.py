@@ -169,6 +169,15 @@ def threshold_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (
         .withColumn("chosen", F.round(F.col("threshold") * steps) == first)
 
 
+def best_at(curve: DataFrame, metric: str, given: str, at_least: float, by: Sequence[str] = ()) -> DataFrame:
+    """Highest ``metric`` per group among the thresholds of a curve where ``given`` is ``at_least`` so high.
+
+    This is the recall at a precision, or the precision at a recall; null where no threshold qualifies.
+    """
+    return curve.groupBy(*by).agg(
+        F.max(F.when(F.col(given) >= at_least, F.col(metric))).alias(f"{metric}_at_{given}"))
+
+
 def calibration(df: DataFrame, label: str, score: str, by: Sequence[str] = (),
                 bins: int = 10) -> DataFrame:
     """Count, mean score and mean label per equal-width score bucket (1 .. bins)."""

@@ -83,19 +83,23 @@ def _bool_field(text: Column) -> tuple[Column, Column]:
 
 
 def decode_lines(df: DataFrame, line_col: str, fields: Sequence[tuple[str, str]],
-                 sep: str = ",", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+                 sep: str = ",", keep: Sequence[str] = (),
+                 required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split raw lines on ``sep`` (no quoting) into typed fields, or quarantine them.
 
     ``fields`` lists (name, type) with type 'string', 'int', 'bigint', 'double' or
     'boolean'.  Strings are kept exactly; numbers ignore surrounding spaces and an
     empty number is 0.  Returns ``(good, bad)``; ``bad`` keeps ``keep`` columns, the
-    line and a reason: 'field_count' first, then 'bad_number' or 'bad_boolean'.
+    line and a reason: 'field_count' first, then 'missing_value' for a blank ``required``
+    field, 'bad_number' or 'bad_boolean', whichever field comes first.
     """
     parts = F.split(F.col(line_col), _regex_quote(sep), -1)
     staged = df.select(*keep, line_col, parts.alias("__f"))
     values, checks = [], []
     for i, (name, kind) in enumerate(fields):
         text = F.get(F.col("__f"), i)
+        if name in required:
+            checks.append(("missing_value", F.length(F.trim(text)) > 0))
         if kind == "string":
             values.append(text.alias(name))
             continue
