@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurework.llm import near_duplicates, packing, quality_model, quality_rules, secrets
-from featurework.llm.tables import written
-from featurework.session import read_table
+from featurework.session import read_table, written
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurework.llm.components import components
-from featurework.llm.tables import written
 from featurework.llm.textarrays import SpanHashes, flat, mix, row_slices, shingles, word_spans
-from featurework.session import read_table
+from featurework.session import read_table, written
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8

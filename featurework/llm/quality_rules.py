@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurework.llm.columns import bind
-from featurework.llm.tables import written
-from featurework.session import read_table
+from featurework.session import read_table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"

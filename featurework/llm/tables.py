@@ -1,23 +1,10 @@
-"""Intermediate tables in the shared folder, and samples for training."""
+"""Samples and folds of labelled tables for training."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurework.session import fresh_dir
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet to the shared folder and read back.
-
-    Later steps read the files, so they neither repeat the work nor depend on an
-    executor that may be lost.
-    """
-    path = f"{fresh_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows, never more, chosen by the hash of their key; all rows if there are fewer.
