@@ -6,9 +6,10 @@ from each text, for every one of ``BANDS * ROWS`` hash functions, one shingle in
 that two texts draw the same with a probability equal to their weighted Jaccard similarity.
 Texts that agree in a whole band are candidates; their exact weighted similarity then decides.
 
-Within a band's group of alike texts, each is compared with two of the group, not with all,
-and links are joined to classes as connected components.  Copies of one text are reduced to
-one before that.
+Links are joined to classes as connected components.  Within a band's group of candidates, each
+text is first compared with two of the group, which joins most groups to one class.  Where several
+classes are left in a group, all pairs of texts from different classes are compared, block by block.
+Copies of one text are reduced to one before that.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from featurework.session import read_table, written
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 16, 4
+#: Texts of a large group are compared in blocks of about this many.
+BLOCK = 64
 
 #: Document frequencies are counted for so many hash values, whatever the size of the corpus.
 FREQUENCIES = 1 << 18
@@ -179,6 +182,72 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, key: str, text: str, w
     return joined.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long, similarity double")
 
 
+def mixed_members(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """(band, hash, node, class, bands, block) for the groups that hold more than one class.
+
+    In a group of up to three texts, the comparison with both ends has covered every pair.
+    A class with many texts in a group has blocks of its own, whose texts need no comparison with
+    each other; the small classes of a group share blocks.
+    """
+    members = texts.join(classes, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("class"), "bands", F.posexplode("bands").alias("band", "hash"))
+    sizes = members.groupBy("band", "hash", "class").agg(F.count("*").alias("n"))
+    small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0)).alias("small")
+    mixed = sizes.groupBy("band", "hash").agg(
+        small, F.count("*").alias("classes"), F.sum("n").alias("texts")).where("classes > 1 and texts > 3")
+    large = F.col("n") >= BLOCK
+    salt = F.when(large, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))).otherwise(
+        F.pmod(F.xxhash64("class"), F.ceil(F.col("small") / BLOCK)))
+    block = F.struct(large.alias("large"), F.when(large, F.col("class")).otherwise(0).alias("of"), salt.alias("salt"))
+    return (members.join(mixed, ["band", "hash"]).join(sizes, ["band", "hash", "class"])
+            .select("band", "hash", "node", "class", "bands", block.alias("block")))
+
+
+def links_between_classes(members: DataFrame, documents: DataFrame, key: str, text: str, weights: np.ndarray) -> DataFrame:
+    """(a, b): classes with texts that agree in a band and have a similarity of ``SIMILAR`` or more.
+
+    Every pair of blocks of a group is a piece of work of its own, and only links leave it.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(weights)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        texts, size, band = table.column("text").combine_chunks(), table.num_rows, table.column("band")[0].as_py()
+        parts = []
+        for begin, end in row_slices(texts):
+            hashes, rows, counts = document_shingles(texts.slice(begin, end - begin))
+            parts.append((hashes, rows + begin, STEP ** weight_levels(hashes, counts, shared.value)))
+        hashes, rows, weight = (np.concatenate(x) for x in zip(*parts))
+        distinct, number = np.unique(hashes, return_inverse=True)
+        first = np.searchsorted(rows, np.arange(size + 1))
+        total = np.bincount(rows, weight, size)
+        of, side = table.column("class").to_numpy(), table.column("side").to_numpy()
+        # Pairs that agree in an earlier band are compared there.
+        earlier = table.column("bands").combine_chunks().flatten().to_numpy().reshape(size, BANDS)[:, :band]
+        crossed, own, links = side.min() != side.max(), np.zeros(len(distinct)), set()
+        for i in range(size):
+            wanted = (of > of[i]) & ~(earlier == earlier[i]).any(axis=1)
+            if crossed:
+                wanted &= side != side[i]
+            if wanted.any():
+                mine = slice(first[i], first[i + 1])
+                own[number[mine]] = weight[mine]
+                both = np.bincount(rows, np.minimum(own[number], weight), size)
+                own[number[mine]] = 0
+                alike = wanted & (both / np.maximum(total + total[i] - both, 1e-9) >= SIMILAR - 1e-9)
+                links.update((other, int(of[i])) for other in of[alike].tolist())
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    blocks = members.select("band", "hash", "block").distinct()
+    pairs = (blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), ["band", "hash"])
+             .where("x <= y and not (x.large and y.large and x.of = y.of)"))
+    sides = pairs.select("band", "hash", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
+    rows = sides.join(members, ["band", "hash", "block"]).join(texts, "node").select(
+        "band", "hash", "x", "y", (F.col("block") == F.col("y")).cast("int").alias("side"), "class", "bands", "text")
+    return rows.groupBy("band", "hash", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id) for every row: the smallest key among the documents it is linked to.
 
@@ -193,6 +262,11 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     texts = written(texts, "texts")
     links = similar_pairs(candidate_pairs(texts), documents, "doc", "text", weights)
     classes = components(links.select("a", "b"))
+    members = written(mixed_members(texts, classes), "mixed-groups")
+    if not members.isEmpty():
+        more = written(links_between_classes(members, documents, "doc", "text", weights), "class-links")
+        if not more.isEmpty():
+            classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     found = texts.select("copy", "node").join(classes, "node", "left").select(
         "copy", F.coalesce("root", "node").alias("class_id"))
     return signed.select(F.col("node").alias(key), "copy").join(found, "copy", "left").select(

@@ -106,6 +106,21 @@ def test_classes_join_what_is_alike(spark):
     assert near_duplicates.near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_pairs_are_found_among_many_texts_of_one_template(spark):
+    random.seed(9)
+    template, texts = [f"t{i}" for i in range(176)], []
+    for family in range(150):
+        words = template + [f"f{family}w{i}" for i in range(24)]
+        texts.append(" ".join(words))
+        for place in range(13):
+            words[place] = f"e{family}p{place}"
+        texts.append(" ".join(words))
+    # Copies of a family are not neighbours in the order of ids.
+    table = spark.createDataFrame([(i % 2 * 1000 + i // 2, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    classes = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(table).collect()}
+    assert classes == {i + copy: i for i in range(150) for copy in (0, 1000)}
+
+
 def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id")
     first = {x.doc_id for x in tables.bounded_sample(rows, "doc_id", 500).collect()}
