@@ -22,9 +22,20 @@ KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,
 MIN_ASSIGNED = 8
 
 WINDOW = 20
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: Least entropy in bits per character of the best window, by the characters of the string.
-ENTROPY = {r"[0-9a-f]+": 3.0, r"[0-9A-F]+": 3.0, r"[^A-Z]+|[^a-z]+": 3.6, r".+": 3.9}
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: Least entropy in bits per character of the best window, by the characters of the string.  Of random
+#: strings of ``WINDOW`` characters of each class, about 1 % stay below it; of longer ones, fewer.
+ENTROPY = {r"[0-9a-f]+": 2.9, r"[0-9A-F]+": 2.9, r"[a-z]+|[A-Z]+": 3.2, r"[^A-Z]+|[^a-z]+": 3.4,
+           r"[A-Za-z]+": 3.58, r".+": 3.64}
+#: Pairs of letters that are rare in English, French, German and Spanish words.  They make up more than half of
+#: the pairs in random letters; a string of letters with less than the share ``READABLE`` is taken for words.
+RARE_PAIRS = (
+    "a[fjkvxz]|b[bcdfghijkmnpqrstuvwxyz]|c[bcdfgjlmnpqrsuvwxyz]|d[cdfgjkmpquvxyz]|e[fjxy]|f[bcdfgjkmnpquvwxyz]|"
+    "g[cdfgjkmpquvwxyz]|h[dfjmqxy]|i[fjkuwxyz]|j[bcdefghijklmnopqrstuvwxyz]|k[abcdfghijklmnopqrstuvwxyz]|"
+    "l[bcdfghjkmnpqrstuvwxz]|m[bcdfghjklmnpqrstuvwxyz]|n[fjxy]|o[hjkpqvxyz]|p[bcdghijklmnpqstuvwxyz]|"
+    "q[abcdefghijklmnopqrstvwxyz]|r[fjqxy]|s[fkvxyz]|t[dfgjkmqxy]|u[dfjkquwyz]|v[abcdfghjklmnpqrstuvwxyz]|"
+    "w[bcdefgjklmnopqrstuvwxyz]|x[bcdfghijklmnpqrstuvwxyz]|y[bcdfgjklmpquvwxyz]|z[bcdfghijklmnopqrstvwxyz]")
+READABLE = 0.25
 #: Harmless forms that look random: identifiers, numbers, dates, placeholders and readable paths.
 ALLOWED = [
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
@@ -96,7 +107,9 @@ def _random(string: Column) -> Column:
     """Whether a candidate reaches the entropy limit of its class and is not allow-listed."""
     limit = F.coalesce(*[F.when(string.rlike(f"^({pattern})$"), F.lit(bits)) for pattern, bits in ENTROPY.items()])
     allowed = string.rlike("^(" + "|".join(ALLOWED) + ")$")
-    return ~allowed & (window_entropy(string) >= limit)
+    rare = F.regexp_count(F.lower(string), F.lit(f"(?={RARE_PAIRS})"))
+    words = string.rlike("^[A-Za-z]+$") & (rare < READABLE * F.length(string))
+    return ~allowed & ~words & (window_entropy(string) >= limit)
 
 
 def secret_spans(text: Column) -> Column:

@@ -72,6 +72,18 @@ def test_random_strings_are_secrets_and_readable_ones_are_not(spark):
     assert {x.text: x.masked for x in got} == {text: masked or text for text, masked in values.items()}
 
 
+def test_few_random_strings_of_any_class_are_missed(spark):
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    made = random.Random(4)
+    for letters in (lower, lower.upper(), lower + lower.upper(), lower + digits, lower + lower.upper() + digits):
+        # Random strings made up for the test.
+        keys = ["".join(made.choices(letters, k=20)) for _ in range(1000)]
+        found = frame(spark, keys).where(F.size(secrets.secret_spans(F.col("text"))) > 0).count()
+        assert found >= 970, letters
+    words = ["internationalization", "Geschwindigkeitsbegrenzung", "anticonstitutionnellement", "getElementsByTagName"]
+    assert frame(spark, words).where(F.size(secrets.secret_spans(F.col("text"))) > 0).count() == 0
+
+
 def test_spans_and_common_extensions_of_prefix_hashes():
     text = np.frombuffer(("abcde" * 40 + "x" + "abcde" * 30).encode(), np.uint8)
     hashes = fingerprints.PrefixHashes(text)
