@@ -24,7 +24,9 @@ from featurework.session import read_table
 
 #: Elements whose text is never shown as prose.
 HIDDEN = {"script", "style", "template", "noscript", "title", "svg", "iframe", "object", "textarea",
-          "select", "button", "option"}
+          "select", "button", "datalist"}
+#: Hidden elements whose content is no markup, so that only their own end tag ends them.
+RAW = {"script", "style", "title", "iframe", "textarea"}
 #: Elements that hold blocks and tell what the blocks are.
 CONTAINERS = {"article", "main", "nav", "header", "footer", "aside", "form", "div", "section", "ul", "ol",
               "dl", "table", "details", "dialog", "menu", "fieldset", "figure", "blockquote"}
@@ -56,6 +58,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple] = []
         self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
         self.hidden = ""
+        self.inside: list[str] = []
         self.in_link = self.own_label = False
         self.heading = False
         self.parts: list[str] = []
@@ -63,9 +66,11 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
+            if (tag in CONTAINERS or tag in BREAKS) and tag not in VOID:
+                self.inside.append(tag)
             return
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden, self.inside = tag, []
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -88,9 +93,13 @@ class _Blocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if self.hidden and self.closes_around(tag):
+            self.hidden = ""
         if self.hidden:
             if tag == self.hidden:
                 self.hidden = ""
+            elif tag in self.inside:
+                del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag):]
         elif tag == "a":
             self.in_link = False
         elif tag in CONTAINERS:
@@ -101,6 +110,12 @@ class _Blocks(HTMLParser):
         elif tag in BREAKS:
             self.end_block()
 
+    def closes_around(self, tag):
+        """Whether an end tag belongs to an element around the hidden one, whose own end tag is missing."""
+        if self.hidden in RAW or tag in self.inside:
+            return False
+        return tag in BREAKS or any(x[0] == tag for x in self.open[1:])
+
     def handle_data(self, data):
         if not self.hidden:
             self.parts.append(data)

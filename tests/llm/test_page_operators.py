@@ -33,6 +33,16 @@ def test_null_empty_and_broken_pages(spark):
     assert texts(spark, ["<p>It rains in the north &am"]) == ["It rains in the north &am"]
 
 
+def test_hidden_elements_without_end_tags(spark):
+    text = "A long walk by the sea makes people hungry, and so does the cold of the north."
+    article = f"<article><p>{text}</p></article>"
+    pages = ['<div><input list="x"><datalist id="x"><option value="a"><option value="b"></datalist></div>' + article,
+             "<div><button>Buy</div>" + article, "<ul><li><object data='x'>None</li></ul>" + article,
+             "<div><noscript><div>Switch scripts on</div> to read</div>" + article,
+             "<div><textarea></div> not shown</textarea></div>" + article]
+    assert texts(spark, pages) == [text] * len(pages)
+
+
 def test_tree_explains_its_examples():
     tree = html.main_text_tree()
     for page in html_examples.PAGES:
