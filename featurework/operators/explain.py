@@ -2,10 +2,11 @@
 
 Linear models get exact attributions ``w * (x - mean)``.  Any other fitted pipeline
 gets sampled Shapley values (Strumbelj and Kononenko, 2014) against a baseline
-example: for each row, feature and sampled permutation, two perturbed copies of the
-row are scored and their difference averaged.  Permutations come from the portable
-hash of (seed, key, sample, feature), so results repeat; all perturbed rows are
-ordinary DataFrame rows scored by the model in parallel.
+example: for each row and sampled order of the features, the features change one by
+one from the baseline's values to the row's, and each gets the change in prediction
+that it brings.  Orders come from the portable hash of (seed, key, sample, feature),
+so results repeat; all states in between are ordinary DataFrame rows scored by the
+model in parallel.
 """
 
 from __future__ import annotations
@@ -48,34 +49,31 @@ def sampled_shapley(model, df: DataFrame, key: str, features: Sequence[str],
                     prediction: str = "prediction") -> DataFrame:
     """(key, feature, attribution) by permutation sampling against ``baseline``.
 
-    For sample m and feature j, features ordered before j (by hash) take the row's
-    values and the rest the baseline's; the attribution is the mean over samples of
-    f(with j) - f(without j).  Attributions of one row sum, in expectation, to its
-    prediction minus the baseline prediction.  Each row expands to
-    ``samples * 2 * len(features)`` perturbed rows, built with one expression per
-    feature.
+    The attribution of a feature is its mean effect over the sampled orders.  Attributions of
+    one row sum to its prediction minus the baseline prediction.  Each row expands to
+    ``samples * (len(features) + 1)`` states, as neighbours in an order share one.
     """
     feats = list(features)
     others = [c for c in df.columns if c not in feats and c != key]
-    k = F.col(key)
-    pairs = F.array(*[F.struct(F.lit(i).alias("j"), F.lit(s).alias("sign"))
-                      for i in range(len(feats)) for s in (1.0, -1.0)])
     rows = df.select(key, *feats, *others,
                      F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("__m"))
-    rows = rows.select("*", *[_u(seed, k, F.col("__m"), i).alias(f"__u{i}") for i in range(len(feats))])
-    rows = rows.select("*", F.inline(pairs))
-    uj = F.element_at(F.array(*[F.col(f"__u{i}") for i in range(len(feats))]), F.col("j") + 1)
-    vals = []
-    for i, c in enumerate(feats):
-        base = F.lit(baseline[c]).cast(df.schema[c].dataType)
-        use = F.when(F.col("j") == i, F.col("sign") > 0).otherwise(F.col(f"__u{i}") < uj)
-        vals.append(F.when(use, F.col(c)).otherwise(base).alias(c))
+    drawn = F.array_sort(F.array(*[F.struct(_u(seed, F.col(key), F.col("__m"), i).alias("u"), F.lit(i).alias("i"))
+                                   for i in range(len(feats))]))
+    rows = rows.withColumn("__order", F.transform(drawn, lambda x: x["i"]))
+    rows = rows.withColumn("__step", F.explode(F.sequence(F.lit(0), F.lit(len(feats)))))
+    states = [F.when(F.array_position("__order", i) <= F.col("__step"), F.col(c))
+              .otherwise(F.lit(baseline[c]).cast(df.schema[c].dataType)).alias(c) for i, c in enumerate(feats)]
     names = F.array(*[F.lit(c) for c in feats])
-    perturbed = rows.select(key, "__m", "sign", *others, *vals,
-                            F.element_at(names, F.col("j") + 1).alias("__feature"))
-    scored = model.transform(perturbed)
-    return scored.groupBy(key, F.col("__feature").alias("feature")).agg(
-        (F.sum(F.col("sign") * F.col(prediction)) / samples).alias("attribution"))
+
+    def feature_at(step: Column) -> Column:
+        return F.get(names, F.get("__order", step))
+
+    # The state after a feature's change is also the one before the next feature's.
+    ends = F.array(F.struct(feature_at(F.col("__step") - 1).alias("feature"), F.lit(1.0).alias("sign")),
+                   F.struct(feature_at(F.col("__step")).alias("feature"), F.lit(-1.0).alias("sign")))
+    scored = model.transform(rows.select(key, *others, *states, ends.alias("__ends")))
+    effects = scored.select(key, F.col(prediction).alias("__p"), F.inline("__ends")).where("feature IS NOT NULL")
+    return effects.groupBy(key, "feature").agg((F.sum(F.col("sign") * F.col("__p")) / samples).alias("attribution"))
 
 
 def baseline_example(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict:

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from featurework.functions.hashing import cross, h, hash_bucket
 from featurework.operators import evaluate as ev
 from featurework.operators import features as fx
-from featurework.operators import models as ml
+from featurework.operators import wide_deep as wd
 from featurework.operators.ordering import ordered_index
 from featurework.session import fresh_dir, read_table, written
 from featurework.sources.csv import decode_lines, read_csv, write_csv
@@ -178,13 +177,6 @@ def encoded(df: DataFrame) -> DataFrame:
         age_bucket().alias("age_bucket"), *crosses(df))
 
 
-class CensusEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Model inputs from parsed census rows, as the first stage of a saved model."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return encoded(dataset)
-
-
 ID_INPUTS = ["gender_id", "race_id", "relationship_id", "workclass_id", "occupation_bucket",
              "country_bucket", "education_bucket", "marital_bucket", "age_bucket"]
 CATEGORICAL_INPUTS = [*ID_INPUTS, *CROSS_SIZES]
@@ -294,23 +286,40 @@ def census_batch_score(spark: SparkSession, root: str) -> DataFrame:
                      logit.alias("logit"), F.array(1 - p, p).alias("probabilities"))
 
 
-def _train_eval(spark: SparkSession, root: str):
+def income_layout() -> wd.Layout:
+    """Linear weights for single values and crosses; interactions of single values and numbers."""
+    single = [c for c in ID_INPUTS if c != "age_bucket"]
+    return wd.Layout(ids=WIDE_SIZES, wide=[*(c for c in ID_INPUTS if c != "race_id"), *CROSS_SIZES], deep=single,
+                     numbers=NUMERIC, rate=0.05, penalty=1e-4)
+
+
+def scored_eval_lines(spark: SparkSession, root: str, epochs: int = 8) -> tuple[DataFrame, str]:
+    """Valid eval lines with the logits of both parts of a classifier trained on the train lines.
+
+    The model is saved with its features; lines that can't be decoded are set aside next to it.
+    """
     out = fresh_dir(spark, "census-train")
     good, bad = decoded(spark, root)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    good = written(good, "census-rows")
-    model = ml.train_wide_deep(good.where(F.col("file").endswith(TRAIN_SUFFIX)), NUMERIC, ID_INPUTS,
-                               list(CROSS_SIZES), "label", encoder=CensusEncoder())
-    model.write().overwrite().save(f"{out}/model")
-    scored = PipelineModel.load(f"{out}/model").transform(good.where(F.col("file").endswith(EVAL_SUFFIX))) \
-        .withColumn("probability", ml.probability_of_one("probability"))
-    return scored, out
+    bad.write.parquet(f"{out}/quarantine")
+    rows = written(encoded(good).withColumn("key", F.concat_ws(":", "file", "line_no")), "census-rows")
+    train = rows.where(F.col("file").endswith(TRAIN_SUFFIX))
+    wd.train(train, "key", "label", wd.untrained(train, income_layout(), "label"), epochs).save(spark, f"{out}/model")
+    logits = wd.load(spark, f"{out}/model").parts()
+    scored = rows.where(F.col("file").endswith(EVAL_SUFFIX)).select("file", "line_no", "label", logits.alias("logits"))
+    logit = F.col("logits.wide") + F.col("logits.deep")
+    return scored.select("file", "line_no", "label", F.col("logits.wide").alias("wide_logit"),
+                         F.col("logits.deep").alias("deep_logit"), (1 / (1 + F.exp(-logit))).alias("probability")), out
+
+
+def census_wide_deep_parts(spark: SparkSession, root: str) -> DataFrame:
+    """What the linear part and the interaction part add to each income prediction."""
+    return scored_eval_lines(spark, root)[0]
 
 
 def census_wide_deep_train_score(spark: SparkSession, root: str) -> DataFrame:
     """Train on the train file, score every valid eval line."""
-    scored, out = _train_eval(spark, root)
-    result = scored.select("file", "line_no", F.col("label").cast("int"), "probability",
+    scored, out = scored_eval_lines(spark, root)
+    result = scored.select("file", "line_no", "label", "probability",
                            (F.col("probability") >= 0.5).cast("int").alias("predicted_class"))
     result.write.mode("overwrite").parquet(f"{out}/scores")
     result = spark.read.parquet(f"{out}/scores")
@@ -323,7 +332,7 @@ def census_wide_deep_train_score(spark: SparkSession, root: str) -> DataFrame:
 
 def census_train_binary(spark: SparkSession, root: str) -> DataFrame:
     """Eval quality of the income classifier: rows, accuracy, auc, log_loss."""
-    scored, out = _train_eval(spark, root)
+    scored, out = scored_eval_lines(spark, root)
     # Score the eval rows once; every metric reads the written scores.
     scored.select(F.col("label").cast("int").alias("label"), "probability") \
         .write.mode("overwrite").parquet(f"{out}/scores")

@@ -485,32 +485,6 @@ def rental_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
     return ex.select("rental_id", b64_json_request(F.struct(*ex.columns)).alias("request"))
 
 
-def rental_train_regressor(spark: SparkSession, root: str, epochs: int = 3,
-                           num_hidden_layers: int = 3, learning_rate: float = 0.01,
-                           hidden_size: int = 64) -> DataFrame:
-    """Train the duration regressor; per-epoch loss, RMSE and MAE on train and eval."""
-    import json
-    import time
-    from featurework.operators import models as ml
-    data = model_inputs(examples(spark, root)).cache()
-    train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "eval")
-    params = ml.RegressorParams(num_hidden_layers, learning_rate, hidden_size, epochs)
-    model = ml.fit_regressor(train, MODEL_NUMERIC, MODEL_CATEGORICAL, "duration", params)
-    out = fresh_dir(spark, "rental-regressor")
-    model.write().overwrite().save(f"{out}/{int(time.time())}")
-    history = ml.epoch_history(model, train, val, "duration", epochs)
-    path = f"{out}/history"
-    history.write.mode("overwrite").parquet(path)
-    hist = spark.read.parquet(path)
-    as_map = {}
-    for r in hist.orderBy("metric", "epoch").collect():
-        as_map.setdefault(r["metric"], []).append(r["value"])
-    spark.createDataFrame([(json.dumps(as_map),)], "history string").coalesce(1) \
-        .write.mode("overwrite").text(f"{out}/history_json")
-    data.unpersist()
-    return hist
-
-
 def rental_random_search(spark: SparkSession, root: str, max_trials: int = 20, repeats: int = 2,
                          seed: int = 0) -> DataFrame:
     """Random search of the duration model; one row per trial and repeat."""
