@@ -227,16 +227,20 @@ def trip_validate_contract(spark: SparkSession, root: str) -> DataFrame:
 # Tip-model analysis
 
 
-def scored_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Score rows joined to their trip (repeated trips count once) with label and parts."""
-    t = trips(spark, root).dropDuplicates(["unique_key"]).select(
+def labelled_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, repeated ones once, with their label and the columns of the slices."""
+    return trips(spark, root).dropDuplicates(["unique_key"]).select(
         "unique_key", "fare", "tips", "company",
         F.hour("trip_start_timestamp").cast("bigint").alias("trip_start_hour"),
         F.dayofweek("trip_start_timestamp").cast("bigint").alias("trip_start_day"),
         F.month("trip_start_timestamp").cast("bigint").alias("trip_start_month"),
         pp.ratio_label("tips", "fare", 0.2).alias("label"))
+
+
+def scored_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows joined to their trip."""
     s = read_table(spark, root, "trip_scores").select("model_version", "unique_key", "score")
-    return s.join(t, "unique_key", "inner")
+    return s.join(labelled_trips(spark, root), "unique_key", "inner")
 
 
 def analysis(scored: DataFrame) -> DataFrame:
