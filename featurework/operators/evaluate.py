@@ -169,13 +169,28 @@ def threshold_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (
         .withColumn("chosen", F.round(F.col("threshold") * steps) == first)
 
 
-def best_at(curve: DataFrame, metric: str, given: str, at_least: float, by: Sequence[str] = ()) -> DataFrame:
-    """Highest ``metric`` per group among the thresholds of a curve where ``given`` is ``at_least`` so high.
+def operating_points(df: DataFrame, label: str, score: str, levels: Sequence[float],
+                     by: Sequence[str] = ()) -> DataFrame:
+    """The best recall at each required precision and the best precision at each required recall.
 
-    This is the recall at a precision, or the precision at a recall; null where no threshold qualifies.
+    Every distinct score is a threshold; rows with at least that score are predicted positive.  Of
+    equally good thresholds the one with more of the required measure counts.  One row per group,
+    ``given`` and ``level``, with nulls where no threshold reaches the level.
     """
-    return curve.groupBy(*by).agg(
-        F.max(F.when(F.col(given) >= at_least, F.col(metric))).alias(f"{metric}_at_{given}"))
+    df, g = _grouped(df, by)
+    running = cumulative_sums(score_counts(df, label, score, g), g, "__s", ["__pos", "__neg"])
+    tp = F.col("__total___pos") - F.col("__cum___pos") + F.col("__pos")
+    fp = F.col("__total___neg") - F.col("__cum___neg") + F.col("__neg")
+    curve = running.select(*g, F.struct(F.col("__s").alias("threshold"), (tp / (tp + fp)).alias("precision"),
+                                        F.try_divide(tp, "__total___pos").alias("recall")).alias("p"))
+    wanted = [(given, best, float(level)) for given, best in (("precision", "recall"), ("recall", "precision")) for level in levels]
+    # Without positive rows no recall exists, and no threshold is any good.
+    points = curve.groupBy(*g).agg(*(
+        F.max_by("p", F.when((F.col("p")[given] >= level) & F.col("p.recall").isNotNull(), F.struct(F.col("p")[best], F.col("p")[given])))
+        .alias(f"p{i}") for i, (given, best, level) in enumerate(wanted)))
+    rows = F.array(*(F.struct(F.lit(given).alias("given"), F.lit(level).alias("level"), F.col(f"p{i}").alias("p"))
+                     for i, (given, _, level) in enumerate(wanted)))
+    return points.select(*by, F.inline(rows)).select(*by, "given", "level", "p.threshold", "p.precision", "p.recall")
 
 
 def calibration(df: DataFrame, label: str, score: str, by: Sequence[str] = (),

@@ -22,7 +22,7 @@ from featurework.operators import features as fx
 from featurework.operators import wide_deep as wd
 from featurework.operators.ordering import ordered_index
 from featurework.session import fresh_dir, read_table, written
-from featurework.sources.csv import decode_lines, read_csv, write_csv
+from featurework.sources.csv import decode_lines, line_anomalies, read_csv, write_csv
 
 # Fields of a census line in order, with their types.
 FIELDS = [
@@ -85,6 +85,11 @@ def census_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     return bad.groupBy("file", "reason").agg(F.count("*").alias("lines"))
 
 
+def census_file_validate(spark: SparkSession, root: str, min_share: float = 1.0) -> DataFrame:
+    """Missing values, wrong types and unexpected columns of each delivered file, over all its lines."""
+    return line_anomalies(read_table(spark, root, "census_lines"), "line", FIELDS, "file", min_share)
+
+
 # ---------------------------------------------------------------------------------
 # Encodings
 

@@ -338,10 +338,19 @@ def apply_tip_transform(df: DataFrame, fitted: fx.FittedTransform) -> DataFrame:
 def preprocess(spark: SparkSession, root: str, ts1=None, ts2=None,
                out: str | None = None) -> tuple[DataFrame, fx.FittedTransform, str]:
     """Extract, split, fit on train rows, and write transformed train and eval rows."""
-    raw = pp.between_times(pp.require(trips(spark, root), ["pickup_latitude"]),
-                           "trip_start_timestamp", ts1, ts2)
-    raw = pp.hash_split(raw, "unique_key").withColumn("__raw_company", F.col("company"))
-    filled = pp.fill_missing(raw, ZSCORE_COLUMNS + VOCAB_COLUMNS + BUCKET_COLUMNS + ["tips"])
+    return preprocess_trips(pp.between_times(trips(spark, root), "trip_start_timestamp", ts1, ts2), out)
+
+
+def fill_trips(rows: DataFrame) -> DataFrame:
+    """Trips with their split and with '' or 0 in place of missing values, ready for the transform."""
+    split = pp.hash_split(rows, "unique_key").withColumn("__raw_company", F.col("company"))
+    return pp.fill_missing(split, ZSCORE_COLUMNS + VOCAB_COLUMNS + BUCKET_COLUMNS + ["tips"])
+
+
+def preprocess_trips(rows: DataFrame, out: str | None = None) -> tuple[DataFrame, fx.FittedTransform, str]:
+    """``preprocess`` for given trips; those without a pickup latitude are left out."""
+    spark = rows.sparkSession
+    filled = fill_trips(pp.require(rows, ["pickup_latitude"]))
     fitted = fit_tip_transform(filled.where(F.col("split") == "train"))
     out = out or fresh_dir(spark, "taxi-preprocess")
     fitted.save(spark, f"{out}/transform")
@@ -391,17 +400,28 @@ TIP_CATEGORICAL = [f"{c}_xf" for c in VOCAB_COLUMNS + BUCKET_COLUMNS] + \
     ["trip_start_hour", "trip_start_day", "trip_start_month"]
 
 
+def tip_inputs(examples: DataFrame, *keep) -> DataFrame:
+    """What the tip model reads.  A NaN fare makes the fitted fare statistics NaN; the model reads NaN as 0."""
+    return examples.select("unique_key", *keep, *[F.nanvl(F.col(c), F.lit(0.0)).alias(c) for c in TIP_NUMERIC],
+                           *[F.col(c).cast("int").alias(c) for c in TIP_CATEGORICAL])
+
+
+def train_tip_model(examples: DataFrame, out: str) -> None:
+    """Train the big-tipper classifier on transformed train trips and save it beside their transform."""
+    from featurework.operators import models as ml
+    inputs = tip_inputs(examples.where(F.col("split") == "train"), "tips_xf")
+    model = ml.train_classifier(inputs, TIP_NUMERIC, TIP_CATEGORICAL, "tips_xf", max_iter=50)
+    model.write().overwrite().save(f"{out}/model")
+
+
 def taxi_tip_train_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Train the big-tipper classifier on transformed train trips; sliced eval quality."""
+    from pyspark.ml import PipelineModel
+
     from featurework.operators import models as ml
-    examples, fitted, out = preprocess(spark, root)
-    # A NaN fare makes the fitted fare statistics NaN; the model reads NaN as 0.
-    inputs = examples.select("split", "unique_key", "tips_xf",
-                             *[F.nanvl(F.col(c), F.lit(0.0)).alias(c) for c in TIP_NUMERIC],
-                             *[F.col(c).cast("int").alias(c) for c in TIP_CATEGORICAL])
-    model = ml.train_classifier(inputs.where(F.col("split") == "train"), TIP_NUMERIC,
-                                TIP_CATEGORICAL, "tips_xf", max_iter=50)
-    model.write().overwrite().save(f"{out}/model")
+    examples, _, out = preprocess(spark, root)
+    train_tip_model(examples, out)
+    model, inputs = PipelineModel.load(f"{out}/model"), tip_inputs(examples, "split", "tips_xf")
     scored = model.transform(inputs.where(F.col("split") == "eval")).select(
         "unique_key", "trip_start_hour", F.col("tips_xf").alias("label"),
         ml.probability_of_one().alias("probability"))

@@ -165,3 +165,35 @@ def parse_sparse(index_col, value_col, size: int, sep: str = ";") -> Column:
         .when(F.exists(iv, lambda i: (i < 0) | (i >= size)), F.lit("index"))
     vec = F.struct(F.lit(size).alias("size"), iv.alias("indices"), vv.alias("values"))
     return F.struct(F.when(reason.isNull(), vec).alias("vector"), reason.alias("reason"))
+
+
+def line_anomalies(lines: DataFrame, line: str, fields: Sequence[tuple[str, str]], by: str,
+                   min_share: float = 1.0) -> DataFrame:
+    """How raw lines break the contract of their columns, per file (``by``), column and kind of anomaly.
+
+    'presence': too small a share of the lines has a value in a column; an empty or absent field has
+    none, and spaces around a field don't count.  'type': a value of an 'int' column is no whole number
+    of 32 bits.  'new_column': a field beyond the declared ones, named after its position.  ``lines``
+    counts the lines concerned and ``share`` is their part of the file.
+    """
+    parts = F.transform(F.split(F.col(line), ",", -1), lambda x: F.trim(x))
+    value = [F.get("__parts", i) for i in range(len(fields))]
+
+    def found(feature: Column, anomaly: str) -> Column:
+        return F.struct(feature.alias("feature"), F.lit(anomaly).alias("anomaly"))
+
+    known = [F.when(F.coalesce(v, F.lit("")) == "", found(F.lit(name), "presence")) for (name, _), v in zip(fields, value)]
+    known += [F.when((v != "") & ~(v.rlike("^-?[0-9]+$") & v.try_cast("int").isNotNull()), found(F.lit(name), "type"))
+              for (name, kind), v in zip(fields, value) if kind == "int"]
+    extra = F.when(F.size("__parts") > len(fields), F.transform(
+        F.sequence(F.lit(len(fields) + 1), F.size("__parts")), lambda i: found(F.concat(F.lit("column_"), i.cast("string")), "new_column")))
+    every = found(F.lit(None).cast("string"), "line")
+    all_found = F.concat(F.array(every), F.filter(F.array(*known), lambda x: x.isNotNull()),
+                         F.coalesce(extra, F.slice(F.array(every), 1, 0)))
+    counts = lines.select(by, parts.alias("__parts")).select(by, F.inline(all_found)).groupBy(by, "feature", "anomaly") \
+        .agg(F.count("*").alias("lines"))
+    total = counts.where("anomaly = 'line'").select(by, F.col("lines").alias("__total"))
+    filled = (F.col("__total") - F.col("lines")) / F.col("__total")
+    return (counts.where("anomaly <> 'line'").join(F.broadcast(total), by)
+            .where((F.col("anomaly") != "presence") | (filled < min_share))
+            .select(by, "feature", "anomaly", "lines", (F.col("lines") / F.col("__total")).alias("share")))
