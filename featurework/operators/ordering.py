@@ -32,12 +32,15 @@ def range_bits(df: DataFrame) -> int:
 
 def ordered_index(df: DataFrame, hash_col: str, tiebreak: Sequence[str] = (),
                   partition_by: Sequence[str] = (), out: str = "index",
-                  bits: int | None = None) -> DataFrame:
+                  bits: int | None = None, below: Column | None = None) -> DataFrame:
     """Number rows from 0 within each ``partition_by`` group in (hash, tiebreak) order.
 
     ``hash_col`` must hold a uniform 60-bit hash (see ``featurework.functions.hashing``):
     its top ``bits`` bits cut each group into equal ranges, so even a group holding a
     third of all rows is numbered by many tasks.  Rows with equal hashes share a range.
+
+    With ``below``, an expression of the group's columns, only ranges that begin below that
+    number are kept, and the rows of others are dropped before any row is numbered.
     """
     bits = range_bits(df) if bits is None else bits
     parts = list(partition_by)
@@ -49,6 +52,10 @@ def ordered_index(df: DataFrame, hash_col: str, tiebreak: Sequence[str] = (),
     # At most 2**bits rows per group.
     offsets = keyed.groupBy("__key").agg(F.count(F.lit(1)).alias("__n")) \
         .select("__key", _before(F.col("__n"), "__key", parts).alias("__offset"))
+    if below is not None:
+        offsets = offsets.select("*", *(F.col("__key")[p].alias(p) for p in parts)).where(F.col("__offset") < below) \
+            .select("__key", "__offset")
+        keyed = keyed.join(offsets.select("__key"), "__key", "left_semi")
     return keyed.withColumn("__local", local).join(offsets, "__key") \
         .withColumn(out, (F.col("__offset") + F.col("__local")).cast("bigint")) \
         .drop("__key", "__local", "__offset")

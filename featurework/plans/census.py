@@ -235,8 +235,9 @@ def census_epoch_batches(spark: SparkSession, root: str, size: int = 200, epochs
     key = F.concat(F.lit(f"{seed}:"), F.col("epoch").cast("string"), F.lit(":"),
                    F.col("line_no").cast("string"))
     rows = rows.withColumn("__h", h(key))
-    numbered = ordered_index(rows, "__h", ["line_no"], partition_by=["epoch"], out="__i")
     n = train.count()
+    wanted = None if take is None else F.lit(take * size) - F.col("epoch") * n
+    numbered = ordered_index(rows, "__h", ["line_no"], partition_by=["epoch"], out="__i", below=wanted)
     out = numbered.select(F.col("epoch").cast("int"), "line_no",
                           (F.col("epoch") * F.lit(n) + F.col("__i")).cast("bigint").alias("position"))
     out = out.withColumn("batch", F.floor(F.col("position") / size).cast("bigint"))

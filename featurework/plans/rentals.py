@@ -140,7 +140,7 @@ def examples(spark: SparkSession, root: str) -> DataFrame:
     return build_examples(read_table(spark, root, "rentals"), daily_weather(spark, root))
 
 
-def write_example_files(df: DataFrame, path: str) -> dict[str, str]:
+def write_example_files(df: DataFrame, path: str, header: bool = False) -> dict[str, str]:
     """Write train and eval CSV files in declared column order.
 
     Missing numbers are written as 0.0 and missing strings as 'na', the defaults the
@@ -154,11 +154,21 @@ def write_example_files(df: DataFrame, path: str) -> dict[str, str]:
     out = {}
     for split in ("train", "eval"):
         target = f"{path}/{split}"
-        write_csv(filled.where(F.col("split") == split), target, EXAMPLE_COLUMNS, header=False)
+        write_csv(filled.where(F.col("split") == split), target, EXAMPLE_COLUMNS, header=header)
         out[split] = target
     return out
 
 
+def rental_weather_examples_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write train and eval examples as CSV files and read both back, as a trainer does."""
+    from featurework.sources.csv import read_csv
+    df = examples(spark, root)
+    schema = df.select(*EXAMPLE_COLUMNS).schema
+    parts = [read_csv(spark, path, schema, header=True).select(F.lit(split).alias("file_set"), "*")
+             for split, path in write_example_files(df, fresh_dir(spark, "rental-examples"), header=True).items()]
+    return parts[0].unionByName(parts[1])
+
+
 def rental_weather_examples(spark: SparkSession, root: str) -> DataFrame:
     """Build the training table, write train and eval files, and return the table."""
     df = examples(spark, root)
@@ -506,7 +516,7 @@ def rental_auto_train(spark: SparkSession, root: str, objective: str = "mae", bu
     ``include`` and ``exclude`` take feature columns by their names in the examples.
     """
     from featurework.operators import models as ml
-    data = model_inputs(examples(spark, root))
+    data = model_inputs(overridden_examples(spark, root))
     numeric, cats = chosen_inputs(include, exclude)
     trials, model = ml.auto_train(data.where(F.col("split") == "train"),
                                   data.where(F.col("split") == "eval"), numeric, cats, "duration",
