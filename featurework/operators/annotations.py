@@ -58,9 +58,11 @@ def ranked(arr: Column, n: int) -> Column:
 def number_text(c: Column) -> Column:
     """Shortest decimal text of a double that reads back as the same value."""
     text = c.cast("string")
-    # Very small and very large numbers come with an exponent; their digits are written out.
-    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    # Spark writes 0.0005 as 5.0E-4 and 0.00005 as 5.0E-5; below 0.0001 an exponent of two digits stays.
+    digits, exponent = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", ""), F.substring_index(text, "E", -1)
+    small = F.when(exponent == "-4", F.regexp_replace(F.replace(digits, F.lit("."), F.lit("")), "^(-?)", "$10.000")).otherwise(
+        F.concat(digits, F.lit("e-"), F.lpad(F.replace(exponent, F.lit("-"), F.lit("")), 2, "0")))
+    return F.when(text.contains("E-"), small).otherwise(text)
 
 
 def reply_text(labels: str = "labels", logos: str = "logos", faces: str = "faces") -> Column:

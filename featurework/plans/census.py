@@ -514,3 +514,17 @@ FROM c
 
 
 CENSUS_ASSEMBLE_FEATURES_SQL = _assemble_sql()
+
+_NUMERIC_NAMES = ", ".join(f"'{n}'" for n, kind in FIELDS if kind == "int")
+CENSUS_FILE_VALIDATE_SQL = f"""
+WITH l AS (SELECT file, line_no, string_split(line, ',') AS p FROM census_lines),
+n AS (SELECT file, count(*) AS total FROM l GROUP BY file),
+f AS (SELECT file, line_no, unnest({FIELD_NAMES}) AS feature, unnest(range(1, 16)) AS i, p FROM l),
+v AS (SELECT file, feature, coalesce(trim(p[i], ' '), '') AS v FROM f),
+a AS (
+  SELECT file, feature, 'presence' AS anomaly FROM v WHERE v = ''
+  UNION ALL SELECT file, feature, 'type' FROM v WHERE v <> '' AND feature IN ({_NUMERIC_NAMES})
+    AND NOT (regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL)
+  UNION ALL SELECT file, 'column_' || unnest(range(16, len(p) + 1)), 'new_column' FROM l)
+SELECT file, feature, anomaly, count(*) AS lines, count(*) / any_value(total) AS share FROM a JOIN n USING (file) GROUP BY ALL
+"""

@@ -69,3 +69,25 @@ def trip_monthly_validate(spark: SparkSession, root: str) -> DataFrame:
                .join(allowed, ["baseline", "feature", "value"], "left_anti")
                .select("month", "baseline", "feature", F.lit("out_of_domain").alias("anomaly"), "value", "n", "trips"))
     return missing.unionByName(unknown).select("month", "baseline", "feature", "anomaly", "value", F.col("n").alias("trips"), share)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+TRIP_MONTHLY_VALIDATE_SQL = """
+WITH t AS (SELECT strftime(trip_start_timestamp, '%Y-%m') AS month, * FROM trips),
+m AS (SELECT month, lag(month) OVER (ORDER BY month) AS baseline, n FROM (SELECT month, count(*) AS n FROM t GROUP BY month)),
+u AS (UNPIVOT (SELECT month, row_number() OVER () AS r, COLUMNS(* EXCLUDE month)::VARCHAR FROM t)
+      ON COLUMNS(* EXCLUDE (month, r)) INTO NAME feature VALUE value),
+p AS (SELECT month, feature, count(*) FILTER (WHERE value <> 'nan' OR feature IN ('payment_type', 'company')) AS present
+      FROM u GROUP BY ALL),
+f AS (SELECT DISTINCT feature FROM u),
+x AS (SELECT m.month, baseline, n, feature, n - coalesce(present, 0) AS missing
+      FROM m CROSS JOIN f LEFT JOIN p USING (month, feature)),
+v AS (SELECT month, feature, value, count(*) AS c FROM u WHERE feature IN ('unique_key', 'taxi_id', 'payment_type', 'company') GROUP BY ALL),
+d AS (SELECT month AS baseline, feature FROM v GROUP BY ALL HAVING count(*) <= 100)
+SELECT a.month, a.baseline, a.feature, 'missing' AS anomaly, NULL AS value, a.missing AS trips, a.missing / a.n AS share
+FROM x a JOIN x b ON b.month = a.baseline AND b.feature = a.feature WHERE b.missing = 0 AND a.missing > 0
+UNION ALL
+SELECT v.month, m.baseline, v.feature, 'out_of_domain', v.value, v.c, v.c / m.n
+FROM v JOIN m USING (month) JOIN d ON d.baseline = m.baseline AND d.feature = v.feature
+WHERE NOT EXISTS (SELECT 1 FROM v o WHERE o.month = m.baseline AND o.feature = v.feature AND o.value = v.value)
+"""

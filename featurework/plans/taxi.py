@@ -269,14 +269,20 @@ def trip_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_custom_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """User aggregates for every slice: share of scores above 0.5 and mean fare."""
+    """Metrics of every slice in long form: the built-in ones, and a user's own.
+
+    The own ones are the share of scores above 0.5 and the mean fare.
+    """
     fare = F.col("fare")
     metrics = {
         "share_above_half": F.avg((F.col("score") > 0.5).cast("double")),
         "mean_fare": F.avg(F.when(fare.isNotNull() & ~F.isnan(fare), fare)),
     }
-    return ev.custom_slice_metrics(scored_trips(spark, root), TAXI_SLICES, metrics,
-                                   by=["model_version"])
+    scored, keys = scored_trips(spark, root), ["model_version", *ev.slice_keys()]
+    known = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                      for m in ("n", "mean_label", "mean_score", "auc")))
+    return ev.custom_slice_metrics(scored, TAXI_SLICES, metrics, by=["model_version"]).unionByName(
+        analysis(scored).select(*keys, F.inline(known)))
 
 
 def compare_model_runs(spark: SparkSession, root: str, a: str | None = None,
@@ -491,7 +497,7 @@ SELECT unique_key, trip_start_timestamp, fare, company FROM trips
 ORDER BY {_H.format(x="'0:' || unique_key")}, unique_key LIMIT 10000
 """
 
-_SCORED_TRIPS_SQL = """
+SCORED_TRIPS_SQL = """
 WITH t AS (SELECT DISTINCT ON (unique_key) * FROM trips),
 s AS (
   SELECT s.model_version, s.score,
@@ -500,14 +506,14 @@ s AS (
   FROM trip_scores s JOIN t USING (unique_key))
 """
 
-TRIP_CALIBRATION_SQL = _SCORED_TRIPS_SQL + """
+TRIP_CALIBRATION_SQL = SCORED_TRIPS_SQL + """
 SELECT model_version, CAST(least(floor(score * 10), 9) + 1 AS INTEGER) AS bucket,
   (least(floor(score * 10), 9)) / 10.0 AS lower, (least(floor(score * 10), 9) + 1) / 10.0 AS upper,
   count(*) AS count, avg(score) AS mean_score, avg(label) AS mean_label
 FROM s GROUP BY 1, 2, 3, 4
 """
 
-TRIP_THRESHOLD_CURVE_SQL = _SCORED_TRIPS_SQL + """,
+TRIP_THRESHOLD_CURVE_SQL = SCORED_TRIPS_SQL + """,
 g AS (SELECT DISTINCT model_version, i FROM s, range(0, 101) r(i)),
 c AS (
   SELECT g.model_version, g.i / 100 AS threshold,
@@ -527,7 +533,7 @@ FROM c
 
 def _slice_rows_sql(extra: str = "") -> str:
     """Scored trips (CTE ``s``) expanded to one row per standard slice (CTE ``k``)."""
-    scored = _SCORED_TRIPS_SQL.replace(
+    scored = SCORED_TRIPS_SQL.replace(
         "SELECT s.model_version, s.score,",
         "SELECT s.model_version, s.score, t.fare, t.company, hour(t.trip_start_timestamp) AS hr, "
         "dayofweek(t.trip_start_timestamp) + 1 AS dy, month(t.trip_start_timestamp) AS mo,")
@@ -562,7 +568,7 @@ FROM r GROUP BY model_version, slice, value_1, value_2
 
 TAXI_MODEL_ANALYSIS_SQL = _SLICED_SQL
 
-TRIP_BINARY_METRICS_SQL = _SCORED_TRIPS_SQL.replace(
+TRIP_BINARY_METRICS_SQL = SCORED_TRIPS_SQL.replace(
     "SELECT s.model_version, s.score,", "SELECT s.model_version, s.score, t.fare,") + """,
 c AS (SELECT model_version, score, sum(label) AS pos, sum(1 - label) AS neg FROM s GROUP BY ALL),
 r AS (
@@ -752,7 +758,9 @@ g AS (SELECT model_version, slice, value_1, value_2,
       FROM k GROUP BY ALL)
 SELECT model_version, slice, value_1, value_2, 'share_above_half' AS metric, share_above_half AS value FROM g
 UNION ALL SELECT model_version, slice, value_1, value_2, 'mean_fare', mean_fare FROM g
-"""
+""" + "".join(f"""UNION ALL SELECT model_version, slice, value_1, value_2, '{m}', CAST({m} AS DOUBLE)
+FROM ({TAXI_MODEL_ANALYSIS_SQL})
+""" for m in ("n", "mean_label", "mean_score", "auc"))
 
 TAXI_TIP_PREPROCESS_SQL = f"""
 WITH r AS (

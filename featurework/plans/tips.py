@@ -83,3 +83,21 @@ def taxi_training_window_compare(spark: SparkSession, root: str, recent: tuple[s
 def trip_operating_points(spark: SparkSession, root: str, levels: tuple[float, ...] = (0.5, 0.7, 0.9)) -> DataFrame:
     """Thresholds of each tip model with the best recall at a precision, and the best precision at a recall."""
     return ev.operating_points(taxi.scored_trips(spark, root), "label", "score", levels, by=["model_version"])
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+TRIP_OPERATING_POINTS_SQL = taxi.SCORED_TRIPS_SQL + """,
+h AS (SELECT DISTINCT model_version, score AS threshold FROM s),
+c AS (SELECT h.model_version, threshold, sum(label) FILTER (WHERE score >= threshold) AS tp,
+             count(*) FILTER (WHERE score >= threshold) AS predicted, sum(label) AS positive
+      FROM h JOIN s USING (model_version) GROUP BY ALL),
+p AS (SELECT model_version, threshold, tp / predicted AS precision, tp / nullif(positive, 0) AS recall FROM c),
+w AS (SELECT DISTINCT model_version, given, level FROM s, (VALUES ('precision'), ('recall')) g(given),
+             (VALUES (0.5::DOUBLE), (0.7::DOUBLE), (0.9::DOUBLE)) l(level)),
+b AS (SELECT w.*, threshold, precision, recall FROM w JOIN p ON p.model_version = w.model_version AND recall IS NOT NULL
+        AND CASE WHEN given = 'precision' THEN precision ELSE recall END >= level
+      QUALIFY row_number() OVER (PARTITION BY w.model_version, given, level ORDER BY
+        CASE WHEN given = 'precision' THEN recall ELSE precision END DESC,
+        CASE WHEN given = 'precision' THEN precision ELSE recall END DESC) = 1)
+SELECT model_version, given, level, threshold, precision, recall FROM w LEFT JOIN b USING (model_version, given, level)
+"""

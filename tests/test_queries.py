@@ -2,8 +2,9 @@ import math
 import os
 
 import duckdb
+import pytest
 
-from featurework.plans import rentals
+from featurework.plans import census, contracts, messages, rentals, taxi, tips
 
 
 def _duck(root, sql):
@@ -22,15 +23,16 @@ def _same(got, want):
         else x == y for ra, rb in zip(a, b) for x, y in zip(ra, rb))
 
 
-def test_residual_by_station_matches_reference_sql(spark, data_dir):
+@pytest.mark.parametrize("query, sql", [
+    (rentals.rental_residual_by_station, rentals.RENTAL_RESIDUAL_BY_STATION_SQL),
+    (rentals.rental_regression_metrics, rentals.RENTAL_REGRESSION_METRICS_SQL),
+    (taxi.trip_custom_metrics, taxi.TRIP_CUSTOM_METRICS_SQL),
+    (tips.trip_operating_points, tips.TRIP_OPERATING_POINTS_SQL),
+    (census.census_file_validate, census.CENSUS_FILE_VALIDATE_SQL),
+    (contracts.trip_monthly_validate, contracts.TRIP_MONTHLY_VALIDATE_SQL),
+    (messages.message_reply_texts, messages.MESSAGE_REPLY_TEXTS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_query_equals_its_reference_sql(spark, data_dir, query, sql):
     root = f"{data_dir}/sf0.01"
-    got = rentals.rental_residual_by_station(spark, root).collect()
-    want = _duck(root, rentals.RENTAL_RESIDUAL_BY_STATION_SQL)
-    assert _same(got, want)
-
-
-def test_regression_metrics_match_reference_sql(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    got = rentals.rental_regression_metrics(spark, root).collect()
-    want = _duck(root, rentals.RENTAL_REGRESSION_METRICS_SQL)
-    assert _same(got, want)
+    want = _duck(root, sql)
+    assert want and _same(query(spark, root).collect(), want)
