@@ -8,7 +8,9 @@ Texts that agree in a whole band are candidates; their exact weighted similarity
 
 Links are joined to classes as connected components.  Within a band's group of candidates, each
 text is first compared with two of the group, which joins most groups to one class.  Where several
-classes are left in a group, all pairs of texts from different classes are compared, block by block.
+classes are left, as among texts on one template, the texts are grouped anew by their rare shingles.
+Two texts can only be similar enough if they share one of the rarest that make up a fifth of their
+weight, so what many texts have in common brings none of them together, and no link is lost.
 Copies of one text are reduced to one before that.
 """
 
@@ -56,7 +58,9 @@ def document_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def shingle_weights(documents: DataFrame, text: str) -> np.ndarray:
-    """Inverse-document-frequency weight for each of ``FREQUENCIES`` hash values, from all documents.
+    """Inverse document frequency for each of ``FREQUENCIES`` hash values, from all documents.
+
+    It is 1 where a value is in a part ``COMMON`` of the documents, and more where it is rarer.
 
     Rare shingles that share a value add up to the same small part of the documents at any size.
     """
@@ -78,12 +82,13 @@ def shingle_weights(documents: DataFrame, text: str) -> np.ndarray:
     found = np.zeros(FREQUENCIES + 1, np.int64)
     found[table.column("value").to_numpy()] = table.column("n").to_numpy()
     share = np.maximum(found[:-1], 1) / max(found[-1], 1)
-    return np.clip(np.log(1 / share) / np.log(1 / COMMON), LEAST, 1.0).astype(np.float32)
+    return (np.log(1 / share) / np.log(1 / COMMON)).astype(np.float32)
 
 
 def weight_levels(hashes: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weight of each shingle as a number of ``STEP``s above ``LEAST``."""
-    weight = (1 + np.log(counts)) * weights[(hashes & np.uint64(FREQUENCIES - 1)).astype(np.int64)]
+    rarity = weights[(hashes & np.uint64(FREQUENCIES - 1)).astype(np.int64)]
+    weight = (1 + np.log(counts)) * np.clip(rarity, LEAST, 1.0)
     return np.rint(np.log(weight / LEAST) / np.log(STEP)).astype(np.int64)
 
 
@@ -182,37 +187,70 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, key: str, text: str, w
     return joined.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long, similarity double")
 
 
-def mixed_members(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """(band, hash, node, class, bands, block) for the groups that hold more than one class.
+def mixed_texts(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, class) of texts in a band's group that holds more than one class.
 
     In a group of up to three texts, the comparison with both ends has covered every pair.
-    A class with many texts in a group has blocks of its own, whose texts need no comparison with
-    each other; the small classes of a group share blocks.
     """
     members = texts.join(classes, "node", "left").select(
-        "node", F.coalesce("root", "node").alias("class"), "bands", F.posexplode("bands").alias("band", "hash"))
-    sizes = members.groupBy("band", "hash", "class").agg(F.count("*").alias("n"))
+        "node", F.coalesce("root", "node").alias("class"), F.posexplode("bands").alias("band", "hash"))
+    mixed = members.groupBy("band", "hash").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low < high and n > 3")
+    return members.join(mixed, ["band", "hash"]).select("node", "class").distinct()
+
+
+def rare_shingles(documents: DataFrame, key: str, text: str, weights: np.ndarray) -> DataFrame:
+    """(node, class, shingle) with the rarest shingles of each text, up to the share that it may differ in.
+
+    Of the shingles that two texts share, the rarest is among these for both if their similarity is
+    ``SIMILAR`` or more: all they share follows it in the order of rarity and has that share of the weight.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(weights)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in row_slices(batch.column(2)):
+                hashes, rows, counts = document_shingles(batch.column(2).slice(begin, end - begin))
+                weight = STEP ** weight_levels(hashes, counts, shared.value)
+                order = np.lexsort((hashes, -shared.value[(hashes & np.uint64(FREQUENCIES - 1)).astype(np.int64)], rows))
+                hashes, rows, weight = hashes[order], rows[order], weight[order]
+                total = np.bincount(rows, weight, end - begin)
+                before = np.cumsum(weight) - weight
+                before -= before[np.searchsorted(rows, rows)]
+                rare = total[rows] - before >= (SIMILAR - 1e-6) * total[rows]
+                of = pa.array(rows[rare] + begin)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(hashes[rare].view(np.int64))],
+                                                 names=["node", "class", "shingle"])
+
+    return documents.select(key, "class", text).mapInArrow(choose, "node long, class long, shingle long")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """(shingle, node, class, block) for the shingles that occur in more than one class.
+
+    A class with many texts has blocks of its own, whose texts need no comparison with each other;
+    the small classes of a shingle share blocks.
+    """
+    sizes = members.groupBy("shingle", "class").agg(F.count("*").alias("n"))
     small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0)).alias("small")
-    mixed = sizes.groupBy("band", "hash").agg(
-        small, F.count("*").alias("classes"), F.sum("n").alias("texts")).where("classes > 1 and texts > 3")
+    mixed = sizes.groupBy("shingle").agg(small, F.count("*").alias("classes")).where("classes > 1").drop("classes")
     large = F.col("n") >= BLOCK
     salt = F.when(large, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))).otherwise(
         F.pmod(F.xxhash64("class"), F.ceil(F.col("small") / BLOCK)))
     block = F.struct(large.alias("large"), F.when(large, F.col("class")).otherwise(0).alias("of"), salt.alias("salt"))
-    return (members.join(mixed, ["band", "hash"]).join(sizes, ["band", "hash", "class"])
-            .select("band", "hash", "node", "class", "bands", block.alias("block")))
+    return members.join(mixed, "shingle").join(sizes, ["shingle", "class"]).select("shingle", "node", "class", block.alias("block"))
 
 
 def links_between_classes(members: DataFrame, documents: DataFrame, key: str, text: str, weights: np.ndarray) -> DataFrame:
-    """(a, b): classes with texts that agree in a band and have a similarity of ``SIMILAR`` or more.
+    """(a, b): classes with texts that share a rare shingle and have a similarity of ``SIMILAR`` or more.
 
-    Every pair of blocks of a group is a piece of work of its own, and only links leave it.
+    Every pair of blocks of a shingle is a piece of work of its own, and only links leave it.
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        texts, size, band = table.column("text").combine_chunks(), table.num_rows, table.column("band")[0].as_py()
+        texts, size = table.column("text").combine_chunks(), table.num_rows
         parts = []
         for begin, end in row_slices(texts):
             hashes, rows, counts = document_shingles(texts.slice(begin, end - begin))
@@ -222,11 +260,9 @@ def links_between_classes(members: DataFrame, documents: DataFrame, key: str, te
         first = np.searchsorted(rows, np.arange(size + 1))
         total = np.bincount(rows, weight, size)
         of, side = table.column("class").to_numpy(), table.column("side").to_numpy()
-        # Pairs that agree in an earlier band are compared there.
-        earlier = table.column("bands").combine_chunks().flatten().to_numpy().reshape(size, BANDS)[:, :band]
         crossed, own, links = side.min() != side.max(), np.zeros(len(distinct)), set()
         for i in range(size):
-            wanted = (of > of[i]) & ~(earlier == earlier[i]).any(axis=1)
+            wanted = of > of[i]
             if crossed:
                 wanted &= side != side[i]
             if wanted.any():
@@ -238,14 +274,17 @@ def links_between_classes(members: DataFrame, documents: DataFrame, key: str, te
                 links.update((other, int(of[i])) for other in of[alike].tolist())
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    blocks = members.select("band", "hash", "block").distinct()
-    pairs = (blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), ["band", "hash"])
+    blocks = members.select("shingle", "block").distinct()
+    pairs = (blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "shingle")
              .where("x <= y and not (x.large and y.large and x.of = y.of)"))
-    sides = pairs.select("band", "hash", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    sides = pairs.select("shingle", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
     texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    rows = sides.join(members, ["band", "hash", "block"]).join(texts, "node").select(
-        "band", "hash", "x", "y", (F.col("block") == F.col("y")).cast("int").alias("side"), "class", "bands", "text")
-    return rows.groupBy("band", "hash", "x", "y").applyInArrow(compare, "a long, b long")
+    # Neighbours often share many rare shingles with the same texts; one comparison of equal sets is enough.
+    sets = (sides.join(members, ["shingle", "block"]).groupBy("shingle", "x", "y")
+            .agg(F.array_sort(F.collect_list(F.struct("node", "class", (F.col("block") == F.col("y")).cast("int").alias("side")))).alias("set"))
+            .dropDuplicates(["set"]))
+    rows = sets.select("shingle", "x", "y", F.inline("set")).join(texts, "node").select("shingle", "x", "y", "side", "class", "text")
+    return rows.groupBy("shingle", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -262,9 +301,11 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     texts = written(texts, "texts")
     links = similar_pairs(candidate_pairs(texts), documents, "doc", "text", weights)
     classes = components(links.select("a", "b"))
-    members = written(mixed_members(texts, classes), "mixed-groups")
-    if not members.isEmpty():
-        more = written(links_between_classes(members, documents, "doc", "text", weights), "class-links")
+    mixed = written(mixed_texts(texts, classes), "mixed-texts")
+    if not mixed.isEmpty():
+        some = documents.join(mixed.withColumnRenamed("node", "doc"), "doc")
+        members = written(in_blocks(rare_shingles(some, "doc", "text", weights)), "rare-shingles")
+        more = written(links_between_classes(members, some, "doc", "text", weights), "class-links")
         if not more.isEmpty():
             classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     found = texts.select("copy", "node").join(classes, "node", "left").select(
@@ -276,11 +317,12 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each class, that with the smallest key; rows with a null key all stay.
 
-    Rows that share a key count as one document.
+    Rows that share a key are told apart by their texts: equal ones count as one document, and
+    different ones with the smallest key of their class all stay.
     """
     classes = near_duplicate_classes(documents, key, text)
     first = classes.where(F.col(key) == F.col("class_id")).select(key).distinct()
-    return documents.join(first, key, "left_semi").dropDuplicates([key]).unionByName(documents.where(F.col(key).isNull()))
+    return documents.join(first, key, "left_semi").dropDuplicates([key, text]).unionByName(documents.where(F.col(key).isNull()))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
