@@ -11,6 +11,7 @@ Every page is one row and is treated alone, so nothing is shuffled.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -25,8 +26,8 @@ from featurework.session import read_table
 #: Elements whose text is never shown as prose.
 HIDDEN = {"script", "style", "template", "noscript", "title", "svg", "iframe", "object", "textarea",
           "select", "button", "datalist"}
-#: Hidden elements whose content is no markup, so that only their own end tag ends them.
-RAW = {"script", "style", "title", "iframe", "textarea"}
+#: Hidden elements that only their own end tag ends, as their content is no markup or no part of the page.
+RAW = {"script", "style", "title", "iframe", "textarea", "template"}
 #: Elements that hold blocks and tell what the blocks are.
 CONTAINERS = {"article", "main", "nav", "header", "footer", "aside", "form", "div", "section", "ul", "ol",
               "dl", "table", "details", "dialog", "menu", "fieldset", "figure", "blockquote"}
@@ -34,7 +35,7 @@ CONTAINERS = {"article", "main", "nav", "header", "footer", "aside", "form", "di
 BREAKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "pre",
           "hr", "body", "html", "head", "address", "figcaption", "legend", "summary", "center"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "track", "area", "base", "col", "embed"}
-SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+SIDE_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog"}
 #: Words in a class, id or role by which pages mark what is not the article.
 SIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -43,22 +44,31 @@ SIDE_NAMES = {
     "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget",
 }
+#: Names that tell what readers wrote; even the longest thread of comments is not the article.
+READER_NAMES = {"comment", "comments", "replies", "respond"}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]\w+", re.I)
+#: Names that tell about layout or subject, not about what an element is.
+_LAYOUT = re.compile(r"\b(?:has|with|no|without|category|tag|topic|type|format|status)[-_][\w-]+", re.I)
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "side", "article",
             "heading")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, words in links, in a side part, in the article, heading, labelled)."""
+    """Collects (text, words, words in links, hint, in the article, heading, labelled).
+
+    An element whose name or kind hints at a side part gets a number; a block has that of the innermost
+    one around it, and -1 where it surely is in a side part.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.opened: Counter[str] = Counter()
+        self.hints = [0]
         self.hidden = ""
-        self.inside: list[str] = []
+        self.inside: Counter[str] = Counter()
         self.in_link = self.own_label = False
         self.heading = False
         self.parts: list[str] = []
@@ -67,10 +77,10 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.hidden:
             if (tag in CONTAINERS or tag in BREAKS) and tag not in VOID:
-                self.inside.append(tag)
+                self.inside[tag] += 1
             return
         if tag in HIDDEN:
-            self.hidden, self.inside = tag, []
+            self.hidden, self.inside = tag, Counter()
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -81,40 +91,49 @@ class _Blocks(HTMLParser):
             self.own_label = labelled
             self.heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
             if tag in CONTAINERS:
-                _, side, article, label = self.open[-1]
+                _, hint, article, label = self.open[-1]
                 names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-                marked = names and not SIDE_NAMES.isdisjoint(
-                    x.lower() for x in _NAME.findall(_LAYOUT.sub("", names)))
-                side = side or tag in SIDE_ELEMENTS or bool(marked) or tag == "header" and not article
-                self.open.append((tag, side, article or tag in ("article", "main"), label or labelled))
+                marks = {x.lower() for x in _NAME.findall(_LAYOUT.sub("", names))} if names else set()
+                if hint < 0 or tag in SIDE_ELEMENTS or tag == "header" and not article or marks & READER_NAMES:
+                    hint = -1
+                elif tag == "form" or tag not in ("article", "main") and marks & SIDE_NAMES:
+                    self.hints.append(hint)
+                    hint = len(self.hints) - 1
+                self.open.append((tag, hint, article or tag in ("article", "main"), label or labelled))
+                self.opened[tag] += 1
+            else:
+                self.opened[tag] = 1
 
     def handle_startendtag(self, tag, attrs):
         if tag not in HIDDEN:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.hidden and self.closes_around(tag):
-            self.hidden = ""
+        if self.hidden and tag != self.hidden:
+            if self.hidden in RAW:
+                return
+            if self.inside[tag]:
+                self.inside[tag] -= 1
+                return
+            # The end of an element around the hidden one also ends that.
+            if not self.opened[tag]:
+                return
         if self.hidden:
-            if tag == self.hidden:
-                self.hidden = ""
-            elif tag in self.inside:
-                del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag):]
-        elif tag == "a":
+            ended, self.hidden = self.hidden, ""
+            if tag == ended:
+                return
+        if tag == "a":
             self.in_link = False
         elif tag in CONTAINERS:
             self.end_block()
-            depth = max((i for i, x in enumerate(self.open) if x[0] == tag), default=0)
-            if depth:
-                del self.open[depth:]
+            if self.opened[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = self.open.pop()[0]
+                    self.opened[closed] -= 1
         elif tag in BREAKS:
             self.end_block()
-
-    def closes_around(self, tag):
-        """Whether an end tag belongs to an element around the hidden one, whose own end tag is missing."""
-        if self.hidden in RAW or tag in self.inside:
-            return False
-        return tag in BREAKS or any(x[0] == tag for x in self.open[1:])
+            self.opened[tag] = 0
 
     def handle_data(self, data):
         if not self.hidden:
@@ -128,8 +147,8 @@ class _Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            _, side, article, label = self.open[-1]
-            self.blocks.append((text, text.count(" ") + 1, self.linked, side, article, self.heading,
+            _, hint, article, label = self.open[-1]
+            self.blocks.append((text, text.count(" ") + 1, self.linked, hint, article, self.heading,
                                 label or self.own_label))
         self.parts, self.linked = [], 0
         self.in_link = self.own_label = self.heading = False
@@ -141,7 +160,24 @@ def text_blocks(html: str | None) -> list[tuple]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    side = side_parts(parser.hints, parser.blocks)
+    return [(*b[:3], b[3] < 0 or side[b[3]], *b[4:]) for b in parser.blocks]
+
+
+def side_parts(around: list[int], blocks: list[tuple]) -> list[bool]:
+    """Which of the elements that hint at a side part are one; ``around`` has the next one around each.
+
+    An element that holds most of the page's words outside links is the page itself, whatever its name.
+    """
+    prose = [0] * len(around)
+    for _, words, linked, hint, *_ in blocks:
+        prose[max(hint, 0)] += max(words - linked, 0) if hint >= 0 else 0
+    for k in range(len(around) - 1, 0, -1):
+        prose[around[k]] += prose[k]
+    side = [False] * len(around)
+    for k in range(1, len(around)):
+        side[k] = side[around[k]] or 2 * prose[k] <= prose[0]
+    return side
 
 
 def block_features(blocks: list[tuple]) -> np.ndarray:
@@ -154,7 +190,7 @@ def block_features(blocks: list[tuple]) -> np.ndarray:
     return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), marks])
 
 
-def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | float:
+def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 8) -> tuple | float:
     """A binary decision tree by Gini impurity: (feature, threshold, below, above) or a share."""
     share = float(y.mean())
     if depth == 0 or share in (0.0, 1.0):

@@ -65,4 +65,22 @@ PAGES = [
     """<body><article data-main><h2>Notes</h2><p><a href="/source">The full report of the survey</a></p><p>It has forty
     pages.</p><p>Read it.</p></article><p><a href="/next">Next page</a></p></body>""",
     """<body><p><a href="/">One</a></p><p><a href="/2">Two</a></p><p><a href="/3">Three more stories</a></p></body>""",
+    """<body><p data-main>Was the bridge safe when the council opened it to heavy lorries in the spring of that year?</p>
+    <p data-main>No.</p><p data-main>Three engineers had warned the council in writing that the northern pier was moving, and
+    nobody had answered their letters.</p><p data-main>Why?</p><p data-main>The clerk who should have passed them on was ill, and
+    his desk stayed as it was for most of the summer.</p><p><a href="/1">Bridge to close for the whole winter</a></p>
+    <p><a href="/2">Council to answer for repairs that were paid for but never made</a></p><p><a href="/3">Lorries must take the long way</a></p></body>""",
+    """<body><div><p data-main>The seed bank opened its doors to visitors for the first time since it was built into the hill.</p>
+    <p data-main><a href="/s">A map of seed banks</a></p><p data-main>Most of the jars hold grain that no
+    farmer has sown for a hundred years, and some of it still grows.</p></div><h3>More stories</h3><ul><li><a href="/4">Rye returns
+    to the high fields after an absence of forty years</a></li><li><a href="/5">What the old millers knew about flour</a></li><li><a href="/6">A cold spring delays
+    sowing again and the farmers of the valley blame the wind</a></li></ul></body>""",
+    """<body><article data-main><p>The lake froze early and the skaters came out on the first Sunday of the month.</p></article>
+    <ul><li><a href="/7">Where to skate on safe natural ice this week and next</a></li><li><a href="/8">How thick the ice has to be for a horse and cart</a></li></ul>
+    <p>Advertisement</p><p><a href="/9">Older</a></p></body>""",
+    """<body><ul><li><a href="/">Home</a></li><li><a href="/v">Visit the museum with your school</a></li><li><a href="/h">House
+    rules for visitors and their dogs</a></li></ul><p data-main>The museum keeps four thousand clocks, of which about three hundred
+    are wound every Monday morning before the doors open.</p><p data-main>The oldest has one hand.</p></body>""",
+    """<body><p><a href="/b">Back to all reports of this year</a></p><p data-main>Rain fell on twenty days of the month, and the river
+    stood a hand below the wall for most of them.</p><p data-main>Nobody was hurt.</p></body>""",
 ]

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,38 @@ def test_hidden_elements_without_end_tags(spark):
     assert texts(spark, pages) == [text] * len(pages)
 
 
+LONG = "A long walk by the sea makes people hungry, and so does the cold of the north in winter."
+
+
+def test_names_and_forms_around_a_whole_article_do_not_hide_it(spark):
+    article = f"<p>{LONG}</p><p>{LONG}</p>"
+    around = ['<article class="post category-search tag-ads">{}</article>', '<article class="social-policy">{}</article>', '<main id="share-index">{}</main>',
+              '<form action="/"><div>{}</div></form>', '<div class="page with-sidebar"><div id="search-results">{}</div></div>']
+    assert texts(spark, [x.format(article) for x in around]) == [f"{LONG}\n\n{LONG}"] * len(around)
+    comments = f"<article><p>{LONG}</p></article><div id='comments'>{article * 5}</div><div class='ad'>{LONG}</div>"
+    assert texts(spark, [comments]) == [LONG]
+
+
+def test_neighbours_tell_short_answers_from_lists_of_stories(spark):
+    stories = "".join(f"<li><a href='/{i}'>What the harbour master said to us last {day}</a></li>" for i, day in enumerate(("Monday", "Friday", "Sunday")))
+    assert texts(spark, [f"<body><p>{LONG}</p><p>No.</p><p>{LONG}</p><ul>{stories}</ul></body>"]) == [f"{LONG}\n\nNo.\n\n{LONG}"]
+
+
+def test_the_tree_asks_about_neighbours():
+    def asked(tree):
+        return set() if isinstance(tree, float) else {html.FEATURES[tree[0]]} | asked(tree[2]) | asked(tree[3])
+
+    assert asked(html.main_text_tree()) & {"words_before", "links_before", "words_after", "links_after"}
+
+
+def test_stray_end_tags_neither_show_hidden_text_nor_take_long(spark):
+    article = f"<article><p>{LONG}</p></article>"
+    pages = [f"<p>{LONG}</p><template>hidden</p> and still hidden</template>", f"<svg>{'</div></p>' * 50_000}</svg>{article}",
+             f"{'<div>' * 20_000}{'</section>' * 20_000}{article}", f"{'<div class=ad>' * 20_000}{'</div>' * 20_000}{article}"]
+    start = time.monotonic()
+    assert texts(spark, pages) == [LONG] * len(pages) and time.monotonic() - start < 20
+
+
 def test_tree_explains_its_examples():
     tree = html.main_text_tree()
     for page in html_examples.PAGES:
