@@ -1,7 +1,7 @@
 """Web archives written in parallel: sorted shards, rolled files and a manifest.
 
-Records are sorted by range over the tasks.  Each task writes its range to files of its own,
-begins a new one when the compressed size passes a limit, and makes all headers and digests
+Records are sorted by key and cut into shards of equal size.  Each task writes its shard to files of
+its own, begins a new one when the compressed size passes a limit, and makes all headers and digests
 anew from the payload.  A file is written under a temporary name and takes its final name
 when it is complete; the files that count are those listed in the manifest, which Spark
 commits when all tasks are done.  Names and contents depend on the rows alone, so a task that
@@ -19,16 +19,21 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurework.operators.ordering import cumulative_sums
 from featurework.session import fresh_dir, read_table
 
 #: Compressed bytes after which a file is closed and the next one begun.
 FILE_BYTES = 256 << 20
+#: Payload bytes for each shard, which one task writes.
+SHARD_BYTES = 32 << 20
 #: Shorter payloads are always stored, as a reference would save nothing.
 MIN_SHARED = 100
 CAPTURED = "1970-01-01T00:00:00Z"
@@ -39,14 +44,23 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
 
 
 def references(pages: DataFrame) -> DataFrame:
-    """(page_id, first_id) of pages whose payload, if not short, is also that of a smaller key.
+    """(page_id, first_id, digest) of pages whose payload, if not short, is also that of a smaller key.
 
     Only digests are compared, so no payload moves; one that fills much of the table is reduced to
     a row before the join.
     """
     digests = pages.where(F.octet_length("body") >= MIN_SHARED).select("page_id", F.sha2("body", 256).alias("digest"))
     repeated = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(repeated, "digest").where("page_id != first_id").select("page_id", "first_id").distinct()
+    return digests.join(repeated, "digest").where("page_id != first_id").select("page_id", "first_id", "digest").distinct()
+
+
+def shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first key of each shard but the first, in order; they follow from keys and payload sizes alone."""
+    sizes = pages.where("page_id is not null").groupBy(F.lit(0).alias("all"), "page_id").agg(F.sum(F.octet_length("body")).alias("size"))
+    running = cumulative_sums(sizes, ["all"], "page_id", ["size"])
+    shard = F.floor((F.col("__cum_size") - F.col("size")) / shard_bytes).alias("shard")
+    starts = running.groupBy(shard).agg(F.min("page_id").alias("start")).orderBy("start").collect()
+    return np.array([r["start"] for r in starts[1:]], np.int64)
 
 
 def _record(page_id: int | None, url: str | None, body: bytes, first: int | None) -> bytes:
@@ -96,37 +110,44 @@ class _File:
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html",
-                   file_bytes: int = FILE_BYTES) -> DataFrame:
+                   file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Writes a record per row to archives in ``folder``, which must exist, and returns the manifest.
 
     A null body is an empty payload; a null address or key is left out of the headers.  Repeated
-    rows are written once each, all as the kind their key has.
+    rows are written once each.  A record refers to an earlier one only if its own payload is the same,
+    so rows that share a key but not their text are all stored.
     """
     rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"),
                         F.coalesce(F.encode(F.col(body), "UTF-8"), F.lit(b"")).alias("body"))
-    shards = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = shard_starts(rows, shard_bytes)
+
+    @F.arrow_udf("int")
+    def shard(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, keys.to_numpy(zero_copy_only=False), side="right").astype(np.int32))
+
     # A reference travels as a row of its own and stands before its page, so payloads move once.
-    notes = references(rows).select("page_id", F.lit(None).cast("string").alias("url"),
-                                    F.lit(None).cast("binary").alias("body"), "first_id")
+    notes = references(rows).select("page_id", F.col("digest").alias("url"), F.lit(None).cast("binary").alias("body"), "first_id")
     rows = rows.withColumn("first_id", F.lit(None).cast("long")).unionByName(notes)
-    rows = rows.repartitionByRange(shards, "page_id").sortWithinPartitions(
+    rows = rows.repartitionById(len(starts) + 1, shard(F.coalesce("page_id", F.lit(-(1 << 63))))).sortWithinPartitions(
         "page_id", F.col("first_id").desc_nulls_last(), "url", "body")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, number, file, done = TaskContext.get().partitionId(), 0, None, []
-        noted, first = None, None
+        noted, firsts = None, {}
         for batch in batches:
             for page_id, address, payload, reference in zip(
                     batch.page_id.astype("Int64"), batch.url, batch.body, batch.first_id.astype("Int64")):
                 if reference is not pd.NA:
-                    noted, first = page_id, reference
+                    if noted != page_id:
+                        noted, firsts = page_id, {}
+                    firsts[address] = reference
                     continue
                 if file is None:
                     file = _File(folder, f"pages-{shard:06d}-{number:04d}.warc.gz")
                     number += 1
-                known = page_id is not pd.NA
-                file.add(_record(page_id if known else None, address, bytes(payload),
-                                 first if known and page_id == noted else None))
+                known, payload = page_id is not pd.NA, bytes(payload)
+                first = firsts.get(hashlib.sha256(payload).hexdigest()) if known and page_id == noted else None
+                file.add(_record(page_id if known else None, address, payload, first))
                 if file.size >= file_bytes:
                     done.append(file.commit())
                     file = None

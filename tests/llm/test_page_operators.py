@@ -87,9 +87,10 @@ def test_tree_explains_its_examples():
 def archive(spark):
     long = "é" * 60
     rows = [(5, "http://a/5", long), (3, "http://a/3 x", long), (9, None, long), (4, "u", "short"), (6, "u", "short"),
-            (7, "u", None), (8, "u", ""), (9, None, long), (None, "u", long + "!"), (1, "u", "x" * 5000)]
+            (7, "u", None), (8, "u", ""), (9, None, long), (None, "u", long + "!"), (1, "u", "x" * 5000),
+            (9, None, "only here" * 20)]
     folder = fresh_dir(spark, "archive-test")
-    manifest = warc.write_archives(spark.createDataFrame(rows, PAGES), folder, file_bytes=300)
+    manifest = warc.write_archives(spark.createDataFrame(rows, PAGES), folder, file_bytes=300, shard_bytes=500)
     return rows, folder, manifest
 
 
@@ -97,13 +98,15 @@ def test_archives_round_trip(spark, archive):
     rows, folder, manifest = archive
     got = warc.read_archives(manifest, folder).collect()
     assert len(got) == len(rows)
+    bodies = {hashlib.sha256((h or "").encode()).hexdigest(): (h or "").encode() for _, _, h in rows}
+    assert sorted((str(x.page_id), x.payload_digest) for x in got) == sorted(
+        (str(i), hashlib.sha256((h or "").encode()).hexdigest()) for i, _, h in rows)
     for x in got:
-        body = next(h for i, _, h in rows if i == x.page_id) or ""
-        assert x.payload_bytes == len(body.encode())
-        assert x.payload_digest == hashlib.sha256(body.encode()).hexdigest()
-        assert x.refers_to == (3 if x.page_id in (5, 9) else None)
-        assert x.record_type == ("revisit" if x.page_id in (5, 9) else "response")
-        assert x.payload is None if x.refers_to else bytes(x.payload) == body.encode()
+        body = bodies[x.payload_digest]
+        repeats = x.page_id in (5, 9) and body == ("é" * 60).encode()
+        assert (x.payload_bytes, x.refers_to) == (len(body), 3 if repeats else None)
+        assert x.record_type == ("revisit" if repeats else "response")
+        assert x.payload is None if repeats else bytes(x.payload) == body
 
 
 def test_manifest_describes_the_files(archive):
@@ -120,7 +123,7 @@ def test_manifest_describes_the_files(archive):
 
 def test_same_rows_make_the_same_files(spark, archive):
     rows, _, manifest = archive
-    again = warc.write_archives(spark.createDataFrame(rows[::-1], PAGES), fresh_dir(spark, "archive-test"), file_bytes=300)
+    again = warc.write_archives(spark.createDataFrame(rows[::-1], PAGES).repartition(3), fresh_dir(spark, "archive-test"), file_bytes=300, shard_bytes=500)
     assert sorted(again.collect()) == sorted(manifest.collect())
 
 
