@@ -5,8 +5,10 @@ hash of any span then takes one subtraction and one product, so equal spans are
 at once, and the longest common extension of two places is found by binary search.
 
 A fingerprint keeps the hash of the whole text and, for about eight lengths per doubling,
-the hashes of the beginning and of the end of the text.  Two fingerprints so tell how much
-of two texts is alike at both ends, without the texts.
+the hashes of the beginning and of the end of the text.  It also keeps the smallest hashes of
+the spans into which the text falls at places chosen by its content, so that an edit changes
+only the spans it touches.  Two fingerprints so tell how much of two texts is alike at both
+ends and throughout, without the texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from featurework.llm.textarrays import flat, row_slices
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (911382323, 972663749)
 _STEPS = 8
+#: A span ends where the hash of the last ``LOOK`` bytes is a multiple of ``SPAN``, which is its mean length.
+SPAN, LOOK = 32, 8
+#: Span hashes kept of each text.
+KEPT_SPANS = 64
 
 
 #: Powers of the bases and of their inverses, kept up to this length.
@@ -79,8 +85,29 @@ def lengths(n: int) -> np.ndarray:
     return grid[grid <= n]
 
 
+def span_sketches(hashes: PrefixHashes, offsets: np.ndarray) -> list[str]:
+    """The smallest distinct hashes, ascending and in hex, of the spans of each text."""
+    places = np.arange(max(hashes.size - LOOK + 1, 0))
+    cuts = places[hashes.spans(places, places + LOOK) % np.uint64(SPAN) == 0] + LOOK
+    # The seven bytes after a text's beginning may look back into the text before it, so no cut is there.
+    row = np.searchsorted(offsets, cuts - 1, side="right") - 1
+    cuts = cuts[cuts - offsets[row] >= LOOK]
+    bounds = np.unique(np.concatenate([offsets, cuts]))
+    starts, ends = bounds[:-1], bounds[1:]
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    values = hashes.spans(starts, ends) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    order = np.lexsort((values, row))
+    row, values = row[order], values[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (values[1:] != values[:-1])
+    row, values = row[new], values[new]
+    first = np.searchsorted(row, np.arange(len(offsets)))
+    text = values.astype(">u4").tobytes().hex()
+    return [text[8 * a:8 * min(b, a + KEPT_SPANS)] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+
+
 def fingerprint_texts(column: pa.Array) -> list[str]:
-    """The fingerprint of each text: its size, its hash, and those of its ends, in hex."""
+    """The fingerprint of each text: its size, its hash, and those of its ends and spans, in hex."""
     result = []
     for begin, end in row_slices(column, 1 << 20):
         text, offsets = flat(column.slice(begin, end - begin))
@@ -94,8 +121,9 @@ def fingerprint_texts(column: pa.Array) -> list[str]:
         starts, ends = np.repeat(offsets[:-1], counts), np.repeat(offsets[1:], counts)
         heads, tails = ((hashes.spans(a, b) & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
                         for a, b in ((starts, starts + length), (ends - length, ends)))
-        result += [f"{size:x}.{value:016x}.{heads[4 * a:4 * b]}.{tails[4 * a:4 * b]}"
-                   for size, value, a, b in zip(sizes.tolist(), whole.tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
+        result += [f"{size:x}.{value:016x}.{heads[4 * a:4 * b]}.{tails[4 * a:4 * b]}.{spans}"
+                   for size, value, a, b, spans in zip(sizes.tolist(), whole.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(),
+                                                       span_sketches(hashes, offsets))]
     return result
 
 
@@ -114,13 +142,28 @@ def _shared(grid: np.ndarray, first: str, second: str) -> int:
 _GRID = lengths(1 << 40)
 
 
+def _shared_spans(first: str, second: str) -> float:
+    """Share of the spans of two texts that both have, from their smallest hashes.
+
+    Where these are a sample, it is the estimate less twice its standard error, so that chance does not
+    make texts look more alike than they are.
+    """
+    a, b = ({x[i:i + 8] for i in range(0, len(x), 8)} for x in (first, second))
+    smallest = sorted(a | b)[:KEPT_SPANS]
+    common = sum(x in a and x in b for x in smallest) / max(len(smallest), 1)
+    if len(smallest) == KEPT_SPANS:
+        common = max(common - 2 * (common * (1 - common) / KEPT_SPANS) ** 0.5, 0.0)
+    return 2 * common / (1 + common)
+
+
 def fingerprint_likeness(first: str, second: str) -> float:
-    """Share of the longer text that both texts have in common at their ends, 0 to 1."""
+    """Share of two texts that is alike, 0 to 1: at their ends, or throughout if that is more."""
     if first == second:
         return 1.0
     a, b = first.split("."), second.split(".")
     longer = max(int(a[0], 16), int(b[0], 16))
-    return min((_shared(_GRID, a[2], b[2]) + _shared(_GRID, a[3], b[3])) / longer, 1.0)
+    ends = (_shared(_GRID, a[2], b[2]) + _shared(_GRID, a[3], b[3])) / longer
+    return min(max(ends, _shared_spans(a[4], b[4])), 1.0)
 
 
 def fingerprint(text: Column) -> Column:

@@ -161,3 +161,17 @@ def test_costly_documents_are_spread():
 
 def test_no_texts():
     assert len(fingerprints.fingerprint_texts(pa.array([], pa.string()))) == 0
+
+
+def test_likeness_covers_the_whole_text():
+    pick = random.Random(8)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(3000)]
+    text = [pick.choice(words) for _ in range(1000)]
+    ends = ["first", *text[1:-1], "last"]
+    scattered = [("changed" if i % 100 == 50 else w) for i, w in enumerate(text)]
+    other = [pick.choice(words) for _ in range(1000)]
+    column = pa.array(["unlike it", *map(" ".join, (text, ends, scattered, text[500:] + text[:500], other)), "", None])
+    prints = fingerprints.fingerprint_texts(column)
+    likeness = [fingerprints.fingerprint_likeness(prints[1], x) for x in prints]
+    assert min(likeness[2:5]) > 0.8 and max(likeness[0], *likeness[5:]) < 0.1 and likeness[1] == 1
+    assert prints[1:3] == fingerprints.fingerprint_texts(column.slice(1, 2)) and prints[6] == prints[7]
