@@ -8,10 +8,10 @@ Texts that agree in a whole band are candidates; their exact weighted similarity
 
 Links are joined to classes as connected components.  Within a band's group of candidates, each
 text is first compared with two of the group, which joins most groups to one class.  Where several
-classes are left, as among texts on one template, the texts are grouped anew by their rare shingles.
-Two texts can only be similar enough if they share one of the rarest that make up a fifth of their
-weight, so what many texts have in common brings none of them together, and no link is lost.
-Copies of one text are reduced to one before that.
+classes are left, as among texts on one template, only those texts are compared further that share
+a rare shingle with another class.  Two texts can only be similar enough if they share one of the
+rarest that make up a fifth of their weight, so what many texts have in common brings none of them
+together, and no link is lost.  Copies of one text are reduced to one before that.
 """
 
 from __future__ import annotations
@@ -188,7 +188,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, key: str, text: str, w
 
 
 def mixed_texts(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """(node, class) of texts in a band's group that holds more than one class.
+    """(node, class, band_group) of texts in a band's group that holds more than one class.
 
     In a group of up to three texts, the comparison with both ends has covered every pair.
     """
@@ -196,7 +196,8 @@ def mixed_texts(texts: DataFrame, classes: DataFrame) -> DataFrame:
         "node", F.coalesce("root", "node").alias("class"), F.posexplode("bands").alias("band", "hash"))
     mixed = members.groupBy("band", "hash").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low < high and n > 3")
-    return members.join(mixed, ["band", "hash"]).select("node", "class").distinct()
+    return members.join(mixed, ["band", "hash"]).select(
+        "node", "class", F.xxhash64("band", "hash").alias("band_group"))
 
 
 def rare_shingles(documents: DataFrame, key: str, text: str, weights: np.ndarray) -> DataFrame:
@@ -225,26 +226,37 @@ def rare_shingles(documents: DataFrame, key: str, text: str, weights: np.ndarray
     return documents.select(key, "class", text).mapInArrow(choose, "node long, class long, shingle long")
 
 
+def texts_to_compare(rare: DataFrame, mixed: DataFrame) -> DataFrame:
+    """(group, node, class) of the texts in a band's group that share a rare shingle with another class there."""
+    def in_several_classes(rows: DataFrame, *keys: str) -> DataFrame:
+        several = rows.groupBy(*keys).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        return rows.join(several.select(*keys), list(keys))
+
+    groups = mixed.select("node", F.col("band_group").alias("group"))
+    shared = in_several_classes(in_several_classes(rare, "shingle").join(groups, "node"), "shingle", "group")
+    return shared.select("group", "node", "class").distinct()
+
+
 def in_blocks(members: DataFrame) -> DataFrame:
-    """(shingle, node, class, block) for the shingles that occur in more than one class.
+    """(group, node, class, block) for groups of texts in more than one class.
 
     A class with many texts has blocks of its own, whose texts need no comparison with each other;
-    the small classes of a shingle share blocks.
+    the small classes of a group share blocks.
     """
-    sizes = members.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("group", "class").agg(F.count("*").alias("n"))
     small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0)).alias("small")
-    mixed = sizes.groupBy("shingle").agg(small, F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    mixed = sizes.groupBy("group").agg(small, F.count("*").alias("classes")).where("classes > 1").drop("classes")
     large = F.col("n") >= BLOCK
     salt = F.when(large, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))).otherwise(
         F.pmod(F.xxhash64("class"), F.ceil(F.col("small") / BLOCK)))
     block = F.struct(large.alias("large"), F.when(large, F.col("class")).otherwise(0).alias("of"), salt.alias("salt"))
-    return members.join(mixed, "shingle").join(sizes, ["shingle", "class"]).select("shingle", "node", "class", block.alias("block"))
+    return members.join(mixed, "group").join(sizes, ["group", "class"]).select("group", "node", "class", block.alias("block"))
 
 
 def links_between_classes(members: DataFrame, documents: DataFrame, key: str, text: str, weights: np.ndarray) -> DataFrame:
-    """(a, b): classes with texts that share a rare shingle and have a similarity of ``SIMILAR`` or more.
+    """(a, b): classes with texts in one group that have a similarity of ``SIMILAR`` or more.
 
-    Every pair of blocks of a shingle is a piece of work of its own, and only links leave it.
+    Every pair of blocks of a group is a piece of work of its own, and only links leave it.
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
@@ -274,17 +286,17 @@ def links_between_classes(members: DataFrame, documents: DataFrame, key: str, te
                 links.update((other, int(of[i])) for other in of[alike].tolist())
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    blocks = members.select("shingle", "block").distinct()
-    pairs = (blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "shingle")
+    blocks = members.select("group", "block").distinct()
+    pairs = (blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "group")
              .where("x <= y and not (x.large and y.large and x.of = y.of)"))
-    sides = pairs.select("shingle", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    sides = pairs.select("group", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
     texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    # Neighbours often share many rare shingles with the same texts; one comparison of equal sets is enough.
-    sets = (sides.join(members, ["shingle", "block"]).groupBy("shingle", "x", "y")
+    # The same texts often meet in several bands; one comparison of equal sets is enough.
+    sets = (sides.join(members, ["group", "block"]).groupBy("group", "x", "y")
             .agg(F.array_sort(F.collect_list(F.struct("node", "class", (F.col("block") == F.col("y")).cast("int").alias("side")))).alias("set"))
             .dropDuplicates(["set"]))
-    rows = sets.select("shingle", "x", "y", F.inline("set")).join(texts, "node").select("shingle", "x", "y", "side", "class", "text")
-    return rows.groupBy("shingle", "x", "y").applyInArrow(compare, "a long, b long")
+    rows = sets.select("group", "x", "y", F.inline("set")).join(texts, "node").select("group", "x", "y", "side", "class", "text")
+    return rows.groupBy("group", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -303,8 +315,9 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     classes = components(links.select("a", "b"))
     mixed = written(mixed_texts(texts, classes), "mixed-texts")
     if not mixed.isEmpty():
-        some = documents.join(mixed.withColumnRenamed("node", "doc"), "doc")
-        members = written(in_blocks(rare_shingles(some, "doc", "text", weights)), "rare-shingles")
+        some = documents.join(mixed.select(F.col("node").alias("doc"), "class").distinct(), "doc")
+        rare = written(rare_shingles(some, "doc", "text", weights), "rare-shingles")
+        members = written(in_blocks(texts_to_compare(rare, mixed)), "texts-to-compare")
         more = written(links_between_classes(members, some, "doc", "text", weights), "class-links")
         if not more.isEmpty():
             classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
