@@ -28,7 +28,6 @@ def test_blank_required_fields_are_quarantined(spark):
 def test_recall_at_a_precision(spark):
     rows = [("m", 1, 0.9), ("m", 0, 0.7), ("m", 1, 0.6), ("m", 0, 0.2), ("w", 0, 0.9), ("w", 0, 0.1)]
     scored = spark.createDataFrame(rows, "model string, label int, score double")
-    curve = ev.threshold_curve(scored, "label", "score", by=["model"], steps=10)
-    got = {r[0]: r[1] for r in ev.best_at(curve, "recall", "precision", 0.6, ["model"]).collect()}
-    assert got == {"m": 1.0, "w": None}
-    assert ev.best_at(curve.where("model = 'm'"), "precision", "recall", 0.9).first()[0] == pytest.approx(2 / 3)
+    got = {(r["model"], r["given"], r["level"]): r for r in ev.operating_points(scored, "label", "score", [0.6, 0.9], ["model"]).collect()}
+    assert got["m", "precision", 0.6]["recall"] == 1.0 and got["w", "precision", 0.6]["recall"] is None
+    assert got["m", "recall", 0.9]["precision"] == pytest.approx(2 / 3)
