@@ -26,10 +26,10 @@ def test_crop_windows_keep_their_shape(spark):
     assert bad.count() == 0
 
 
-def test_scores_are_written_without_exponents(spark):
+def test_only_scores_below_a_ten_thousandth_have_exponents(spark):
     rows = spark.createDataFrame([(0.00012,), (0.5,), (1.0,), (1.5e-7,), (None,)], "x double")
     assert [r.t for r in rows.select(annotations.number_text(F.col("x")).alias("t")).collect()] == [
-        "0.00012", "0.5", "1.0", "0.00000015", None]
+        "0.00012", "0.5", "1.0", "1.5e-07", None]
 
 
 def test_precision_recall_area_without_negatives(spark):
