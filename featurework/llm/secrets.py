@@ -1,14 +1,16 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Known forms are found by regular expressions.  Other candidates are strings of at least
-``WINDOW`` letters, digits and symbols; a window slides over each, and its Shannon entropy
-is kept up to date by the counts of the character that enters and the one that leaves.  A
+``WINDOW`` letters, digits and symbols; a window slides over each with a running count of
+every character, so a step costs the same however wide the window is.  A
 candidate is reported if its best window reaches the limit of its character class and no
 allow-listed form explains it.  Everything is a column function.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,38 +30,51 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 ENTROPY = {r"[0-9a-f]+": 2.9, r"[0-9A-F]+": 2.9, r"[a-z]+|[A-Z]+": 3.2, r"[^A-Z]+|[^a-z]+": 3.4,
            r"[A-Za-z]+": 3.58, r".+": 3.64}
 #: Pairs of letters that are rare in English, French, German and Spanish words.  They make up more than half of
-#: the pairs in random letters; a string of letters with less than the share ``READABLE`` is taken for words.
+#: the pairs in random letters.  Words, names and paths (``WORDS``) with less than the share ``READABLE`` of
+#: rare pairs to letters are harmless.
 RARE_PAIRS = (
     "a[fjkvxz]|b[bcdfghijkmnpqrstuvwxyz]|c[bcdfgjlmnpqrsuvwxyz]|d[cdfgjkmpquvxyz]|e[fjxy]|f[bcdfgjkmnpquvwxyz]|"
     "g[cdfgjkmpquvwxyz]|h[dfjmqxy]|i[fjkuwxyz]|j[bcdefghijklmnopqrstuvwxyz]|k[abcdfghijklmnopqrstuvwxyz]|"
     "l[bcdfghjkmnpqrstuvwxz]|m[bcdfghjklmnpqrstuvwxyz]|n[fjxy]|o[hjkpqvxyz]|p[bcdghijklmnpqstuvwxyz]|"
     "q[abcdefghijklmnopqrstvwxyz]|r[fjqxy]|s[fkvxyz]|t[dfgjkmqxy]|u[dfjkquwyz]|v[abcdfghjklmnpqrstuvwxyz]|"
     "w[bcdefgjklmnopqrstuvwxyz]|x[bcdfghijklmnpqrstuvwxyz]|y[bcdfgjklmpquvwxyz]|z[bcdfghijklmnopqrstvwxyz]")
+WORDS = r"[A-Za-z/_=-]+[0-9]{0,8}"
 READABLE = 0.25
-#: Harmless forms that look random: identifiers, numbers, dates, placeholders and readable paths.
+#: Harmless forms that look random: identifiers, numbers, dates and placeholders.
 ALLOWED = [
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"[0-9+/_=-]+",
     r"(?i).*(example|placeholder|dummy|xxxx).*",
-    r"/?([A-Za-z]+[-_/=])+[A-Za-z]*[0-9]{0,8}",
 ]
 
 SPAN = "array<struct<start:int,end:int,kind:string>>"
+#: Matches that are placed together.
+BLOCK = 256
 
 
 def _places(text: Column, pattern: str, found: Column, kind: str) -> Column:
-    """Spans of the matches ``found``: what ``split`` leaves between them tells where they are."""
+    """Spans of the matches ``found``: what ``split`` leaves between them tells where they are.
+
+    Matches are placed in blocks, as a growing list is copied at each step.
+    """
     sizes = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)),
                        lambda match, gap: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def step(done: Column, x: Column) -> Column:
+    def place(done: Column, x: Column) -> Column:
         first = done["at"] + x["gap"]
         last = first + x["size"]
         span = F.struct(first.alias("start"), last.alias("end"), F.lit(kind).alias("kind"))
         return F.struct(last.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(sizes, start, step, lambda done: done["spans"])
+    def place_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+        return bind(F.aggregate(block, start, place), lambda placed: F.struct(
+            placed["at"].alias("at"), F.concat(done["blocks"], F.array(placed["spans"])).alias("blocks")))
+
+    blocks = bind(sizes, lambda all_sizes: F.transform(
+        F.sequence(F.lit(1), F.size(all_sizes), F.lit(BLOCK)), lambda i: F.slice(all_sizes, i, F.lit(BLOCK))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+    return F.aggregate(blocks, start, place_block, lambda done: F.flatten(done["blocks"]))
 
 
 def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
@@ -78,29 +93,36 @@ def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
 def window_entropy(string: Column) -> Column:
     """Highest Shannon entropy of any ``WINDOW`` successive characters, in bits per character.
 
-    With n of the window's characters alike, their share of the sum is n log2 n; a step
-    changes only the shares of the entering and the leaving character.
+    The string holds ASCII characters only and at least ``WINDOW`` of them.  Counts stand in a
+    text of 128 characters: the one at a character's code is the count's own character.  With n
+    of the window's characters alike, their part of the sum is n log2 n.
     """
+    part = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
+    gains = F.lit([after - before for before, after in zip(part, part[1:])])
+
+    def changed(state: Column, code: Column, by: int) -> Column:
+        """The counts and their sum with one character more (``by`` 1) or less (-1)."""
+        return bind(F.ascii(F.substring(state["counts"], code, F.lit(1))), lambda n: F.struct(
+            F.overlay(state["counts"], F.char(n + by), code, F.lit(1)).alias("counts"),
+            (state["sum"] + by * F.get(gains, n if by > 0 else n - 1)).alias("sum"), state["least"].alias("least")))
 
-    def share(n: Column) -> Column:
-        return F.when(n == 0, 0.0).otherwise(n * F.log2(n))
+    def noted(state: Column) -> Column:
+        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"),
+                        F.least(state["least"], state["sum"]).alias("least"))
 
-    def best(chars: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            begin = F.greatest(i - (WINDOW - 1), F.lit(0))
-            shared = F.slice(chars, begin + 1, i - begin)
-            count = lambda c: F.size(F.filter(shared, lambda x: x == c))
-            gained = bind(count(F.get(chars, i)), lambda n: share(n + 1) - share(n))
-            lost = F.when(i >= WINDOW, bind(count(F.get(chars, i - WINDOW)), lambda n: share(n + 1) - share(n)))
-            return bind(done["sum"] + gained - F.coalesce(lost, F.lit(0.0)), lambda total: F.struct(
-                total.alias("sum"), F.when(i >= WINDOW - 1, F.least(done["least"], total)).otherwise(
-                    done["least"]).alias("least")))
+    def slide(state: Column, codes: Column) -> Column:
+        rest = bind(changed(state, codes["leaves"], -1), lambda left: changed(left, codes["enters"], 1))
+        return bind(rest, noted)
 
-        start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, step,
-                           lambda done: F.log2(F.lit(float(WINDOW))) - done["least"] / WINDOW)
+    def best(codes: Column) -> Column:
+        start = F.struct(F.repeat(F.lit("\0"), F.lit(128)).alias("counts"), F.lit(0.0).alias("sum"),
+                         F.lit(float("inf")).alias("least"))
+        first = F.aggregate(F.slice(codes, 1, WINDOW), start, lambda state, code: changed(state, code, 1))
+        steps = F.arrays_zip(F.slice(codes, 1, F.size(codes) - WINDOW).alias("leaves"),
+                             F.slice(codes, WINDOW + 1, F.size(codes)).alias("enters"))
+        return F.aggregate(steps, bind(first, noted), slide, lambda state: math.log2(WINDOW) - state["least"] / WINDOW)
 
-    return bind(F.split(string, "(?!^)"), best)
+    return bind(F.transform(F.split(string, "(?!^)(?!$)"), F.ascii), best)
 
 
 def _random(string: Column) -> Column:
@@ -108,7 +130,8 @@ def _random(string: Column) -> Column:
     limit = F.coalesce(*[F.when(string.rlike(f"^({pattern})$"), F.lit(bits)) for pattern, bits in ENTROPY.items()])
     allowed = string.rlike("^(" + "|".join(ALLOWED) + ")$")
     rare = F.regexp_count(F.lower(string), F.lit(f"(?={RARE_PAIRS})"))
-    words = string.rlike("^[A-Za-z]+$") & (rare < READABLE * F.length(string))
+    letters = F.length(F.regexp_replace(string, "[^A-Za-z]", ""))
+    words = string.rlike(f"^{WORDS}$") & (rare < READABLE * letters)
     return ~allowed & ~words & (window_entropy(string) >= limit)
 
 

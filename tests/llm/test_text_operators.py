@@ -4,6 +4,7 @@ All texts are made up for the tests, the credentials among them too.
 """
 
 import collections
+import math
 import os
 import random
 import re
@@ -84,6 +85,37 @@ def test_few_random_strings_of_any_class_are_missed(spark):
     assert frame(spark, words).where(F.size(secrets.secret_spans(F.col("text"))) > 0).count() == 0
 
 
+def test_window_entropy_equals_a_count_of_each_window(spark):
+    made = random.Random(8)
+    strings = ["".join(made.choices("aaabcdXYZ019+/_=-"[:made.randint(1, 17)], k=n)) for n in [20, 21, 39, 40, 41, 300] * 5]
+    got = frame(spark, strings).select("text", secrets.window_entropy(F.col("text")).alias("bits")).collect()
+
+    def plain(window):
+        return -sum(n / 20 * math.log2(n / 20) for n in collections.Counter(window).values())
+
+    for x in got:
+        assert abs(x.bits - max(plain(x.text[i:i + 20]) for i in range(len(x.text) - 19))) < 1e-9
+
+
+def test_random_letters_after_a_prefix_are_secrets_and_paths_are_not(spark):
+    # Keys made up for the test.
+    keys = ["key-QwXzPkLmVbNtRsYhGfDc", "live_zqXvKwPjRtBnMcGdHfLs"]
+    paths = ["src/main/resources/messages", "Internationalization2024", "/usr/share/documentation/licenses", "-" * 40]
+    got = frame(spark, keys + paths).where(F.size(secrets.secret_spans(F.col("text"))) > 0).select("text").collect()
+    assert {x.text for x in got} == set(keys)
+
+
+def test_many_secrets_in_one_text_keep_their_places(spark):
+    made = random.Random(9)
+    # Random strings made up for the test.
+    words = ["".join(made.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=40)) for _ in range(700)]
+    text = " é ".join(words)
+    (got,) = frame(spark, [text]).select(secrets.secret_spans(F.col("text")).alias("s")).collect()
+    assert [text[s.start:s.end] for s in got.s] == words
+    empty = frame(spark, [""]).limit(0).select(secrets.secret_spans(F.col("text")).alias("s"))
+    assert empty.count() == 0
+
+
 def test_spans_and_common_extensions_of_prefix_hashes():
     text = np.frombuffer(("abcde" * 40 + "x" + "abcde" * 30).encode(), np.uint8)
     hashes = fingerprints.PrefixHashes(text)
