@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurework.llm.tables import bounded_sample, fold
+from featurework.llm.tables import bounded_sample_by, fold
 from featurework.llm.textarrays import flat, row_slices
 from featurework.session import read_table
 
@@ -84,9 +84,12 @@ def _blocks(texts: pa.Array, rows: int = 512):
 
 
 def fit_languages(documents: DataFrame, most: int = MAX_TRAINING_ROWS) -> LanguageModel | None:
-    """A model fitted on at most ``most`` rows that have a text and a language; None without any."""
-    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rows = bounded_sample(known, "doc_id", most).select("text", "lang").toArrow()
+    """A model fitted on at most ``most`` rows that have a text and a language; None without any.
+
+    Rare languages get more than their share of these rows, so they are learnt too.
+    """
+    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    rows = bounded_sample_by(known, "doc_id", "lang", most).select("text", "lang").toArrow()
     if not rows.num_rows:
         return None
     rows = rows.combine_chunks()

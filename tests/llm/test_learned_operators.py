@@ -24,6 +24,21 @@ def test_languages_of_held_out_texts(spark):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_a_rare_language_is_learnt_from_a_bounded_sample(spark):
+    made = random.Random(12)
+    rows = [(i, " ".join(made.choices(WORDS[lang], k=30)), lang)
+            for i, lang in enumerate(["fi"] * 20 + ["de"] * 8000 + ["en"] * 12000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = tables.bounded_sample_by(table, "doc_id", "lang", 600)
+    count = {x.lang: x["count"] for x in sample.groupBy("lang").count().collect()}
+    assert sample.columns == table.columns and count["fi"] == 20 and 400 < sum(count.values()) <= 600
+    model = language.fit_languages(table.where("doc_id % 2 = 0"), 600)
+    got = table.where("doc_id % 2 = 1 and doc_id < 60").select("lang", language.language(F.col("text"), model).alias("p"))
+    assert all(x.lang == x.p.lang for x in got.collect())
+    nameless = table.withColumn("lang", F.lit(None).cast("string"))
+    assert tables.bounded_sample_by(nameless, "doc_id", "lang", 600).count() == 0
+
+
 def test_texts_without_letters_have_no_language(spark):
     table = spark.createDataFrame([(1, "the"), (2, None), (3, ""), (4, "12 !?")], "doc_id long, text string")
     model = language.fit_languages(table.withColumn("lang", F.lit("en")))
