@@ -32,6 +32,8 @@ SIMILAR = 0.8
 BANDS, ROWS = 16, 4
 #: Texts of a large group are compared in blocks of about this many.
 BLOCK = 64
+#: Bytes of text that are hashed together; their hashes take some 50 times as much memory.
+SLICE = 1 << 19
 
 #: Document frequencies are counted for so many hash values, whatever the size of the corpus.
 FREQUENCIES = 1 << 18
@@ -70,7 +72,7 @@ def shingle_weights(documents: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             column = batch.column(0)
             documents_seen += len(column)
-            for begin, end in row_slices(column):
+            for begin, end in row_slices(column, SLICE):
                 hashes, rows, _ = document_shingles(column.slice(begin, end - begin))
                 total += np.bincount((hashes & np.uint64(FREQUENCIES - 1)).astype(np.int64), minlength=FREQUENCIES)
         values = np.flatnonzero(total)
@@ -103,12 +105,13 @@ class WeightedSampler:
         size = 1 << 16
         r, c = random.gamma(2, 1, size), random.gamma(2, 1, size)
         beta = random.uniform(0, 1, size)
-        weight = np.log(LEAST * STEP ** np.arange(_LEVELS))[:, None]
-        value = np.log(c) - r * (np.floor(weight / r + beta) - beta) - r
-        bits = value.astype(np.float32).view(np.uint32)
-        # Reorders the bits so that they compare as the numbers do.
-        bits = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31))
-        self.values = bits.astype(np.uint64) << np.uint64(32)
+        self.values = np.empty((_LEVELS, size), np.uint64)
+        for level, weight in enumerate(np.log(LEAST * STEP ** np.arange(_LEVELS))):
+            value = np.log(c) - r * (np.floor(weight / r + beta) - beta) - r
+            bits = value.astype(np.float32).view(np.uint32)
+            # Reorders the bits so that they compare as the numbers do.
+            bits = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31))
+            self.values[level] = bits.astype(np.uint64) << np.uint64(32)
         self.factors = random.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def bands(self, hashes: np.ndarray, levels: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -130,7 +133,7 @@ def signatures(documents: DataFrame, key: str, text: str, weights: np.ndarray) -
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler()
         for batch in batches:
-            for begin, end in row_slices(batch.column(1), 2 << 20):
+            for begin, end in row_slices(batch.column(1), SLICE):
                 hashes, rows, counts = document_shingles(batch.column(1).slice(begin, end - begin))
                 filled, first = np.unique(rows, return_index=True)
                 bands = np.zeros((0, BANDS), np.uint64)
@@ -163,7 +166,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, key: str, text: str, w
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in row_slices(batch.column(2), 1 << 20):
+            for begin, end in row_slices(batch.column(2), SLICE):
                 part = batch.slice(begin, end - begin)
                 sides = []
                 for column in (2, 3):
@@ -210,7 +213,7 @@ def rare_shingles(documents: DataFrame, key: str, text: str, weights: np.ndarray
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in row_slices(batch.column(2)):
+            for begin, end in row_slices(batch.column(2), SLICE):
                 hashes, rows, counts = document_shingles(batch.column(2).slice(begin, end - begin))
                 weight = STEP ** weight_levels(hashes, counts, shared.value)
                 order = np.lexsort((hashes, -shared.value[(hashes & np.uint64(FREQUENCIES - 1)).astype(np.int64)], rows))
@@ -264,7 +267,7 @@ def links_between_classes(members: DataFrame, documents: DataFrame, key: str, te
         table = table.combine_chunks()
         texts, size = table.column("text").combine_chunks(), table.num_rows
         parts = []
-        for begin, end in row_slices(texts):
+        for begin, end in row_slices(texts, SLICE):
             hashes, rows, counts = document_shingles(texts.slice(begin, end - begin))
             parts.append((hashes, rows + begin, STEP ** weight_levels(hashes, counts, shared.value)))
         hashes, rows, weight = (np.concatenate(x) for x in zip(*parts))
