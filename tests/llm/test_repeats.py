@@ -4,6 +4,8 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from featurework.llm import repeats
@@ -58,3 +60,26 @@ def test_exactly_the_repeated_windows_are_removed(spark, monkeypatch, fewest):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_compressed_before_they_move():
+    rows = [(i, t) for i, t in made_up_rows() if t is not None]
+    batch = pa.record_batch([pa.array([i for i, _ in rows], pa.int64()), pa.array([t for _, t in rows])], ["doc_id", "text"])
+    moved = pa.Table.from_batches(repeats._homed(1)([batch]))
+    assert moved.nbytes < sum(len(t.encode()) for _, t in rows) / 2
+    texts, ids, missing = repeats._ordered(moved)
+    found = [(None if m else i, t.decode()) for i, t, m in zip(ids.tolist(), texts.to_pylist(), missing)]
+    assert found == sorted(rows, key=lambda x: (2**63 - 1 if x[0] is None else x[0], x[1].encode()))
+
+
+def test_a_part_sorted_in_pieces_gives_the_same_runs(monkeypatch):
+    batch = pa.record_batch([pa.array(range(300), pa.int64()), pa.array([t or "" for _, t in made_up_rows()[:300]])], ["doc_id", "text"])
+    anchors = pa.Table.from_batches(repeats._anchors(1, 1)([batch]))
+    shared = pa.concat_tables(repeats._shared_anchors(1, 1, 1000)(anchors.filter(pc.equal(anchors["part"], k))) for k in (0, 1))
+    moved = repeats._shared_stretches(1, 1, np.zeros(0, np.uint64))(pa.Table.from_batches(repeats._homed(1)([batch])), shared)
+    moved, results = moved.filter(pc.equal(moved["part"], 0)), []
+    for windows in (1 << 20, 500):
+        monkeypatch.setattr(repeats, "SORTED_WINDOWS", windows)
+        spans = repeats._repeated_spans(1, 1)(moved)
+        results.append(sorted(zip(*(repeats._unpack(spans[c], np.uint32).tolist() for c in ("rows", "starts", "ends")))))
+    assert results[0] == results[1] and len(results[0]) > 100
