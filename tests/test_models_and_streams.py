@@ -58,6 +58,14 @@ def test_search_repeats_each_trial_on_other_samples(durations):
     assert all(a["val_rmse"] != b["val_rmse"] for a, b in (runs[:2], runs[2:])) and all(r["best_val_mae"] > 0 for r in runs)
 
 
+def test_trees_get_one_number_per_category_column(durations):
+    wide = durations.withColumn("c", (F.col("key") * 7 % 500).cast("int"))
+    model = ml.fit_regressor(wide, ["x"], ["c"], "y", ml.RegressorParams())
+    assert model.stages[-1].numFeatures == 2
+    unseen = wide.limit(3).withColumn("c", F.lit(9999))
+    assert all(r.prediction > 0 for r in model.transform(unseen).collect())
+
+
 def test_automatic_training_chooses_the_least_error(durations):
     trials, model = ml.auto_train(durations.where("key % 5 > 0"), durations.where("key % 5 = 0"), ["x"], ["c"], "y", budget=3)
     best = min(t["objective"] for t in trials)
