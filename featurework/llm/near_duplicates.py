@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurework.llm.components import components
@@ -35,6 +35,10 @@ BLOCK = 64
 #: Bytes of text that are hashed together; their hashes take some 50 times as much memory.
 SLICE = 1 << 19
 
+#: Keys are marked in a table of so many bits.  It has a row per 64 of them and stays small enough to
+#: be sent to every task, while ten million keys let through a seventh of all others.
+MARKS = 1 << 26
+
 #: Document frequencies are counted for so many hash values, whatever the size of the corpus.
 FREQUENCIES = 1 << 18
 #: Shingles in less than this share of all documents have full weight.  The weight never falls
@@ -150,6 +154,22 @@ def signatures(documents: DataFrame, key: str, text: str, weights: np.ndarray) -
         sign, "node long, copy string, bands array<long>")
 
 
+def marked(documents: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in the one column of ``wanted``, and a few others.
+
+    A join with the result finds all that one with ``documents`` does, but moves few texts in vain.
+    """
+    def place(column: str) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(column), F.lit(MARKS))
+        return F.shiftright(at, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+
+    word, bit = place(wanted.columns[0])
+    marks = wanted.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    word, bit = place(key)
+    return (documents.withColumn("__word", word).join(F.broadcast(marks), "__word")
+            .where(F.col("__bits").bitwiseAND(bit) != 0).select(*documents.columns))
+
+
 def candidate_pairs(texts: DataFrame) -> DataFrame:
     """(a, b): texts that agree in a band, each with the smallest and the largest of the band's group."""
     bands = texts.select("node", F.posexplode("bands").alias("band", "hash"))
@@ -314,14 +334,17 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     signed = written(signatures(documents, "doc", "text", weights), "signatures")
     texts = signed.where("node is not null").groupBy("copy").agg(F.min_by("bands", "node").alias("bands"), F.min("node").alias("node"))
     texts = written(texts, "texts")
-    links = similar_pairs(candidate_pairs(texts), documents, "doc", "text", weights)
+    pairs = written(candidate_pairs(texts), "candidate-pairs")
+    paired = marked(documents, "doc", pairs.select(F.explode(F.array("a", "b"))))
+    links = similar_pairs(pairs, paired, "doc", "text", weights)
     classes = components(links.select("a", "b"))
     mixed = written(mixed_texts(texts, classes), "mixed-texts")
     if not mixed.isEmpty():
-        some = documents.join(mixed.select(F.col("node").alias("doc"), "class").distinct(), "doc")
+        some = marked(documents, "doc", mixed.select("node")).join(mixed.select(F.col("node").alias("doc"), "class").distinct(), "doc")
         rare = written(rare_shingles(some, "doc", "text", weights), "rare-shingles")
         members = written(in_blocks(texts_to_compare(rare, mixed)), "texts-to-compare")
-        more = written(links_between_classes(members, some, "doc", "text", weights), "class-links")
+        compared = marked(documents, "doc", members.select("node"))
+        more = written(links_between_classes(members, compared, "doc", "text", weights), "class-links")
         if not more.isEmpty():
             classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     found = texts.select("copy", "node").join(classes, "node", "left").select(

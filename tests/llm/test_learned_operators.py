@@ -142,3 +142,10 @@ def test_samples_are_bounded_and_repeatable(spark):
     again = {x.doc_id for x in tables.bounded_sample(rows.repartition(7), "doc_id", 600).collect()}
     assert 400 < len(first) <= 500 and len(first & again) > 0.9 * len(first)
     assert rows.where("doc_id < 10").transform(lambda x: tables.bounded_sample(x, "doc_id", 500)).count() == 10
+
+
+def test_only_texts_with_a_candidate_are_moved(spark):
+    documents = spark.range(0, 20_000).select(F.col("id").alias("doc"), F.lit("a text").alias("text"))
+    wanted = spark.createDataFrame([(x,) for x in [*range(0, 20_000, 200), 0, 0, None]], "node long")
+    found = [x.doc for x in near_duplicates.marked(documents, "doc", wanted).collect()]
+    assert {*range(0, 20_000, 200)} <= {*found} and len(found) == len({*found}) < 110
