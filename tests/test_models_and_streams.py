@@ -241,3 +241,12 @@ def test_drift_decisions_resume_without_repeats(spark, save, tmp_path, monkeypat
     assert second == [*first, (4, "ok", False, None), (5, "ok", True, True)] and trained == ["2024-05", "2024-02"]
     months = spark.read.parquet(f"{work}/statistics").groupBy("month").count().collect()
     assert {r["month"]: r["count"] for r in months} == dict.fromkeys(("2024-01", "2024-02", "2024-05", "2024-06"), 1)
+
+
+def test_training_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ml, "ROWS_PER_TASK", 100)
+    one_file = spark.range(0, 1000, numPartitions=1)
+    data = ml.training_rows(one_file)
+    sizes = [x["count"] for x in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) <= 110
+    data.unpersist()
