@@ -131,6 +131,7 @@ def test_spans_and_common_extensions_of_prefix_hashes():
 
 
 def test_likeness_of_fingerprints(spark):
+    random.seed(3)
     base = "".join(random.choice("abcdefgh ") for _ in range(3000))
     pairs = [(base, base), (base, base[:2250] + "z" * 750), (base, "z" + base), (base, "q" * 3000), ("", None), ("ab", "ac")]
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
