@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurework.operators.ordering import cumulative_sums
+from featurework.session import shuffle_partitions
 
 PROB_CLIP = 1e-15
 
@@ -279,11 +280,24 @@ def slice_score_counts(df: DataFrame, slices: Sequence[Slice], label: str, score
     y = F.col(label).cast("long")
     compact = df.groupBy(*by, *feats, F.col(score).alias("__s")).agg(
         F.sum(y).alias("__pos"), F.sum(1 - y).alias("__neg"))
+    # Each row becomes several.  With all shuffle partitions kept, every task's table of counts stays
+    # small, also when nearly all scores differ.
+    compact = compact.repartition(shuffle_partitions(df.sparkSession), "__s", *feats)
     keys = slice_keys(width)
     return explode_slices(compact, slices, width).groupBy(*by, *keys, "__s").agg(
         F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg"))
 
 
+def merged_score_counts(before: DataFrame, new: DataFrame, by: Sequence[str] = (), width: int = 2) -> DataFrame:
+    """The sum of two ``slice_score_counts`` tables.
+
+    Neither repeats a key, so rows are moved first and added up after, in small tasks.
+    """
+    keys = [*by, *slice_keys(width), "__s"]
+    return before.unionByName(new).repartition(shuffle_partitions(new.sparkSession), *keys).groupBy(*keys).agg(
+        F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg"))
+
+
 def metrics_from_counts(counts: DataFrame, by: Sequence[str] = (), width: int = 2) -> DataFrame:
     """n, mean_label, mean_score and ROC area per slice from ``slice_score_counts`` rows.
 

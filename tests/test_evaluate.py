@@ -58,3 +58,18 @@ def test_sliced_metrics_keep_a_null_slice_value(spark):
     got = {(r["slice"], r["value_1"]): (r["n"], r["auc"]) for r in
            ev.sliced_metrics(df, slices, "label", "score").collect()}
     assert got == {("overall", None): (4, 0.75), ("company", None): (2, 1.0), ("company", "x"): (2, 0.0)}
+
+
+def test_counts_of_unequal_scores_are_sliced_and_merged_in_small_tasks(spark):
+    scored = spark.range(400).selectExpr("id", "'m' AS model", "id % 24 AS hour", "id % 390 / 390D AS score", "int(id % 3 = 0) AS label")
+
+    def counts(some):
+        return ev.slice_score_counts(some, [ev.Slice(), ev.Slice(("hour",))], "label", "score", ["model"])
+
+    whole, merged = counts(scored), ev.merged_score_counts(*(counts(scored.where(f"id % 2 = {i}")) for i in (0, 1)), ["model"])
+    columns = whole.columns
+    assert merged.exceptAll(whole).count() == whole.exceptAll(merged.select(columns)).count() == 0 and whole.count() > 390
+    # Small tables would be read by one task if partitions were joined.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert merged.select(F.spark_partition_id()).distinct().count() == tasks
+    assert "REPARTITION_BY_NUM" in whole._jdf.queryExecution().executedPlan().toString()
